@@ -333,7 +333,11 @@ def rolling_new_cases(spark: SparkSession, base_dir: str, days: int = 7) -> Data
 
 
 def cumulative_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Days where total_case differs from the previous day's total plus new_case."""
+    """Days where total_case differs from the previous day's total plus new_case.
+
+    A day is flagged when the expected total cannot be computed (an input
+    is NULL) or differs from the reported total, a NULL total included.
+    """
     base = latest_counters(records_of(spark, base_dir))
     prev = base.select("url", F.date_add("txn_date", 1).alias("txn_date"),
                        F.col("total_case").alias("_prev_total"))
@@ -341,7 +345,8 @@ def cumulative_check(spark: SparkSession, base_dir: str) -> DataFrame:
     expected = F.col("_prev_total").cast("bigint") + F.col("new_case").cast("bigint")
     return (j.select("url", "txn_date", "total_case", expected.alias("expected"))
             .withColumn("diff", F.col("total_case").cast("bigint") - F.col("expected"))
-            .where(F.col("expected").isNull() | (F.col("expected") != F.col("total_case"))))
+            .where(~F.col("expected").eqNullSafe(F.col("total_case").cast("bigint"))
+                   | F.col("expected").isNull()))
 
 
 def feed_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
