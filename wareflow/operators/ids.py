@@ -32,6 +32,13 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column | str], start: int,
     ``order_by`` should identify rows uniquely (ties are numbered in an
     arbitrary but consistent order).  Returns ``df``'s columns plus the id.
     """
+    return assign_ids_counted(df, order_by, start, id_col, num_partitions)[0]
+
+
+def assign_ids_counted(df: DataFrame, order_by: Sequence[Column | str], start: int,
+                       id_col: str = "id",
+                       num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``assign_ids`` that also returns how many ids were handed out."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +56,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column | str], start: int,
         pairs += [F.lit(pid), F.lit(offset).cast("bigint")]
         offset += cnt
     if not pairs:
-        return ranged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint"))
+        return ranged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint")), 0
     offsets = F.create_map(*pairs)
     ident = F.lit(start).cast("bigint") + offsets[F.col("_pid")] + F.col("_pos") + F.lit(1)
-    return ranged.withColumn(id_col, ident).drop("_pid", "_pos")
+    return ranged.withColumn(id_col, ident).drop("_pid", "_pos"), offset

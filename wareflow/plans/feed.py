@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from wareflow import schemas as S
 from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, converted_fields, element_maps,
                                           json_array, raw_fields, response_verdict)
-from wareflow.functions.instants import Instant, max_instant, to_micros, ts_lit
+from wareflow.functions.instants import Instant, to_micros, ts_lit
 from wareflow.operators.constraints import require_not_null
-from wareflow.operators.ids import assign_ids
+from wareflow.operators.ids import assign_ids, assign_ids_counted
 from wareflow.session import new_workspace
+from wareflow.sources.http import as_landed, fetch
 from wareflow.sources.parquet import read_named, table_path
 from wareflow.sources.tables import Table
 
@@ -72,14 +73,12 @@ def explode_records(classified: DataFrame, keep: Sequence[str], *,
     return rec.select(*keep, "pos", *converted_fields(F.col("_m"), source_tz))
 
 
-def number_records(records: DataFrame, start: int, run_ts: Instant | None,
-                   order_by: Sequence[str] = RECORD_ORDER,
-                   data_updated: F.Column | None = None) -> DataFrame:
-    """Counter-table rows with ids start+1, start+2, ... in ``order_by`` order."""
-    numbered = assign_ids(records, list(order_by), start)
-    stamp = data_updated if data_updated is not None else ts_lit(run_ts)
+def number_records(records: DataFrame, start: int, run_ts: Instant,
+                   order_by: Sequence[str] = RECORD_ORDER) -> tuple[DataFrame, int]:
+    """Counter-table rows with ids start+1, start+2, ... in ``order_by`` order, and their count."""
+    numbered, n = assign_ids_counted(records, list(order_by), start)
     return numbered.select(
-        "id", "txn_date", *S.COUNTERS, "updated_dt", stamp.alias("data_updated_dt"))
+        "id", "txn_date", *S.COUNTERS, "updated_dt", ts_lit(run_ts).alias("data_updated_dt")), n
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
@@ -88,30 +87,45 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 
 def current_max_id(table: Table) -> int:
+    """Largest id in the counter table.
+
+    Every load records the largest id it handed out in the table's manifest,
+    so after the first load this needs no scan; only a table adopted from
+    existing files is scanned (once, for its id column).
+    """
+    marks = [m["max_id"] for m in table.batches().values() if "max_id" in m]
+    if marks:
+        return max(marks)
     row = table.read().agg(F.max("id").alias("m")).first()
     return 0 if row is None or row["m"] is None else int(row["m"])
 
 
 def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, run_ts: Instant,
                *, first_only: bool = False, source_tz: str = DEFAULT_SOURCE_TZ,
-               batch_id: str | None = None) -> DataFrame:
+               batch_id: str | None = None, key: str = "response_id",
+               order_by: Sequence[str] = RECORD_ORDER, check_status: bool = True) -> DataFrame:
     """Validate a batch of landed responses and append its records once.
 
     Creates the counter table if absent.  Ids continue from the table's
-    largest id.  The batch is checked (required columns) before the single
-    append; rejected responses go to ``quarantine``.  Returns the appended rows.
+    largest id, in ``order_by`` order (columns of the responses plus
+    ``pos``).  The batch is checked (required columns) before the single
+    append; rejected responses go to ``quarantine``.  ``check_status=False``
+    accepts bodies that carry no HTTP status.  Returns the appended rows.
     """
     counter.ensure()
     batch_id = batch_id or f"run-{to_micros(run_ts)}"
-    classified = classify(dedup_responses(responses), first_only=first_only, source_tz=source_tz)
-    records = explode_records(classified, ["response_id", "url", "fetched_at"],
-                              first_only=first_only, source_tz=source_tz)
-    rows = number_records(records, current_max_id(counter), run_ts)
-    require_not_null(rows, [f for f in S.DAILY_CASE_STAT_SPEC.required])
+    distinct = responses.dropDuplicates([key])
+    classified = classify(distinct, first_only=first_only, source_tz=source_tz,
+                          check_status=check_status)
+    keep = list(dict.fromkeys([c for c in order_by if c != "pos"]))
+    records = explode_records(classified, keep, first_only=first_only, source_tz=source_tz)
+    start = current_max_id(counter)
+    rows, n = number_records(records, start, run_ts, order_by)
+    require_not_null(rows, list(S.DAILY_CASE_STAT_SPEC.required))
     if quarantine is not None:
         quarantine.ensure()
         quarantine.append(quarantined(classified), batch_id=batch_id)
-    counter.append(rows, batch_id=batch_id)
+    counter.append(rows, batch_id=batch_id, meta={"max_id": start + n, "rows": n})
     return counter.read_batches([batch_id])
 
 
@@ -199,7 +213,8 @@ def stat_rebuild(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_R
     counter, quarantine = _counter_tables(spark, base_dir, "rebuild", workspace)
     classified = classify(distinct_responses(spark, base_dir))
     records = explode_records(classified, ["response_id", "url", "fetched_at"])
-    counter.replace(number_records(records, 0, run_ts))
+    rows, n = number_records(records, 0, run_ts)
+    counter.replace(rows, batch_id=f"rebuild-{to_micros(run_ts)}", meta={"max_id": n, "rows": n})
     quarantine.ensure()
     quarantine.replace(quarantined(classified))
     return counter.read()
@@ -399,3 +414,26 @@ def stat_latest_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
                     *[F.col("_r")[c].alias(c) for c in S.COUNTERS],
                     F.col("_r")["updated_dt"].alias("updated_dt"),
                     F.col("_r")["data_updated_dt"].alias("data_updated_dt")))
+
+
+# ---------------------------------------------------------------------------
+# Fetching
+# ---------------------------------------------------------------------------
+def http_fetch(spark: SparkSession, base_dir: str, timeout: float = 5.0,
+               workspace: str | None = None, transport=None) -> DataFrame:
+    """Fetch every enabled endpoint on the executors and land the responses.
+
+    Creates the landing table if absent and appends this run's responses
+    (status, body, or the failure) once; returns the landed rows.
+    """
+    import datetime as dt
+
+    ws = workspace or new_workspace(spark, "http-fetch")
+    landing = Table(spark, f"{ws}/feed_responses", S.FEED_RESPONSES)
+    landing.ensure()
+    enabled = _endpoints(spark, base_dir).where(F.col("enabled")).select("url")
+    fetched = fetch(enabled, timeout=timeout, transport=transport)
+    run = dt.datetime.now(dt.timezone.utc)
+    batch = f"fetch-{to_micros(run)}"
+    landing.append(as_landed(fetched, run), batch_id=batch)
+    return landing.read_batches([batch])

@@ -198,9 +198,10 @@ def apply_staged_sync(extract: DataFrame, advisors: DataFrame, target: DataFrame
     return _commit(state, dimension, report, rows)
 
 
-def direct_source(extract: DataFrame) -> DataFrame:
-    """Latest row per key of an extract, with the key padded and the type narrowed."""
-    latest = latest_per_key(extract, {"_k": key_of(S.KEY)}, ["row_no"])
+def direct_source(extract: DataFrame, order_by: str = "row_no") -> DataFrame:
+    """Latest row per key of an extract (greatest ``order_by``), key padded, type narrowed."""
+    latest = latest_per_key(extract.select(S.KEY, *S.PAYLOAD_COLUMNS, order_by),
+                            {"_k": key_of(S.KEY)}, [order_by])
     return latest.select(pad_key("_k", S.KEY_WIDTH).alias(S.KEY),
                          *[(to_smallint(c) if c == "officer_type" else F.col(c)).alias(c)
                            for c in S.PAYLOAD_COLUMNS])
@@ -208,12 +209,12 @@ def direct_source(extract: DataFrame) -> DataFrame:
 
 def apply_direct_sync(extract: DataFrame, target: DataFrame, run_ts: Instant, *,
                       dimension: Table | None = None, soft_delete: bool = True,
-                      insert_only: tuple[str, ...] = ()) -> SyncResult:
-    """Direct sync: last row per key wins, no lookup, advisors kept."""
+                      insert_only: tuple[str, ...] = (), order_by: str = "row_no") -> SyncResult:
+    """Direct sync: last row per key (greatest ``order_by``) wins, no lookup, advisors kept."""
     report = direct_checks(extract)
     if not report.direct_ok:
         return SyncResult(as_dimension(target), False, report)
-    source = direct_source(extract)
+    source = direct_source(extract, order_by)
     state = merge_snapshot(target, source, run_ts=run_ts, schema=S.PERSONNEL,
                            soft_delete=soft_delete, insert_only=insert_only)
     return _commit(state, dimension, report, source)
