@@ -43,10 +43,11 @@ def json_array(body: Column | str) -> Column:
     return F.when(body.rlike(r"^\s*\["), F.from_json(body, "array<string>"))
 
 
-def is_json(body: Column | str) -> Column:
-    """True when the body is well-formed JSON of any kind."""
+def is_json(body: Column | str, arr: Column | None = None) -> Column:
+    """True when the body is well-formed JSON of any kind (``arr``: its parsed array, if known)."""
     body = _col(body)
-    return (json_array(body).isNotNull()
+    arr = json_array(body) if arr is None else arr
+    return (arr.isNotNull()
             | F.try_parse_json(body).isNotNull()
             | F.from_json(body, "map<string,string>").isNotNull())
 
@@ -125,7 +126,7 @@ def response_verdict(status: Column | str, body: Column | str, *, first_only: bo
     else:
         verdict = F.when(body.isNull(), F.lit("no_response"))
     return (verdict
-            .when(arr.isNull() & ~is_json(body), F.lit("not_json"))
+            .when(arr.isNull() & ~is_json(body, arr), F.lit("not_json"))
             .when(arr.isNull(), F.lit("not_array"))
             .when(F.size(arr) == 0, F.lit("empty"))
             .when(~records_ok, F.lit("bad_record"))

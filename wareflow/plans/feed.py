@@ -22,6 +22,7 @@ from wareflow import schemas as S
 from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, converted_fields, element_maps,
                                           json_array, raw_fields, response_verdict)
 from wareflow.functions.instants import Instant, to_micros, ts_lit
+from wareflow.operators.bind import bind
 from wareflow.operators.constraints import require_not_null
 from wareflow.operators.ids import assign_ids, assign_ids_counted
 from wareflow.session import new_workspace
@@ -49,27 +50,26 @@ def classify(responses: DataFrame, *, first_only: bool = False,
              source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
     """Add ``verdict``, ``n_records`` and the parsed ``_maps`` column.
 
-    The body is parsed once per row; verdict, length and later explosion
-    all read the same parsed column.
+    The body is parsed once per row (``bind``): verdict, length and the later
+    explosion all read the same parsed column, and a filter on the verdict
+    cannot pull the parse back into itself.
     """
-    parsed = responses.withColumn("_arr", json_array("body"))
-    parsed = parsed.withColumn("_maps", element_maps(F.col("_arr")))
+    parsed = bind(responses, {"_arr": json_array("body")})
+    parsed = bind(parsed, {"_maps": element_maps(F.col("_arr"))})
     status = "http_status" if check_status else F.lit(200)
     verdict = response_verdict(status, "body", first_only=first_only, source_tz=source_tz,
                                check_status=check_status, arr=F.col("_arr"), maps=F.col("_maps"))
-    return (parsed.withColumn("verdict", verdict)
-            .withColumn("n_records", F.when(F.col("_arr").isNotNull(), F.size("_arr")))
-            .drop("_arr"))
+    judged = bind(parsed, {"verdict": verdict,
+                           "n_records": F.when(F.col("_arr").isNotNull(), F.size("_arr"))})
+    return judged.drop("_arr")
 
 
 def explode_records(classified: DataFrame, keep: Sequence[str], *,
                     first_only: bool = False, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
     """Converted records of 'ok' responses: ``keep`` columns, ``pos`` and the record fields."""
     ok = classified.where(F.col("verdict") == "ok")
-    if first_only:
-        rec = ok.select(*keep, F.lit(0).alias("pos"), F.element_at("_maps", 1).alias("_m"))
-    else:
-        rec = ok.select(*keep, F.posexplode("_maps").alias("pos", "_m"))
+    maps = F.slice("_maps", 1, 1) if first_only else F.col("_maps")
+    rec = ok.select(*keep, F.posexplode(maps).alias("pos", "_m"))
     return rec.select(*keep, "pos", *converted_fields(F.col("_m"), source_tz))
 
 
