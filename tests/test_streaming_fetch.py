@@ -34,13 +34,16 @@ def landed(spark, rows):
 def test_stream_loads_each_response_once_across_restarts(spark, tmp_path):
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     counter = Table(spark, str(tmp_path / "stat"), S.DAILY_CASE_STAT)
-    # run 1: responses 1, 2 and a copy of 2 in a separate file
-    landed(spark, [(1, body("2024-01-01")), (2, body("2024-01-02"))]).write.mode("append").parquet(landing)
-    landed(spark, [(2, body("2024-01-02"))]).write.mode("append").parquet(landing)
+    # run 1: responses 1, 2 and a copy of 2 in a separate file (each write is one file,
+    # so files arrive in write order)
+    landed(spark, [(1, body("2024-01-01")), (2, body("2024-01-02"))]).coalesce(1) \
+        .write.mode("append").parquet(landing)
+    landed(spark, [(2, body("2024-01-02"))]).coalesce(1).write.mode("append").parquet(landing)
     start_incremental_ingest(spark, landing, counter, None, ckpt, max_files_per_trigger=1).awaitTermination()
     assert streamed_rows(counter).count() == 2
     # run 2 (restart): another copy of 1 and a new response 3
-    landed(spark, [(1, body("2024-01-01")), (3, body("2024-01-03"))]).write.mode("append").parquet(landing)
+    landed(spark, [(1, body("2024-01-01")), (3, body("2024-01-03"))]).coalesce(1) \
+        .write.mode("append").parquet(landing)
     start_incremental_ingest(spark, landing, counter, None, ckpt).awaitTermination()
     rows = streamed_rows(counter).orderBy("id").collect()
     assert [str(r.txn_date) for r in rows] == ["2024-01-01", "2024-01-02", "2024-01-03"]

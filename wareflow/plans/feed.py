@@ -25,7 +25,7 @@ from wareflow.functions.instants import Instant, to_micros, ts_lit
 from wareflow.operators.bind import bind
 from wareflow.operators.constraints import require_not_null
 from wareflow.operators.ids import assign_ids, assign_ids_counted
-from wareflow.session import new_workspace
+from wareflow.session import ensure_checkpoint_dir, new_workspace
 from wareflow.sources.http import as_landed, fetch
 from wareflow.sources.parquet import read_named, table_path
 from wareflow.sources.tables import Table
@@ -100,10 +100,35 @@ def current_max_id(table: Table) -> int:
     return 0 if row is None or row["m"] is None else int(row["m"])
 
 
+QUARANTINE_COLUMNS = ["response_id", "url", "fetched_at"]
+
+
+def judge_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool = False,
+                source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
+    """Each response judged and its records converted, in one pass over the bodies.
+
+    One row per record of a loadable response and one row (``pos`` NULL) per
+    rejected response, with ``verdict`` and ``n_records``.  The result is
+    checkpointed, so the bodies are parsed once however many outputs (the
+    records, the quarantine, the id numbering) read it.
+    """
+    ensure_checkpoint_dir(responses.sparkSession)
+    classified = classify(responses, first_only=first_only, source_tz=source_tz,
+                          check_status=check_status)
+    maps = F.slice("_maps", 1, 1) if first_only else F.col("_maps")
+    ok = F.col("verdict") == "ok"
+    rows = classified.select(*keep, "verdict", "n_records",
+                             F.posexplode_outer(F.when(ok, maps)).alias("pos", "_m"))
+    return (rows.select(*keep, "verdict", "n_records", "pos",
+                        *converted_fields(F.col("_m"), source_tz))
+            .checkpoint(eager=True))
+
+
 def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, run_ts: Instant,
                *, first_only: bool = False, source_tz: str = DEFAULT_SOURCE_TZ,
                batch_id: str | None = None, key: str = "response_id",
-               order_by: Sequence[str] = RECORD_ORDER, check_status: bool = True) -> DataFrame:
+               order_by: Sequence[str] = RECORD_ORDER, check_status: bool = True,
+               dedup: bool = True) -> DataFrame:
     """Validate a batch of landed responses and append its records once.
 
     Creates the counter table if absent.  Ids continue from the table's
@@ -114,17 +139,19 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
     """
     counter.ensure()
     batch_id = batch_id or f"run-{to_micros(run_ts)}"
-    distinct = responses.dropDuplicates([key])
-    classified = classify(distinct, first_only=first_only, source_tz=source_tz,
-                          check_status=check_status)
-    keep = list(dict.fromkeys([c for c in order_by if c != "pos"]))
-    records = explode_records(classified, keep, first_only=first_only, source_tz=source_tz)
+    distinct = responses.dropDuplicates([key]) if dedup else responses
+    keep = [c for c in order_by if c != "pos"]
+    if quarantine is not None:
+        keep += [c for c in QUARANTINE_COLUMNS if c not in keep]
+    judged = judge_batch(distinct, keep, first_only=first_only, source_tz=source_tz,
+                         check_status=check_status)
+    records = judged.where(F.col("verdict") == "ok")
     start = current_max_id(counter)
     rows, n = number_records(records, start, run_ts, order_by)
     require_not_null(rows, list(S.DAILY_CASE_STAT_SPEC.required))
     if quarantine is not None:
         quarantine.ensure()
-        quarantine.append(quarantined(classified), batch_id=batch_id)
+        quarantine.append(quarantined(judged), batch_id=batch_id)
     counter.append(rows, batch_id=batch_id, meta={"max_id": start + n, "rows": n})
     return counter.read_batches([batch_id])
 
@@ -211,12 +238,10 @@ def stat_rebuild(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_R
                  workspace: str | None = None) -> DataFrame:
     """Rebuild the counter table from every landed response, replacing it atomically."""
     counter, quarantine = _counter_tables(spark, base_dir, "rebuild", workspace)
-    classified = classify(distinct_responses(spark, base_dir))
-    records = explode_records(classified, ["response_id", "url", "fetched_at"])
-    rows, n = number_records(records, 0, run_ts)
+    judged = judge_batch(distinct_responses(spark, base_dir), QUARANTINE_COLUMNS)
+    rows, n = number_records(judged.where(F.col("verdict") == "ok"), 0, run_ts)
     counter.replace(rows, batch_id=f"rebuild-{to_micros(run_ts)}", meta={"max_id": n, "rows": n})
-    quarantine.ensure()
-    quarantine.replace(quarantined(classified))
+    quarantine.replace(quarantined(judged))
     return counter.read()
 
 

@@ -27,8 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wareflow import schemas as S
 from wareflow.functions.feed_json import DEFAULT_SOURCE_TZ
-from wareflow.functions.instants import to_micros
-from wareflow.plans.feed import classify, current_max_id, explode_records, number_records, quarantined
+from wareflow.plans.feed import load_batch
 from wareflow.sources.tables import Table
 
 
@@ -71,7 +70,8 @@ def batch_loader(counter: Table, quarantine: Table | None, *,
     """The ``foreachBatch`` function: validate, number and append one micro-batch.
 
     ``clock`` returns the processing time of a batch (defaults to now, UTC);
-    it is read once per batch, so all rows of a batch share it.
+    it is read once per batch, so all rows of a batch share it.  The batch
+    arrives already de-duplicated by the stream.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
 
@@ -79,15 +79,8 @@ def batch_loader(counter: Table, quarantine: Table | None, *,
         key = f"stream-{batch_id}"
         if key in counter.batches():
             return  # replay of a batch that was already committed
-        run = to_micros(clock())
-        classified = classify(batch, source_tz=source_tz)
-        records = explode_records(classified, ["response_id", "url", "fetched_at"],
-                                  source_tz=source_tz)
-        start = current_max_id(counter)
-        rows, n = number_records(records, start, run)
-        if quarantine is not None:
-            quarantine.append(quarantined(classified), batch_id=key)
-        counter.append(rows, batch_id=key, meta={"max_id": start + n, "rows": n, "run": run})
+        load_batch(batch, counter, quarantine, clock(), source_tz=source_tz, batch_id=key,
+                   dedup=False)
 
     return load
 
