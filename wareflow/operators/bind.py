@@ -1,4 +1,4 @@
-"""Evaluate expensive expressions once per row.
+"""Evaluate expensive expressions once per row; broadcast small sides only when checked small.
 
 Catalyst inlines a column's defining expression into every place that reads
 it when it collapses projections or pushes a filter below them.  For a JSON
@@ -21,3 +21,12 @@ def bind(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``df`` plus the given columns, each computed once per row."""
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count runs on a table expected to be small (a registry or lookup);
+    beyond the limit the join falls back to a shuffle join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

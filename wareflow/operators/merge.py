@@ -40,16 +40,38 @@ def latest_per_key(df: DataFrame, keys: Mapping[str, Column], order_by: Sequence
 
 
 def lookup(df: DataFrame, other: DataFrame, df_key: Column, other_key: Column,
-           columns: Sequence[str]) -> DataFrame:
+           columns: Sequence[str], *, hot_rows: int = 100_000, salts: int = 64) -> DataFrame:
     """Left outer equi-join adding ``columns`` of ``other``.
 
     No match gives NULL; several matches multiply the row.  NULL keys never
-    match.  The join strategy is left to Spark: adaptive execution turns it
-    into a broadcast join only when the lookup side is measured small.
+    match.  The join strategy is left to Spark (adaptive execution turns it
+    into a broadcast join when the lookup side is measured small).
+
+    A key with more than ``hot_rows`` rows in ``other`` would put all of them,
+    and every row they produce, in one task.  Such keys are spread over
+    ``salts`` buckets on the ``other`` side and the matching ``df`` rows are
+    repeated once per bucket, so each task joins a slice.  Hot keys number
+    at most ``len(other) / hot_rows``, which bounds the broadcast list of them.
     """
     right = other.select(other_key.alias("_lk"), *[F.col(c) for c in columns])
-    left = df.withColumn("_lk", df_key)
-    return left.join(right, "_lk", "left").drop("_lk")
+    counts = (right.where(F.col("_lk").isNotNull()).groupBy("_lk")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    hot = F.broadcast(counts.where(F.col("_n") > hot_rows)
+                      .select("_lk", F.lit(True).alias("_hot")))
+    # A random bucket, not a hash of the row: identical copies must spread too.  Spark
+    # treats a shuffle keyed on a random value as indeterminate and re-runs it whole
+    # after a lost map output, so retries cannot duplicate or drop rows.
+    bucket = (F.rand(17) * salts).cast("int")
+    right = (right.join(hot, "_lk", "left")
+             .withColumn("_salt", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)))
+             .withColumn("_matched", F.lit(True)).drop("_hot"))
+    left = (df.withColumn("_lk", df_key).join(hot, "_lk", "left")
+            .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                           .otherwise(F.array(F.lit(0))))))
+    joined = left.join(right, ["_lk", "_salt"], "left")
+    # A hot key has rows in every non-empty bucket; its empty buckets must not add NULL rows.
+    keep = F.col("_hot").isNull() | F.col("_matched").isNotNull()
+    return joined.where(keep).drop("_lk", "_salt", "_hot", "_matched")
 
 
 def lookup_summary(other: DataFrame, other_key: Column, column: str) -> DataFrame:

@@ -22,7 +22,7 @@ from wareflow import schemas as S
 from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, converted_fields, element_maps,
                                           json_array, raw_fields, response_verdict)
 from wareflow.functions.instants import Instant, to_micros, ts_lit
-from wareflow.operators.bind import bind
+from wareflow.operators.bind import bind, small_side
 from wareflow.operators.constraints import require_not_null
 from wareflow.operators.ids import assign_ids, assign_ids_counted
 from wareflow.session import ensure_checkpoint_dir, new_workspace
@@ -298,13 +298,22 @@ def _endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_named(spark, base_dir, "feed_endpoints")
 
 
+# The endpoint registry is a short list of URLs; joins against it are
+# broadcast while it stays under this many rows, and shuffled beyond.
+REGISTRY_BROADCAST_ROWS = 100_000
+
+
+def _endpoint_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return small_side(_endpoints(spark, base_dir).select("url", "kind"), REGISTRY_BROADCAST_ROWS)
+
+
 def feed_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Responses and records per (url, verdict), with the endpoint kind."""
     classified = classify(distinct_responses(spark, base_dir))
     per = (classified.groupBy("url", "verdict")
            .agg(F.count(F.lit(1)).alias("responses"),
                 F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("records")))
-    kinds = _endpoints(spark, base_dir).select("url", "kind")
+    kinds = _endpoint_kinds(spark, base_dir)
     return per.join(kinds, "url", "left").select("url", "kind", "verdict", "responses", "records")
 
 
@@ -317,7 +326,7 @@ def body_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000
     """
     sized = (distinct_responses(spark, base_dir).where(F.col("body").isNotNull())
              .select("url", F.length("body").alias("len")))
-    kinds = _endpoints(spark, base_dir).select("url", "kind")
+    kinds = _endpoint_kinds(spark, base_dir)
     joined = sized.join(kinds, "url", "left").withColumn(
         "kind", F.coalesce("kind", F.lit("unregistered")))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
@@ -420,7 +429,7 @@ def backdated_records(spark: SparkSession, base_dir: str, local_tz: str = DEFAUL
                       exclude_kinds: Sequence[str] = ("national_timeline",)) -> DataFrame:
     """Records about a day before the local calendar day they were fetched on."""
     records = records_of(spark, base_dir)
-    kinds = _endpoints(spark, base_dir).select("url", "kind")
+    kinds = _endpoint_kinds(spark, base_dir)
     local_day = F.to_date(F.convert_timezone(None, F.lit(local_tz), F.col("fetched_at")))
     j = records.join(kinds, "url", "left")
     j = j.where(F.col("kind").isNull() | ~F.col("kind").isin(*exclude_kinds))
