@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests import feed_reference as ref
+from tests import feed_model as ref
 from wareflow import schemas as S
 from wareflow.functions.instants import to_micros
 from wareflow.plans import feed
@@ -41,6 +41,7 @@ def verdicts(spark, bodies, first_only=False, status=200):
     return [r.verdict for r in df.orderBy("response_id").collect()]
 
 
+# The bodies below are made up for the test; several are deliberately malformed.
 @pytest.mark.parametrize("body,all_verdict,first_verdict", [
     (json.dumps([record(), record(txn_date="2024-01-31")]), "ok", "ok"),
     ("[]", "empty", "empty"),

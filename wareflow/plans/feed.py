@@ -1,6 +1,6 @@
 """Daily counter feed: landed HTTP responses into the append-only counter table.
 
-Each landed response is judged once (``feed_body_validation`` rules): a
+Each landed response is assessed once (``feed_body_validation`` rules): a
 response loads only when it is a 2xx JSON array whose every element is a
 complete, well-typed record.  Loadable responses are exploded into one row
 per record, converted (dates, counters rounded half away from zero,
@@ -59,9 +59,9 @@ def classify(responses: DataFrame, *, first_only: bool = False,
     status = "http_status" if check_status else F.lit(200)
     verdict = response_verdict(status, "body", first_only=first_only, source_tz=source_tz,
                                check_status=check_status, arr=F.col("_arr"), maps=F.col("_maps"))
-    judged = bind(parsed, {"verdict": verdict,
+    assessed = bind(parsed, {"verdict": verdict,
                            "n_records": F.when(F.col("_arr").isNotNull(), F.size("_arr"))})
-    return judged.drop("_arr")
+    return assessed.drop("_arr")
 
 
 def explode_records(classified: DataFrame, keep: Sequence[str], *,
@@ -103,9 +103,9 @@ def current_max_id(table: Table) -> int:
 QUARANTINE_COLUMNS = ["response_id", "url", "fetched_at"]
 
 
-def judge_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool = False,
+def assess_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool = False,
                 source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
-    """Each response judged and its records converted, in one pass over the bodies.
+    """Each response assessed and its records converted, in one pass over the bodies.
 
     One row per record of a loadable response and one row (``pos`` NULL) per
     rejected response, with ``verdict`` and ``n_records``.  The result is
@@ -143,15 +143,15 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
     keep = [c for c in order_by if c != "pos"]
     if quarantine is not None:
         keep += [c for c in QUARANTINE_COLUMNS if c not in keep]
-    judged = judge_batch(distinct, keep, first_only=first_only, source_tz=source_tz,
+    assessed = assess_batch(distinct, keep, first_only=first_only, source_tz=source_tz,
                          check_status=check_status)
-    records = judged.where(F.col("verdict") == "ok")
+    records = assessed.where(F.col("verdict") == "ok")
     start = current_max_id(counter)
     rows, n = number_records(records, start, run_ts, order_by)
     require_not_null(rows, list(S.DAILY_CASE_STAT_SPEC.required))
     if quarantine is not None:
         quarantine.ensure()
-        quarantine.append(quarantined(judged), batch_id=batch_id)
+        quarantine.append(quarantined(assessed), batch_id=batch_id)
     counter.append(rows, batch_id=batch_id, meta={"max_id": start + n, "rows": n})
     return counter.read_batches([batch_id])
 
@@ -238,10 +238,10 @@ def stat_rebuild(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_R
                  workspace: str | None = None) -> DataFrame:
     """Rebuild the counter table from every landed response, replacing it atomically."""
     counter, quarantine = _counter_tables(spark, base_dir, "rebuild", workspace)
-    judged = judge_batch(distinct_responses(spark, base_dir), QUARANTINE_COLUMNS)
-    rows, n = number_records(judged.where(F.col("verdict") == "ok"), 0, run_ts)
+    assessed = assess_batch(distinct_responses(spark, base_dir), QUARANTINE_COLUMNS)
+    rows, n = number_records(assessed.where(F.col("verdict") == "ok"), 0, run_ts)
     counter.replace(rows, batch_id=f"rebuild-{to_micros(run_ts)}", meta={"max_id": n, "rows": n})
-    quarantine.replace(quarantined(judged))
+    quarantine.replace(quarantined(assessed))
     return counter.read()
 
 

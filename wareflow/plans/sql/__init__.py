@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the landed tables.
+"""DuckDB SQL stating what each job returns, over the landed tables.
 
 Each ``<name>.sql`` file states in plain SQL what the job of the same name
 returns, with the tables registered as views under their own names.  The
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def job_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     out = {}
     for entry in resources.files(__name__).iterdir():

@@ -31,7 +31,7 @@ checked AS (
   FROM elems
 ),
 per AS (SELECT response_id, bool_and(rec_ok) AS all_ok FROM checked GROUP BY response_id),
-judged AS (
+assessed AS (
   SELECT s.*, CASE
       WHEN http_status IS NULL OR body IS NULL THEN 'no_response'
       WHEN http_status NOT BETWEEN 200 AND 299 THEN 'http_error'
@@ -54,7 +54,7 @@ records AS (
     CAST(round(try_cast(json_extract_string(e, '$.new_recovered') AS DECIMAL(38,18))) AS INTEGER) AS new_recovered,
     CAST(round(try_cast(json_extract_string(e, '$.total_recovered') AS DECIMAL(38,18))) AS INTEGER) AS total_recovered,
     CASE WHEN regexp_matches(json_extract_string(e, '$.update_date'), '[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN try_cast(json_extract_string(e, '$.update_date') AS TIMESTAMPTZ) ELSE timezone('Asia/Bangkok', try_cast(json_extract_string(e, '$.update_date') AS TIMESTAMP)) END AS updated_dt
-  FROM judged j JOIN checked c USING (response_id)
+  FROM assessed j JOIN checked c USING (response_id)
   WHERE j.verdict = 'ok'
 ),
 latest AS (
