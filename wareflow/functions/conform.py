@@ -6,8 +6,9 @@ caller can both conform a column and count what could not be stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wareflow.functions.keys import _col, fits_width, key_of, pad_key
 
@@ -45,3 +46,43 @@ def decimal_text_to_int(c: Column | str) -> Column:
     """
     d = round_half_away(_col(c).try_cast("decimal(38,18)"))
     return F.when(d.between(INT_MIN, INT_MAX), d.cast("int"))
+
+
+_INT_RANGES = {
+    T.ByteType: (-128, 127),
+    T.ShortType: (SMALLINT_MIN, SMALLINT_MAX),
+    T.IntegerType: (INT_MIN, INT_MAX),
+}
+
+
+def conform(df: DataFrame, spec) -> DataFrame:
+    """Conform ``df`` to a table spec the way a warehouse insert would.
+
+    ``char(n)`` columns are padded (NULL when too long), integer columns are
+    rounded half away from zero and range-checked, other columns are cast
+    with ``try_cast``.  A column the input omits takes the spec's default
+    (a Column), else NULL; a column present with NULL stays NULL.  Adds
+    ``_rejected``: the names of the columns whose non-NULL value could not
+    be stored, plus required columns that are NULL.  Rows with a non-empty
+    ``_rejected`` must not be loaded.
+    """
+    out, problems = [], []
+    for f in spec.schema.fields:
+        if f.name in df.columns:
+            src = F.col(f.name)
+        else:
+            src = spec.defaults.get(f.name, F.lit(None).cast(f.dataType))
+        if f.name in spec.char_widths:
+            v = char_n(src, spec.char_widths[f.name])
+        elif type(f.dataType) in _INT_RANGES:
+            lo, hi = _INT_RANGES[type(f.dataType)]
+            d = round_half_away(src.try_cast("decimal(38,18)"))
+            v = F.when(d.between(lo, hi), d.cast(f.dataType))
+        else:
+            v = src.try_cast(f.dataType)
+        out.append(v.alias(f.name))
+        lost = src.isNotNull() & v.isNull()
+        if f.name in spec.required:
+            lost = lost | src.isNull()
+        problems.append(F.when(lost, F.lit(f.name)))
+    return df.select(*out, F.array_compact(F.array(*problems)).alias("_rejected"))

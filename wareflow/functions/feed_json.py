@@ -16,7 +16,7 @@ the elements), so no shuffle is needed to decide whether a response loads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareflow.functions.conform import decimal_text_to_int
@@ -117,7 +117,7 @@ def response_verdict(status: Column | str, body: Column | str, *, first_only: bo
     arr = json_array(body) if arr is None else arr
     maps = element_maps(arr) if maps is None else maps
     if first_only:
-        records_ok = record_ok(F.element_at(maps, 1), source_tz, session_tz)
+        records_ok = record_ok(F.try_element_at(maps, F.lit(1)), source_tz, session_tz)
     else:
         records_ok = F.forall(maps, lambda m: record_ok(m, source_tz, session_tz))
     if check_status:
@@ -153,3 +153,34 @@ def converted_fields(m: Column, source_tz: str = DEFAULT_SOURCE_TZ) -> list[Colu
     return ([txn_date(m["txn_date"]).alias("txn_date")]
             + [counter_value(m[c]).alias(c) for c in COUNTERS]
             + [update_instant(m["update_date"], source_tz, session_tz).alias("updated_dt")])
+
+
+# -- record operators over a column of bodies --------------------------------
+def parse_records(df: DataFrame, column: str) -> DataFrame:
+    """Add ``records``: the body as ``array<map<string,string>>``; NULL when not a JSON array."""
+    return df.withColumn("records", element_maps(json_array(column)))
+
+
+def first_record(df: DataFrame, column: str) -> DataFrame:
+    """Add ``record``: element 0 of the body's array as a map (NULL for ``[]`` or a non-array)."""
+    return df.withColumn("record", F.try_element_at(element_maps(json_array(column)), F.lit(1)))
+
+
+def explode_records(df: DataFrame, column: str) -> DataFrame:
+    """One row per element of the body's array, with ``pos`` and ``record``; ``[]`` gives none."""
+    return df.select("*", F.posexplode(element_maps(json_array(column))).alias("pos", "record"))
+
+
+def extract_fields(df: DataFrame, column: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Read named keys of a record map into columns (``{json_key: column_name}``).
+
+    Adds ``missing_keys``: the keys absent from the record (a present key
+    holding JSON ``null`` gives a NULL value and is not missing).
+    """
+    mapping = mapping or {k: ("updated_dt" if k == "update_date" else k) for k in FEED_FIELDS}
+    m = F.col(column)
+    missing = F.array_compact(F.array(*[
+        F.when(~F.coalesce(F.map_contains_key(m, F.lit(k)), F.lit(False)), F.lit(k))
+        for k in mapping]))
+    return df.select("*", *[m[k].alias(name) for k, name in mapping.items()],
+                     missing.alias("missing_keys"))

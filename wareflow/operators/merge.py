@@ -192,3 +192,41 @@ def merge_counts(target: DataFrame, source: DataFrame, *, key: str = "officer_co
         F.count(F.when(after_inactive, 1)).alias("inactive_after"),
         F.count(F.lit(1)).alias("rows_after"),
     )
+
+
+def sync_snapshot(target: DataFrame, source: DataFrame, run_ts: Instant, schema: T.StructType, *,
+                  key: str = "officer_code", key_width: int = 8,
+                  insert_only: Sequence[str] = ()) -> DataFrame:
+    """Snapshot sync with soft delete: mark everything inactive, then upsert, in one pass.
+
+    Keys in ``source`` end active with ``run_ts`` as their last sighting;
+    keys only in ``target`` are kept, marked inactive; every row gets
+    ``run_ts`` as its last-run time.  ``source`` holds each key once.
+    """
+    return merge_snapshot(target, source, run_ts=run_ts, schema=schema, key=key,
+                          key_width=key_width, insert_only=insert_only, soft_delete=True)
+
+
+def upsert(target: DataFrame, source: DataFrame, run_ts: Instant, schema: T.StructType, *,
+           key: str = "officer_code", key_width: int = 8,
+           insert_only: Sequence[str] = ()) -> DataFrame:
+    """Set-based INSERT ... ON CONFLICT DO UPDATE: target-only rows stay untouched.
+
+    Matched keys take every source column, NULLs included, except
+    ``insert_only`` columns and the creation time, which keep their values.
+    """
+    return merge_snapshot(target, source, run_ts=run_ts, schema=schema, key=key,
+                          key_width=key_width, insert_only=insert_only, soft_delete=False)
+
+
+def upsert_ordered(target: DataFrame, source: DataFrame, run_ts: Instant, schema: T.StructType,
+                   order_by: Sequence[str], *, key: str = "officer_code", key_width: int = 8,
+                   insert_only: Sequence[str] = (), soft_delete: bool = False) -> DataFrame:
+    """Row-by-row upsert semantics on a set: the last row per key (by ``order_by``) wins.
+
+    Equivalent to applying the rows one at a time in ``order_by`` order, but
+    computed as one aggregate and one merge.
+    """
+    latest = latest_per_key(source, {"_uk": key_of(key)}, order_by).drop("_uk")
+    return merge_snapshot(target, latest, run_ts=run_ts, schema=schema, key=key,
+                          key_width=key_width, insert_only=insert_only, soft_delete=soft_delete)

@@ -276,7 +276,7 @@ def json_first_record(spark: SparkSession, base_dir: str) -> DataFrame:
     arr = json_array("body")
     parsed = distinct_responses(spark, base_dir).select("response_id", arr.alias("_arr"))
     rows = parsed.where(F.size("_arr") > 0)
-    m = F.from_json(F.element_at("_arr", 1), "map<string,string>")
+    m = F.from_json(F.try_element_at("_arr", F.lit(1)), "map<string,string>")
     return rows.select("response_id", *raw_fields(m))
 
 

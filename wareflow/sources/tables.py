@@ -178,3 +178,33 @@ class Table:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*parts)
+
+
+# -- table operations as functions ------------------------------------------
+def ensure_table(spark: SparkSession, location: str, schema: T.StructType,
+                 adopt: Sequence[str] = ()) -> Table:
+    """CREATE TABLE IF NOT EXISTS: an existing table keeps its rows and definition."""
+    table = Table(spark, location, schema)
+    table.ensure(adopt)
+    return table
+
+
+def truncate(spark: SparkSession, location: str, schema: T.StructType) -> None:
+    """Remove every row; the table itself stays."""
+    Table(spark, location, schema).truncate()
+
+
+def replace(df: DataFrame, location: str, schema: T.StructType, by_position: bool = True) -> None:
+    """Truncate and bulk-load in one commit, binding columns by position by default."""
+    Table(df.sparkSession, location, schema).replace(df, by_position=by_position)
+
+
+def append(df: DataFrame, location: str, schema: T.StructType,
+           batch_id: str | None = None) -> bool:
+    """Add rows, keeping existing ones; a repeated ``batch_id`` adds nothing."""
+    return Table(df.sparkSession, location, schema).append(df, batch_id=batch_id)
+
+
+def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Current content of a table, with its declared schema."""
+    return Table(spark, location, schema).read()
