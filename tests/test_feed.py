@@ -61,6 +61,11 @@ def verdicts(spark, bodies, first_only=False, status=200):
     (json.dumps([record(update_date="30/01/2024 07:30")]), "bad_record", "bad_record"),
     (json.dumps([record(txn_date="2024-02-30")]), "bad_record", "bad_record"),
     (json.dumps([7, record()]), "bad_record", "bad_record"),
+    (json.dumps([record()]) + " trailing", "not_json", "not_json"),
+    ('{"a": 1} trailing', "not_json", "not_json"),
+    ('"just a string"', "not_array", "not_array"),
+    ("12.5", "not_array", "not_array"),
+    (" [ ] ", "empty", "empty"),
 ])
 def test_feed_body_rules(spark, body, all_verdict, first_verdict):
     assert verdicts(spark, [body]) == [all_verdict]

@@ -37,19 +37,31 @@ NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 VERDICTS = ["no_response", "http_error", "not_json", "not_array", "empty", "bad_record", "ok"]
 
 
+# A JSON text that is a single scalar value.
+SCALAR_TEXT = (r'^\s*("([^"\\]|\\.)*"|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'
+               r'|true|false|null)\s*$')
+
+
 def json_array(body: Column | str) -> Column:
-    """Raw JSON text of each element, or NULL when the body is not a JSON array."""
+    """Raw JSON text of each element, or NULL when the body is not a JSON array.
+
+    Spark's parser stops after the first complete value, so text after the
+    closing bracket would go unnoticed; the body must also end with it.
+    """
     body = _col(body)
-    return F.when(body.rlike(r"^\s*\["), F.from_json(body, "array<string>"))
+    return F.when(body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$"),
+                  F.from_json(body, "array<string>"))
 
 
 def is_json(body: Column | str, arr: Column | None = None) -> Column:
     """True when the body is well-formed JSON of any kind (``arr``: its parsed array, if known)."""
     body = _col(body)
     arr = json_array(body) if arr is None else arr
-    return (arr.isNotNull()
-            | F.try_parse_json(body).isNotNull()
-            | F.from_json(body, "map<string,string>").isNotNull())
+    obj = (body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+           & (F.try_parse_json(body).isNotNull()
+              | F.from_json(body, "map<string,string>").isNotNull()))
+    scalar = body.rlike(SCALAR_TEXT) & F.try_parse_json(body).isNotNull()
+    return arr.isNotNull() | obj | scalar
 
 
 def element_maps(arr: Column) -> Column:

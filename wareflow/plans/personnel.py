@@ -336,8 +336,8 @@ def table_truncate_load(spark: SparkSession, base_dir: str,
     """Truncate-and-load of the staging table with a later extract.
 
     The table first holds the earliest extract's staged rows; loading the
-    extract at ``run_ts`` replaces them all (positional binding), or leaves
-    the table empty when that batch fails its checks.
+    extract at ``run_ts`` replaces them all in one commit (columns bound by
+    position), or leaves the table empty when that batch fails its checks.
     """
     t = load_inputs(spark, base_dir)
     staging, _ = _workspace_tables(spark, "truncate-load", workspace)
@@ -347,9 +347,11 @@ def table_truncate_load(spark: SparkSession, base_dir: str,
     candidate = staged_candidate(extract_at(t["hr_extract"], to_micros(run_ts)),
                                  t["advisor_links"]).checkpoint(eager=True)
     report = staged_checks(candidate)
-    staging.truncate()
     if report.staged_ok:
-        staging.append(candidate.select(*S.STAGING_COLUMNS), by_position=True)
+        # truncate and load by position, committed as one replace
+        staging.replace(candidate.select(*S.STAGING_COLUMNS), by_position=True)
+    else:
+        staging.truncate()
     return staging.read()
 
 
