@@ -471,3 +471,28 @@ def http_fetch(spark: SparkSession, base_dir: str, timeout: float = 5.0,
     batch = f"fetch-{to_micros(run)}"
     landing.append(as_landed(fetched, run), batch_id=batch)
     return landing.read_batches([batch])
+
+
+def feed_daily_health(spark: SparkSession, base_dir: str,
+                      local_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+    """Per local fetch day and endpoint kind: responses, loadable and rejected, records, worst delay.
+
+    A daily view of the feed's quality: how many distinct responses arrived,
+    how many would load, how many records they carry, and the longest time
+    between fetch and landing (seconds, rounded down).
+    """
+    assessed = classify(distinct_responses(spark, base_dir), source_tz=local_tz)
+    day = F.to_date(F.convert_timezone(None, F.lit(local_tz), F.col("fetched_at")))
+    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / 1_000_000)
+    ok = F.col("verdict") == "ok"
+    per = (assessed.select("url", day.alias("fetch_day"), ok.alias("_ok"), "n_records",
+                           delay.alias("_delay"))
+           .join(_endpoint_kinds(spark, base_dir), "url", "left")
+           .withColumn("kind", F.coalesce("kind", F.lit("unregistered"))))
+    return per.groupBy("fetch_day", "kind").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(F.col("_ok"), 1)).alias("ok_responses"),
+        F.count(F.when(~F.col("_ok"), 1)).alias("rejected"),
+        F.coalesce(F.sum(F.when(F.col("_ok"), F.col("n_records"))), F.lit(0))
+        .cast("bigint").alias("records"),
+        F.max("_delay").cast("bigint").alias("max_delay_seconds"))

@@ -22,7 +22,7 @@ from wareflow.operators.constraints import duplicate_keys as duplicate_key_count
 from wareflow.operators.constraints import null_violations as null_rows
 from wareflow.operators.history import change_feed, scd2_history
 from wareflow.operators.merge import latest_per_key as latest_rows
-from wareflow.operators.merge import lookup, merge_snapshot, update_all
+from wareflow.operators.merge import lookup, merge_counts, merge_snapshot, update_all
 from wareflow.operators.merge import match_keys as classify_keys
 from wareflow.plans.personnel import (apply_direct_sync, as_dimension, extract_at, first_run,
                                       load_inputs, stage, staged_state)
@@ -376,3 +376,30 @@ def personnel_history(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = scd2_history(latest, "_k", "extract_ts", S.PAYLOAD_COLUMNS)
     return hist.select(pad_key("_k", S.KEY_WIDTH).alias(S.KEY), *S.PAYLOAD_COLUMNS,
                        "valid_from", "valid_to", "is_current")
+
+
+def sync_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dry run of today's staged sync: what it would check, insert, update and deactivate.
+
+    One row: the run time, whether the run would apply, the staging check
+    counts, and the key counts the merge would produce.  Nothing is written,
+    so operators can look before a sync is applied.
+    """
+    t = load_inputs(spark, base_dir)
+    run = first_run(t["hr_extract"])
+    rows, report = stage(extract_at(t["hr_extract"], run), t["advisor_links"])
+    target = t["personnel_current"]
+    if report.staged_ok:
+        counts = merge_counts(target, rows).first().asDict()
+    else:
+        counts = target.agg(
+            F.count(F.when(F.col(S.STATUS) == S.INACTIVE, 1)).alias("inactive_after"),
+            F.count(F.lit(1)).alias("rows_after")).first().asDict()
+        counts.update(inserted=0, updated=0, reactivated=0, deactivated=0)
+    names = ["null_keys", "long_keys", "bad_type", "duplicate_keys", "advisor_fanout",
+             "inserted", "updated", "reactivated", "deactivated", "inactive_after", "rows_after"]
+    values = {**report.__dict__, **counts}
+    out = spark.createDataFrame(
+        [(run, report.staged_ok, *[int(values[n]) for n in names])],
+        "m bigint, applied boolean, " + ", ".join(f"{n} bigint" for n in names))
+    return out.select(F.timestamp_micros("m").alias("run_ts"), "applied", *names)
