@@ -22,9 +22,10 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def _snapshot_index(df: DataFrame, version: str) -> tuple[DataFrame, list[int]]:
+def _snapshot_index(df: DataFrame, version: str,
+                    versions: list[int] | None = None) -> tuple[DataFrame, list[int]]:
     spark = df.sparkSession
-    versions = collect_instants(df, version)
+    versions = collect_instants(df, version) if versions is None else sorted(versions)
     index = spark.createDataFrame(
         [(v, i, versions[i + 1] if i + 1 < len(versions) else None)
          for i, v in enumerate(versions)],
@@ -35,14 +36,16 @@ def _snapshot_index(df: DataFrame, version: str) -> tuple[DataFrame, list[int]]:
 
 
 def change_feed(snapshots: DataFrame, key: str, version: str,
-                columns: Sequence[str]) -> DataFrame:
+                columns: Sequence[str], versions: list[int] | None = None) -> DataFrame:
     """Keys added, removed or changed between each snapshot and the previous one.
 
     Returns ``version`` (the later snapshot), ``key``, ``change`` ('added',
     'removed', 'changed') and ``changed_columns`` (sorted names of the
     differing columns, NULL equal to NULL; empty for added or removed).
+    ``versions`` (micros) may list the snapshot times when the caller knows
+    them more cheaply than by scanning ``snapshots``.
     """
-    index, versions = _snapshot_index(snapshots, version)
+    index, versions = _snapshot_index(snapshots, version, versions)
     snaps = snapshots.withColumn("_v", F.unix_micros(F.col(version)))
     snaps = snaps.join(index, "_v")
     # Current side: each snapshot except the first, paired with itself.
@@ -67,7 +70,7 @@ def change_feed(snapshots: DataFrame, key: str, version: str,
 
 
 def scd2_history(snapshots: DataFrame, key: str, version: str,
-                 columns: Sequence[str]) -> DataFrame:
+                 columns: Sequence[str], versions: list[int] | None = None) -> DataFrame:
     """Type-2 versions: one row per unbroken run of identical values of a key.
 
     A version starts when the key appears or any column differs from the
@@ -75,7 +78,7 @@ def scd2_history(snapshots: DataFrame, key: str, version: str,
     where it changed or the key is absent.  Returns ``key``, ``columns``,
     ``valid_from``, ``valid_to`` (NULL while current) and ``is_current``.
     """
-    index, versions = _snapshot_index(snapshots, version)
+    index, versions = _snapshot_index(snapshots, version, versions)
     last_idx = len(versions) - 1
     spark = snapshots.sparkSession
     ends = F.broadcast(spark.createDataFrame(

@@ -400,7 +400,11 @@ def cumulative_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """(enabled url, day) pairs in the feed's date range with no loadable record."""
-    records = records_of(spark, base_dir).select("url", "txn_date").distinct()
+    # (url, day) pairs are few (bounded by endpoints x days); materialised once, they serve
+    # both the date span and the anti-join without parsing the bodies twice.
+    ensure_checkpoint_dir(spark)
+    records = (records_of(spark, base_dir).select("url", "txn_date").distinct()
+               .checkpoint(eager=True))
     span = records.agg(F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi")).first()
     if span["lo"] is None:
         return spark.createDataFrame([], "url string, day date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wareflow import schemas as S
 from wareflow.functions.conform import char_n, in_smallint, to_smallint
-from wareflow.functions.instants import Instant, to_micros, ts_lit
+from wareflow.functions.instants import Instant, collect_instants, to_micros, ts_lit
 from wareflow.functions.keys import key_of, pad_key
 from wareflow.functions.text import (double_space, edge_space, has_invisible, idcard_reason,
                                      strip_space)
@@ -365,7 +365,8 @@ def snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys added, removed or changed (with the changed columns) between consecutive extracts."""
     hr = read_named(spark, base_dir, "hr_extract")
     latest = _latest_per_extract(hr).select("_k", "extract_ts", *S.PAYLOAD_COLUMNS)
-    out = change_feed(latest, "_k", "extract_ts", S.PAYLOAD_COLUMNS)
+    runs = collect_instants(hr, "extract_ts")
+    out = change_feed(latest, "_k", "extract_ts", S.PAYLOAD_COLUMNS, runs)
     return out.select("extract_ts", F.col("_k").alias(S.KEY), "change", "changed_columns")
 
 
@@ -373,7 +374,8 @@ def personnel_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history: one version per unbroken run of identical attributes."""
     hr = read_named(spark, base_dir, "hr_extract")
     latest = _latest_per_extract(hr).select("_k", "extract_ts", *S.PAYLOAD_COLUMNS)
-    hist = scd2_history(latest, "_k", "extract_ts", S.PAYLOAD_COLUMNS)
+    runs = collect_instants(hr, "extract_ts")
+    hist = scd2_history(latest, "_k", "extract_ts", S.PAYLOAD_COLUMNS, runs)
     return hist.select(pad_key("_k", S.KEY_WIDTH).alias(S.KEY), *S.PAYLOAD_COLUMNS,
                        "valid_from", "valid_to", "is_current")
 
