@@ -60,7 +60,7 @@ def classify(responses: DataFrame, *, first_only: bool = False,
     verdict = response_verdict(status, "body", first_only=first_only, source_tz=source_tz,
                                check_status=check_status, arr=F.col("_arr"), maps=F.col("_maps"))
     assessed = bind(parsed, {"verdict": verdict,
-                           "n_records": F.when(F.col("_arr").isNotNull(), F.size("_arr"))})
+                             "n_records": F.when(F.col("_arr").isNotNull(), F.size("_arr"))})
     return assessed.drop("_arr")
 
 
@@ -104,7 +104,7 @@ QUARANTINE_COLUMNS = ["response_id", "url", "fetched_at"]
 
 
 def assess_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool = False,
-                source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
+                 source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
     """Each response assessed and its records converted, in one pass over the bodies.
 
     One row per record of a loadable response and one row (``pos`` NULL) per
@@ -144,7 +144,7 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
     if quarantine is not None:
         keep += [c for c in QUARANTINE_COLUMNS if c not in keep]
     assessed = assess_batch(distinct, keep, first_only=first_only, source_tz=source_tz,
-                         check_status=check_status)
+                            check_status=check_status)
     records = assessed.where(F.col("verdict") == "ok")
     start = current_max_id(counter)
     rows, n = number_records(records, start, run_ts, order_by)
@@ -247,7 +247,8 @@ def stat_rebuild(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_R
 
 def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids the next load would give each record: (response_id, pos, id)."""
-    records = records_of(spark, base_dir)
+    assessed = assess_batch(distinct_responses(spark, base_dir), ["response_id", "fetched_at"])
+    records = assessed.where(F.col("verdict") == "ok")
     start = _max_id(spark, base_dir)
     return assign_ids(records.select("response_id", "pos", "fetched_at"),
                       RECORD_ORDER, start).select("response_id", "pos", "id")
@@ -263,8 +264,8 @@ def _max_id(spark: SparkSession, base_dir: str) -> int:
 # ---------------------------------------------------------------------------
 def json_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every element of every JSON-array body as raw text fields (status not checked)."""
-    arr = json_array("body")
-    parsed = distinct_responses(spark, base_dir).select("response_id", arr.alias("_arr"))
+    parsed = bind(distinct_responses(spark, base_dir).select("response_id", "body"),
+                  {"_arr": json_array("body")})
     rows = parsed.where(F.col("_arr").isNotNull()).select(
         "response_id", F.posexplode("_arr").alias("pos", "_e"))
     m = F.from_json("_e", "map<string,string>")
@@ -273,8 +274,8 @@ def json_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_first_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """Element 0 of every non-empty JSON-array body as raw text fields."""
-    arr = json_array("body")
-    parsed = distinct_responses(spark, base_dir).select("response_id", arr.alias("_arr"))
+    parsed = bind(distinct_responses(spark, base_dir).select("response_id", "body"),
+                  {"_arr": json_array("body")})
     rows = parsed.where(F.size("_arr") > 0)
     m = F.from_json(F.try_element_at("_arr", F.lit(1)), "map<string,string>")
     return rows.select("response_id", *raw_fields(m))
