@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import (T0, T1, advisors, by_key, dim_row, dimension, extract, person)
+from wareflow import schemas as S
 from wareflow.plans.personnel import apply_direct_sync, apply_staged_sync
+from wareflow.sources.tables import Table
 
 # Target before the run: every row campus B, all timestamps T0.
 BEFORE = [
@@ -139,3 +141,12 @@ def test_input_partitioning_does_not_change_result(spark):
     ex = extract(spark, SOURCE).repartition(7)
     tgt = dimension(spark, BEFORE).repartition(3)
     assert by_key(apply_direct_sync(ex, tgt, T1).state) == base
+
+
+def test_rejected_run_leaves_the_dimension_table_as_it_was(spark, tmp_path):
+    dim = Table(spark, str(tmp_path / "dim"), S.PERSONNEL)
+    bad = SOURCE + [person(None, row_no=9)]
+    result = apply_staged_sync(extract(spark, bad), advisors(spark, LINKS),
+                               dimension(spark, BEFORE), T1, dimension=dim)
+    assert not result.applied
+    assert by_key(dim.read()) == by_key(dimension(spark, BEFORE).select(*S.DIMENSION_COLUMNS))

@@ -193,7 +193,7 @@ def apply_staged_sync(extract: DataFrame, advisors: DataFrame, target: DataFrame
     """Staged sync of one extract into ``target`` (the dimension's current state)."""
     rows, report = stage(extract, advisors, staging)
     if not report.staged_ok:
-        return SyncResult(as_dimension(target), False, report)
+        return _unchanged(target, dimension, report)
     state = merge_snapshot(target, rows, run_ts=run_ts, schema=S.PERSONNEL)
     return _commit(state, dimension, report, rows)
 
@@ -213,13 +213,23 @@ def apply_direct_sync(extract: DataFrame, target: DataFrame, run_ts: Instant, *,
     """Direct sync: last row per key (greatest ``order_by``) wins, no lookup, advisors kept."""
     report = direct_checks(extract)
     if not report.direct_ok:
-        return SyncResult(as_dimension(target), False, report)
+        return _unchanged(target, dimension, report)
     source = direct_source(extract, order_by)
     state = merge_snapshot(target, source, run_ts=run_ts, schema=S.PERSONNEL,
                            soft_delete=soft_delete, insert_only=insert_only)
     return _commit(state, dimension, report, source)
 
 
+def _unchanged(target: DataFrame, dimension: Table | None, report: CheckReport) -> SyncResult:
+    """A rejected run: the dimension keeps its state (created from it if absent)."""
+    state = as_dimension(target)
+    if dimension is not None:
+        if not dimension.exists():
+            dimension.replace(state)
+        state = dimension.read()
+    return SyncResult(state, False, report)
+
+
 def _commit(state: DataFrame, dimension: Table | None, report: CheckReport,
             source: DataFrame) -> SyncResult:
     if dimension is not None:
@@ -302,7 +312,6 @@ def sync_staged(spark: SparkSession, base_dir: str, run_ts: Instant | None = Non
     t = load_inputs(spark, base_dir)
     run = to_micros(run_ts) if run_ts is not None else first_run(t["hr_extract"])
     staging, dimension = _workspace_tables(spark, "sync-staged", workspace)
-    dimension.ensure()
     result = apply_staged_sync(extract_at(t["hr_extract"], run), t["advisor_links"],
                                t["personnel_current"], run, staging=staging, dimension=dimension)
     return result.state
@@ -314,7 +323,6 @@ def sync_direct(spark: SparkSession, base_dir: str, run_ts: Instant | None = Non
     t = load_inputs(spark, base_dir)
     run = to_micros(run_ts) if run_ts is not None else first_run(t["hr_extract"])
     _, dimension = _workspace_tables(spark, "sync-direct", workspace)
-    dimension.ensure()
     result = apply_direct_sync(extract_at(t["hr_extract"], run), t["personnel_current"], run,
                                dimension=dimension)
     return result.state
