@@ -405,3 +405,39 @@ def sync_preview(spark: SparkSession, base_dir: str) -> DataFrame:
         [(run, report.staged_ok, *[int(values[n]) for n in names])],
         "m bigint, applied boolean, " + ", ".join(f"{n} bigint" for n in names))
     return out.select(F.timestamp_micros("m").alias("run_ts"), "applied", *names)
+
+
+def sync_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key, what today's staged sync does to it, for auditing a run before or after it.
+
+    ``action``: 'insert' (new key), 'update' (key in both; ``changed_columns``
+    lists the payload and advisor columns whose value changes, NULL equal to
+    NULL), 'reactivate' (an inactive key that returns; changed columns too) or
+    'deactivate' (an active key missing from the extract).  Keys that stay
+    inactive are not listed.  No rows when the run would be rejected.
+    """
+    t = load_inputs(spark, base_dir)
+    run = first_run(t["hr_extract"])
+    rows, report = stage(extract_at(t["hr_extract"], run), t["advisor_links"])
+    cols = S.PAYLOAD_COLUMNS + ["advisor_id"]
+    if not report.staged_ok:
+        return spark.createDataFrame([], "officer_code string, action string, "
+                                         "changed_columns array<string>")
+    src = rows.select(key_of(S.KEY).alias("_k"), F.lit(True).alias("_s"),
+                      *[F.col(c).alias("s_" + c) for c in cols])
+    tgt = t["personnel_current"].select(
+        key_of(S.KEY).alias("_k"), F.col(S.STATUS).alias("_st"),
+        *[(F.col(c).cast("smallint") if c == "officer_type" else F.col(c)).alias("t_" + c)
+          for c in cols])
+    j = src.join(tgt, "_k", "full")
+    in_s, in_t = F.col("_s").isNotNull(), F.col("_st").isNotNull()
+    diffs = F.array_sort(F.array_compact(F.array(*[
+        F.when(~F.col("s_" + c).eqNullSafe(F.col("t_" + c)), F.lit(c)) for c in cols])))
+    action = (F.when(in_s & ~in_t, "insert")
+              .when(in_s & (F.col("_st") == S.INACTIVE), "reactivate")
+              .when(in_s, "update")
+              .when(F.col("_st") == S.ACTIVE, "deactivate"))
+    empty = F.array().cast("array<string>")
+    return (j.select(pad_key("_k", S.KEY_WIDTH).alias(S.KEY), action.alias("action"),
+                     F.when(in_s & in_t, diffs).otherwise(empty).alias("changed_columns"))
+            .where(F.col("action").isNotNull()))
