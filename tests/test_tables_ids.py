@@ -94,3 +94,22 @@ def test_ids_are_dense_and_follow_the_order(spark, partitions):
 def test_ids_on_empty_input(spark):
     df = spark.range(0).select(F.col("id").alias("k"))
     assert assign_ids(df, ["k"], start=5).count() == 0
+
+
+def test_compact_keeps_rows_and_replay_protection(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    for i in range(4):
+        t.append(spark.createDataFrame([(i, "x")], SCHEMA), batch_id=f"b{i}")
+    assert len(t.parts()) == 4
+    t.compact(num_files=1)
+    assert len(t.parts()) == 1 and _rows(t) == [(i, "x") for i in range(4)]
+    assert not t.append(spark.createDataFrame([(0, "x")], SCHEMA), batch_id="b0")
+
+
+def test_earlier_versions_stay_readable(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    t.append(spark.createDataFrame([(1, "a")], SCHEMA))
+    first = t.versions()[-1]
+    t.replace(spark.createDataFrame([(2, "b")], SCHEMA))
+    assert sorted(tuple(r) for r in t.read(version=first).collect()) == [(1, "a")]
+    assert _rows(t) == [(2, "b")]

@@ -15,6 +15,11 @@ Layout under ``location``::
 
 A manifest may also list existing Parquet paths outside the table folder,
 which lets a job start from a table that already exists without copying it.
+
+Parts are never rewritten, so every committed version stays readable
+(``read(version=n)``) until an operator removes old parts.  The commit relies
+on the file system's create-if-absent being atomic (HDFS and local file
+systems; object stores need conditional writes enabled, or a single writer).
 """
 
 from __future__ import annotations
@@ -59,16 +64,21 @@ class Table:
     def _manifest_dir(self) -> str:
         return f"{self.location}/{_MANIFESTS}"
 
-    def _latest(self) -> tuple[int, dict]:
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
         fs, path = _hadoop(self.spark, self._manifest_dir())
         if not fs.exists(path):
-            return 0, {"parts": [], "batches": {}}
+            return []
         names = [s.getPath().getName() for s in fs.listStatus(path)]
-        versions = sorted(int(n[2:10]) for n in names
-                          if n.startswith("m-") and n.endswith(".json"))
+        return sorted(int(n[2:10]) for n in names if n.startswith("m-") and n.endswith(".json"))
+
+    def _latest(self) -> tuple[int, dict]:
+        versions = self.versions()
         if not versions:
             return 0, {"parts": [], "batches": {}}
-        version = versions[-1]
+        return versions[-1], self._manifest(versions[-1])
+
+    def _manifest(self, version: int) -> dict:
         mfs, mpath = _hadoop(self.spark, self._manifest_name(version))
         stream = mfs.open(mpath)
         try:
@@ -76,7 +86,7 @@ class Table:
                 stream, "UTF-8")
         finally:
             stream.close()
-        return version, json.loads(text)
+        return json.loads(text)
 
     def _manifest_name(self, version: int) -> str:
         return f"{self._manifest_dir()}/m-{version:08d}.json"
@@ -112,8 +122,9 @@ class Table:
     def parts(self) -> list[str]:
         return list(self._latest()[1]["parts"])
 
-    def read(self) -> DataFrame:
-        parts = self.parts()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier committed ``version``."""
+        parts = self.parts() if version is None else list(self._manifest(version)["parts"])
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*parts)
@@ -137,6 +148,18 @@ class Table:
         self._commit(version + 1, {"parts": [part],
                                    "batches": self._with_batch(manifest, batch_id, meta)})
 
+    def compact(self, num_files: int | None = None) -> None:
+        """Rewrite the current rows as one part (e.g. after many streaming appends).
+
+        One atomic commit; batch records are kept, so replay protection holds.
+        """
+        version, manifest = self._latest()
+        df = self.read()
+        if num_files:
+            df = df.repartition(num_files)
+        part = self._write_part(df, version + 1, False)
+        self._commit(version + 1, {"parts": [part], "batches": manifest.get("batches", {})})
+
     def truncate(self) -> None:
         version, manifest = self._latest()
         self._commit(version + 1, {"parts": [], "batches": manifest.get("batches", {})})
