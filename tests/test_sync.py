@@ -77,12 +77,13 @@ def test_same_key_twice_fails_staged(spark):
     source = [person("P0000001", row_no=1), person("P0000001", row_no=2)]
     result = _run(spark, "staged", source=source)
     assert not result.applied and result.report.duplicate_keys == 1
-    assert by_key(result.state)["P0000001"]["record_status"] == "A"  # target unchanged
+    assert by_key(result.state) == _unchanged(spark)
 
 
 def test_two_advisor_rows_fail_staged_only(spark):
     links = [("P0000001", "NEW1"), ("P0000001", "NEW2")]
-    assert not _run(spark, "staged", links=links).applied
+    staged = _run(spark, "staged", links=links)
+    assert not staged.applied and by_key(staged.state) == _unchanged(spark)
     assert _run(spark, "direct", links=links).applied
 
 
@@ -95,7 +96,11 @@ def test_two_advisor_rows_fail_staged_only(spark):
 def test_invalid_rows_fail_the_run(spark, variant, bad_row):
     result = _run(spark, variant, source=SOURCE + [bad_row])
     assert not result.applied
-    assert by_key(result.state).keys() == {r["officer_code"] for r in BEFORE}
+    assert by_key(result.state) == _unchanged(spark)
+
+
+def _unchanged(spark):
+    return by_key(dimension(spark, BEFORE).select(*S.DIMENSION_COLUMNS))
 
 
 def test_padded_and_unpadded_twins(spark):
@@ -149,4 +154,4 @@ def test_rejected_run_leaves_the_dimension_table_as_it_was(spark, tmp_path):
     result = apply_staged_sync(extract(spark, bad), advisors(spark, LINKS),
                                dimension(spark, BEFORE), T1, dimension=dim)
     assert not result.applied
-    assert by_key(dim.read()) == by_key(dimension(spark, BEFORE).select(*S.DIMENSION_COLUMNS))
+    assert by_key(dim.read()) == _unchanged(spark)
