@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow.functions.keys import _col, fits_width, key_of, pad_key
+from wareflow.schemas import TableSpec
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -55,7 +56,7 @@ _INT_RANGES = {
 }
 
 
-def conform(df: DataFrame, spec) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform ``df`` to a table spec the way a warehouse insert would.
 
     ``char(n)`` columns are padded (NULL when too long), integer columns are
