@@ -150,3 +150,11 @@ def test_ingest_first_matches_brute_force_model(spark, data_dir, scale):
                       f"FROM '{base}/feed_responses.parquet'").fetchall()
     n_ok = sum(1 for rid, st, b in rows if ref.verdict(st, b, first_only=True)[0] == "ok")
     assert feed.ingest_first(spark, base).count() == n_ok
+
+
+def test_rerun_without_batch_id_appends_again(spark, tmp_path):
+    counter = _counter(spark, tmp_path)
+    bodies = [json.dumps([record()])]
+    feed.load_batch(responses(spark, bodies), counter, None, RUN)
+    feed.load_batch(responses(spark, bodies), counter, None, RUN)
+    assert sorted(r.id for r in counter.read().collect()) == [1, 2]

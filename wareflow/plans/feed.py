@@ -13,6 +13,7 @@ Responses landed more than once (same ``response_id``) are one response.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -135,10 +136,13 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
     largest id, in ``order_by`` order (columns of the responses plus
     ``pos``).  The batch is checked (required columns) before the single
     append; rejected responses go to ``quarantine``.  ``check_status=False``
-    accepts bodies that carry no HTTP status.  Returns the appended rows.
+    accepts bodies that carry no HTTP status.  A ``batch_id`` already
+    committed to the counter table adds nothing (replay protection); without
+    one, every call appends.  Returns the appended rows.
     """
     counter.ensure()
-    batch_id = batch_id or f"run-{to_micros(run_ts)}"
+    # A batch load appends again when rerun; only an explicit id makes it idempotent.
+    batch_id = batch_id or f"load-{to_micros(run_ts)}-{uuid.uuid4().hex[:12]}"
     distinct = responses.dropDuplicates([key]) if dedup else responses
     keep = [c for c in order_by if c != "pos"]
     if quarantine is not None:
