@@ -158,3 +158,14 @@ def test_rerun_without_batch_id_appends_again(spark, tmp_path):
     feed.load_batch(responses(spark, bodies), counter, None, RUN)
     feed.load_batch(responses(spark, bodies), counter, None, RUN)
     assert sorted(r.id for r in counter.read().collect()) == [1, 2]
+
+
+def test_reports_from_saved_records_equal_reports_from_landing(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    saved = feed.save_records(spark, base, str(tmp_path / "records"))
+    for report in (feed.area_daily_counts, feed.rolling_new_cases, feed.cumulative_check,
+                   feed.counter_revisions, feed.feed_coverage_gaps, feed.endpoint_freshness,
+                   feed.backdated_records):
+        direct = report(spark, base).collect()
+        reused = report(spark, base, records=saved).collect()
+        assert sorted(map(tuple, direct)) == sorted(map(tuple, reused)), report.__name__

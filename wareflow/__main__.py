@@ -24,9 +24,11 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
             returns = fn.__annotations__.get("return")
-            if params[:2] == ["spark", "base_dir"] and returns in ("DataFrame", "DataFrame | None"):
+            if names[:2] == ["spark", "base_dir"] and optional_rest and returns == "DataFrame":
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wareflow import schemas as S
 from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, converted_fields, element_maps,
@@ -171,13 +172,39 @@ def distinct_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_responses(responses_of(spark, base_dir))
 
 
-def records_of(spark: SparkSession, base_dir: str,
-               source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
-    """Every converted record of every loadable distinct response."""
+def records_of(spark: SparkSession, base_dir: str, source_tz: str = DEFAULT_SOURCE_TZ,
+               records: DataFrame | None = None) -> DataFrame:
+    """Every converted record of every loadable distinct response.
+
+    Reports pass ``records`` when the records were saved by ``save_records``,
+    so a large landing table is parsed once per load rather than per report.
+    """
+    if records is not None:
+        return records
     classified = classify(distinct_responses(spark, base_dir), source_tz=source_tz)
     return explode_records(classified, ["response_id", "url", "fetched_at"], source_tz=source_tz)
 
 
+RECORDS = T.StructType(
+    [T.StructField("response_id", T.LongType()), T.StructField("url", T.StringType()),
+     T.StructField("fetched_at", T.TimestampType()), T.StructField("pos", T.IntegerType()),
+     T.StructField("txn_date", T.DateType())]
+    + [T.StructField(c, T.IntegerType()) for c in S.COUNTERS]
+    + [T.StructField("updated_dt", T.TimestampType())])
+
+
+def save_records(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
+    """Parse the landing table once and keep its converted records as a table.
+
+    The counter reports accept the result as ``records=``; at scale this
+    replaces one parse of every landed body per report with a scan of the
+    much smaller record table.
+    """
+    table = Table(spark, location, RECORDS)
+    table.replace(records_of(spark, base_dir))
+    return table.read()
+
+
 def _counter_tables(spark: SparkSession, base_dir: str, label: str, workspace: str | None,
                     adopt_existing: bool = True) -> tuple[Table, Table]:
     ws = workspace or new_workspace(spark, label)
@@ -357,14 +384,16 @@ def latest_counters(records: DataFrame) -> DataFrame:
                     F.col("_r")["updated_dt"].alias("updated_dt"), "versions"))
 
 
-def area_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def area_daily_counts(spark: SparkSession, base_dir: str,
+                      records: DataFrame | None = None) -> DataFrame:
     """Current counters per endpoint and day, with how many versions were published."""
-    return latest_counters(records_of(spark, base_dir))
+    return latest_counters(records_of(spark, base_dir, records=records))
 
 
-def counter_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+def counter_revisions(spark: SparkSession, base_dir: str,
+                      records: DataFrame | None = None) -> DataFrame:
     """(url, day) groups reported with more than one distinct tuple of counters."""
-    tuples = (records_of(spark, base_dir)
+    tuples = (records_of(spark, base_dir, records=records)
               .groupBy("url", "txn_date", *S.COUNTERS).agg(F.count(F.lit(1)).alias("_n")))
     return (tuples.groupBy("url", "txn_date")
             .agg(F.count(F.lit(1)).alias("distinct_versions"),
@@ -372,13 +401,14 @@ def counter_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("distinct_versions") > 1))
 
 
-def rolling_new_cases(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+def rolling_new_cases(spark: SparkSession, base_dir: str, days: int = 7,
+                      records: DataFrame | None = None) -> DataFrame:
     """Sum of new cases over each day and the six before it, per endpoint.
 
     The base has one row per (url, day), so a url's window partition is
     bounded by the number of calendar days, not by how much it publishes.
     """
-    base = latest_counters(records_of(spark, base_dir))
+    base = latest_counters(records_of(spark, base_dir, records=records))
     w = (Window.partitionBy("url").orderBy(F.unix_date("txn_date"))
          .rangeBetween(-(days - 1), 0))
     return base.select("url", "txn_date", "new_case",
@@ -386,13 +416,14 @@ def rolling_new_cases(spark: SparkSession, base_dir: str, days: int = 7) -> Data
                        F.count(F.lit(1)).over(w).cast("int").alias("days7"))
 
 
-def cumulative_check(spark: SparkSession, base_dir: str) -> DataFrame:
+def cumulative_check(spark: SparkSession, base_dir: str,
+                     records: DataFrame | None = None) -> DataFrame:
     """Days where total_case differs from the previous day's total plus new_case.
 
     A day is flagged when the expected total cannot be computed (an input
     is NULL) or differs from the reported total, a NULL total included.
     """
-    base = latest_counters(records_of(spark, base_dir))
+    base = latest_counters(records_of(spark, base_dir, records=records))
     prev = base.select("url", F.date_add("txn_date", 1).alias("txn_date"),
                        F.col("total_case").alias("_prev_total"))
     j = base.join(prev, ["url", "txn_date"])
@@ -403,12 +434,13 @@ def cumulative_check(spark: SparkSession, base_dir: str) -> DataFrame:
                    | F.col("expected").isNull()))
 
 
-def feed_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+def feed_coverage_gaps(spark: SparkSession, base_dir: str,
+                       records: DataFrame | None = None) -> DataFrame:
     """(enabled url, day) pairs in the feed's date range with no loadable record."""
     # (url, day) pairs are few (bounded by endpoints x days); materialised once, they serve
     # both the date span and the anti-join without parsing the bodies twice.
     ensure_checkpoint_dir(spark)
-    records = (records_of(spark, base_dir).select("url", "txn_date").distinct()
+    records = (records_of(spark, base_dir, records=records).select("url", "txn_date").distinct()
                .checkpoint(eager=True))
     span = records.agg(F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi")).first()
     if span["lo"] is None:
@@ -420,24 +452,28 @@ def feed_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return grid.join(seen, ["url", "day"], "left_anti")
 
 
-def endpoint_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per registered endpoint: last loadable fetch, newest reported day, ok responses."""
-    classified = classify(distinct_responses(spark, base_dir))
-    ok = classified.where(F.col("verdict") == "ok")
-    per_url = ok.groupBy("url").agg(F.max("fetched_at").alias("last_ok_fetch"),
-                                    F.count(F.lit(1)).alias("ok_responses"))
-    newest = (explode_records(classified, ["url"])
-              .groupBy("url").agg(F.max("txn_date").alias("newest_txn_date")))
+def endpoint_freshness(spark: SparkSession, base_dir: str,
+                       records: DataFrame | None = None) -> DataFrame:
+    """Per registered endpoint: last loadable fetch, newest reported day, ok responses.
+
+    A loadable response always carries at least one record, so all three
+    figures come from the records alone.
+    """
+    per_url = (records_of(spark, base_dir, records=records).groupBy("url")
+               .agg(F.max("fetched_at").alias("last_ok_fetch"),
+                    F.max("txn_date").alias("newest_txn_date"),
+                    F.count_distinct("response_id").alias("ok_responses")))
     return (_endpoints(spark, base_dir).select("url", "enabled")
-            .join(per_url, "url", "left").join(newest, "url", "left")
+            .join(per_url, "url", "left")
             .select("url", "enabled", "last_ok_fetch", "newest_txn_date",
                     F.coalesce("ok_responses", F.lit(0)).cast("bigint").alias("ok_responses")))
 
 
 def backdated_records(spark: SparkSession, base_dir: str, local_tz: str = DEFAULT_SOURCE_TZ,
-                      exclude_kinds: Sequence[str] = ("national_timeline",)) -> DataFrame:
+                      exclude_kinds: Sequence[str] = ("national_timeline",),
+                      records: DataFrame | None = None) -> DataFrame:
     """Records about a day before the local calendar day they were fetched on."""
-    records = records_of(spark, base_dir)
+    records = records_of(spark, base_dir, records=records)
     kinds = _endpoint_kinds(spark, base_dir)
     local_day = F.to_date(F.convert_timezone(None, F.lit(local_tz), F.col("fetched_at")))
     j = records.join(kinds, "url", "left")
