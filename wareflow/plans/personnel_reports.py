@@ -287,7 +287,8 @@ def reactivated_personnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inactive dimension rows whose key is back in the first extract."""
     ex, _ = _first_extract(spark, base_dir)
     cur = read_named(spark, base_dir, "personnel_current")
-    keys = ex.select(key_of(S.KEY).alias("_k")).where(F.col("_k").isNotNull())
+    # distinct first: a key repeated on many extract rows collapses map-side
+    keys = ex.select(key_of(S.KEY).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     inactive = cur.where(F.col(S.STATUS) == S.INACTIVE).withColumn("_k", key_of(S.KEY))
     return (inactive.join(keys, "_k", "left_semi")
             .select(S.KEY, "created_dt", F.col("updated_dt").alias("last_seen")))
@@ -297,7 +298,8 @@ def departed_personnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active dimension rows whose key is missing from the first extract."""
     ex, _ = _first_extract(spark, base_dir)
     cur = read_named(spark, base_dir, "personnel_current")
-    keys = ex.select(key_of(S.KEY).alias("_k")).where(F.col("_k").isNotNull())
+    # distinct first: a key repeated on many extract rows collapses map-side
+    keys = ex.select(key_of(S.KEY).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     active = cur.where(F.col(S.STATUS) == S.ACTIVE).withColumn("_k", key_of(S.KEY))
     return (active.join(keys, "_k", "left_anti")
             .select(S.KEY, "faculty_code", "campus_code", "created_dt"))
