@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from wareflow import schemas as S
-from wareflow.sources.http import as_landed, fetch
+from wareflow.sources.http import append_to_landing, as_landed, fetch
 from wareflow.sources.tables import Table
 from wareflow.streaming.ingest import (batch_loader, start_incremental_ingest,
                                        start_landing_dedup, streamed_rows)
@@ -89,3 +89,15 @@ def test_fetch_lands_every_outcome(spark):
     assert rows["error"].http_status == 503
     assert out.select("response_id").distinct().count() == 3
     assert out.where(F.col("landed_at").isNull()).count() == 0
+
+
+def test_fetched_responses_land_and_stream(spark, tmp_path):
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    urls = spark.createDataFrame([("https://feed.example/ok",), ("https://feed.example/error",)],
+                                 "url string")
+    append_to_landing(as_landed(fetch(urls, transport=fake_transport), T), landing)
+    counter = Table(spark, str(tmp_path / "stat"), S.DAILY_CASE_STAT)
+    quarantine = Table(spark, str(tmp_path / "q"), S.FEED_QUARANTINE)
+    start_incremental_ingest(spark, landing, counter, quarantine, ckpt).awaitTermination()
+    assert streamed_rows(counter).count() == 1
+    assert [r.verdict for r in quarantine.read().collect()] == ["http_error"]

@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wareflow import schemas as S
 from wareflow.functions.instants import Instant, ts_lit
+from wareflow.sources.tables import conform_to
 
 # (url, timeout seconds) -> (status or None, content type, body text, error text)
 Transport = Callable[[str, float], tuple]
@@ -91,3 +93,15 @@ def as_landed(responses: DataFrame, landed_at: Instant) -> DataFrame:
     return responses.select(rid.alias("response_id"), "url", "fetched_at",
                             ts_lit(landed_at).alias("landed_at"), "http_status",
                             "content_type", "body")
+
+
+def append_to_landing(responses: DataFrame, landing_path: str, num_files: int | None = None) -> None:
+    """Append landed responses to the landing folder that the streaming ingest reads.
+
+    Spark's file commit makes the new files appear together when the write
+    succeeds, so a stream never picks up half a landing.
+    """
+    out = conform_to(responses, S.FEED_RESPONSES)
+    if num_files:
+        out = out.repartition(num_files)
+    out.write.mode("append").parquet(landing_path)
