@@ -28,7 +28,7 @@ from wareflow.operators.bind import bind, small_side
 from wareflow.operators.constraints import require_not_null
 from wareflow.operators.ids import assign_ids, assign_ids_counted
 from wareflow.session import ensure_checkpoint_dir, new_workspace
-from wareflow.sources.http import as_landed, fetch
+from wareflow.sources.http import append_to_landing, as_landed, fetch
 from wareflow.sources.parquet import read_named, table_path
 from wareflow.sources.tables import Table
 
@@ -502,42 +502,15 @@ def http_fetch(spark: SparkSession, base_dir: str, timeout: float = 5.0,
                workspace: str | None = None, transport=None) -> DataFrame:
     """Fetch every enabled endpoint on the executors and land the responses.
 
-    Creates the landing table if absent and appends this run's responses
-    (status, body, or the failure) once; returns the landed rows.
+    Responses (status and body, or the failure as a NULL status) are
+    appended to the landing folder that the streaming ingest reads; the
+    fetch runs once, inside that write.  Returns this run's landed rows.
     """
     import datetime as dt
 
-    ws = workspace or new_workspace(spark, "http-fetch")
-    landing = Table(spark, f"{ws}/feed_responses", S.FEED_RESPONSES)
-    landing.ensure()
+    landing = (workspace or new_workspace(spark, "http-fetch")) + "/landing"
     enabled = _endpoints(spark, base_dir).where(F.col("enabled")).select("url")
-    fetched = fetch(enabled, timeout=timeout, transport=transport)
     run = dt.datetime.now(dt.timezone.utc)
-    batch = f"fetch-{to_micros(run)}"
-    landing.append(as_landed(fetched, run), batch_id=batch)
-    return landing.read_batches([batch])
-
-
-def feed_daily_health(spark: SparkSession, base_dir: str,
-                      local_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
-    """Per local fetch day and endpoint kind: responses, loadable and rejected, records, worst delay.
-
-    A daily view of the feed's quality: how many distinct responses arrived,
-    how many would load, how many records they carry, and the longest time
-    between fetch and landing (seconds, rounded down).
-    """
-    assessed = classify(distinct_responses(spark, base_dir), source_tz=local_tz)
-    day = F.to_date(F.convert_timezone(None, F.lit(local_tz), F.col("fetched_at")))
-    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / 1_000_000)
-    ok = F.col("verdict") == "ok"
-    per = (assessed.select("url", day.alias("fetch_day"), ok.alias("_ok"), "n_records",
-                           delay.alias("_delay"))
-           .join(_endpoint_kinds(spark, base_dir), "url", "left")
-           .withColumn("kind", F.coalesce("kind", F.lit("unregistered"))))
-    return per.groupBy("fetch_day", "kind").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count(F.when(F.col("_ok"), 1)).alias("ok_responses"),
-        F.count(F.when(~F.col("_ok"), 1)).alias("rejected"),
-        F.coalesce(F.sum(F.when(F.col("_ok"), F.col("n_records"))), F.lit(0))
-        .cast("bigint").alias("records"),
-        F.max("_delay").cast("bigint").alias("max_delay_seconds"))
+    append_to_landing(as_landed(fetch(enabled, timeout=timeout, transport=transport), run), landing)
+    return (spark.read.schema(S.FEED_RESPONSES).parquet(landing)
+            .where(F.col("landed_at") == ts_lit(run)))
