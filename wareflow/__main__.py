@@ -34,6 +34,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, write or count its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m wareflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

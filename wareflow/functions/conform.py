@@ -24,6 +24,7 @@ def char_n(c: Column | str, width: int) -> Column:
 
 
 def in_smallint(c: Column | str) -> Column:
+    """True when the value fits a smallint (NULL for NULL)."""
     c = _col(c)
     return c.between(SMALLINT_MIN, SMALLINT_MAX)
 

@@ -84,6 +84,7 @@ def update_instant(text: Column, source_tz: str = DEFAULT_SOURCE_TZ,
 
 
 def txn_date(text: Column) -> Column:
+    """Date of a 'YYYY-MM-DD' text; NULL for any other form or an impossible date."""
     return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 

@@ -57,10 +57,12 @@ def collect_instants(df: DataFrame, column: str) -> list[int]:
 
 
 def min_instant(df: DataFrame, column: str) -> int | None:
+    """Earliest value of a timestamp column, in micros (None when empty)."""
     row = df.agg(F.min(F.unix_micros(F.col(column))).alias("m")).first()
     return None if row is None else row["m"]
 
 
 def max_instant(df: DataFrame, column: str) -> int | None:
+    """Latest value of a timestamp column, in micros (None when empty)."""
     row = df.agg(F.max(F.unix_micros(F.col(column))).alias("m")).first()
     return None if row is None else row["m"]

@@ -26,6 +26,7 @@ def double_space(c: Column | str) -> Column:
 
 
 def has_invisible(c: Column | str) -> Column:
+    """Value holds a zero-width or no-break character."""
     return _col(c).rlike("[" + INVISIBLE_CHARS + "]")
 
 

@@ -46,6 +46,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[Column], names: Sequence[str])
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> None:
+    """Raise ``ConstraintError`` (with counts only) when a required column holds NULL."""
     counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns]).first()
     bad = {c: counts[c] for c in columns if counts[c]}
     if bad:
@@ -53,6 +54,7 @@ def require_not_null(df: DataFrame, columns: Sequence[str]) -> None:
 
 
 def require_unique(df: DataFrame, keys: Sequence[Column], names: Sequence[str]) -> None:
+    """Raise ``ConstraintError`` (with a count only) when a key occurs twice."""
     n = duplicate_keys(df, keys, names).count()
     if n:
         raise ConstraintError(f"{n} duplicate values of key ({', '.join(names)})")

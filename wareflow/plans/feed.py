@@ -84,6 +84,7 @@ def number_records(records: DataFrame, start: int, run_ts: Instant,
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
+    """Rejected responses with their verdict, as the quarantine table stores them."""
     return (classified.where(F.col("verdict") != "ok")
             .select("response_id", "url", "fetched_at", "verdict", "n_records"))
 
@@ -165,10 +166,12 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
 # Inputs
 # ---------------------------------------------------------------------------
 def responses_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing table, as landed (repeated landings included)."""
     return read_named(spark, base_dir, "feed_responses")
 
 
 def distinct_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing table with one row per response id."""
     return dedup_responses(responses_of(spark, base_dir))
 
 

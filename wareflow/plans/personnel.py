@@ -83,10 +83,12 @@ class CheckReport:
 
     @property
     def direct_ok(self) -> bool:
+        """Key and type rules hold (what the direct sync requires)."""
         return self.null_keys == 0 and self.long_keys == 0 and self.bad_type == 0
 
     @property
     def staged_ok(self) -> bool:
+        """Every staging rule holds, unique key and one advisor per key included."""
         return self.direct_ok and self.duplicate_keys == 0 and self.advisor_fanout == 0
 
 
@@ -158,6 +160,8 @@ def direct_checks(extract: DataFrame) -> CheckReport:
 # ---------------------------------------------------------------------------
 @dataclass
 class SyncResult:
+    """Outcome of one sync run: the state after it, whether it applied, and its checks."""
+
     state: DataFrame
     applied: bool
     report: CheckReport

@@ -68,5 +68,6 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def session_time_zone(spark: SparkSession | None = None) -> str:
+    """The session time zone (used only to render and parse wall-clock values)."""
     spark = spark or SparkSession.active()
     return spark.conf.get("spark.sql.session.timeZone")

@@ -29,6 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -106,6 +106,7 @@ class Table:
 
     # -- public API ---------------------------------------------------------
     def exists(self) -> bool:
+        """True once a first version has been committed."""
         return self._latest()[0] > 0
 
     def ensure(self, adopt: Sequence[str] = ()) -> bool:
@@ -120,6 +121,7 @@ class Table:
         return True
 
     def parts(self) -> list[str]:
+        """Folders holding the current rows."""
         return list(self._latest()[1]["parts"])
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -134,6 +136,7 @@ class Table:
         return dict(self._latest()[1].get("batches", {}))
 
     def batch_ids(self) -> list[str]:
+        """Ids of every committed batch."""
         return list(self.batches())
 
     def replace(self, df: DataFrame, by_position: bool = False,
@@ -161,6 +164,7 @@ class Table:
         self._commit(version + 1, {"parts": [part], "batches": manifest.get("batches", {})})
 
     def truncate(self) -> None:
+        """Remove every row in one commit; the table and its batch records stay."""
         version, manifest = self._latest()
         self._commit(version + 1, {"parts": [], "batches": manifest.get("batches", {})})
 
