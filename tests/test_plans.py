@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from wareflow.__main__ import jobs
 from wareflow.plans import feed, personnel, personnel_reports
 from wareflow.plans.personnel import extract_at, first_run, load_inputs
 
@@ -37,3 +38,15 @@ def test_latest_row_per_key_is_an_aggregate_not_a_window(spark, data_dir):
     plan = plan_of(personnel_reports.latest_per_key(spark, f"{data_dir}/sf0.001"))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+ALL_JOBS = sorted(n for n in jobs() if n != "http_fetch")
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_every_job_plan_is_jvm_only_and_join_safe(spark, data_dir, name):
+    df = jobs()[name](spark, f"{data_dir}/sf0.001")
+    plan = plan_of(df)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
+                "BroadcastNestedLoopJoin"):
+        assert bad not in plan, (name, bad)
