@@ -101,3 +101,17 @@ def test_fetched_responses_land_and_stream(spark, tmp_path):
     start_incremental_ingest(spark, landing, counter, quarantine, ckpt).awaitTermination()
     assert streamed_rows(counter).count() == 1
     assert [r.verdict for r in quarantine.read().collect()] == ["http_error"]
+
+
+def test_watermarked_dedup_bounds_state_and_drops_very_late_landings(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    # responses 1 and 2 land an hour apart; a copy of 2 arrives with them
+    landed(spark, [(1, "a"), (2, "b"), (2, "b")]).coalesce(1).write.mode("append").parquet(landing)
+    start_landing_dedup(spark, landing, out, ckpt, watermark_delay="10 minutes").awaitTermination()
+    # later: a new response 9 landed long before the newest landing seen so far
+    late = spark.createDataFrame(
+        [(9, "https://feed.example/a", T, T, 200, None, "z")], S.FEED_RESPONSES)
+    late.coalesce(1).write.mode("append").parquet(landing)
+    start_landing_dedup(spark, landing, out, ckpt, watermark_delay="10 minutes").awaitTermination()
+    got = sorted(r.response_id for r in spark.read.schema(S.FEED_RESPONSES).parquet(out).collect())
+    assert got == [1, 2]  # exact mode (no watermark) would also pass 9 on
