@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from wareflow import schemas as S
-from wareflow.sources.http import append_to_landing, as_landed, fetch
+from wareflow.sources.http import append_to_landing, as_landed, fetch, read_raw_bodies
 from wareflow.sources.tables import Table
 from wareflow.streaming.ingest import (batch_loader, start_incremental_ingest,
                                        start_landing_dedup, streamed_rows)
@@ -115,3 +115,14 @@ def test_watermarked_dedup_bounds_state_and_drops_very_late_landings(spark, tmp_
     start_landing_dedup(spark, landing, out, ckpt, watermark_delay="10 minutes").awaitTermination()
     got = sorted(r.response_id for r in spark.read.schema(S.FEED_RESPONSES).parquet(out).collect())
     assert got == [1, 2]  # exact mode (no watermark) would also pass 9 on
+
+
+def test_raw_body_files_are_read_whole(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # made-up bodies for the test, one pretty-printed over several lines
+    (folder / "a.json").write_text(json.dumps(json.loads(body("2024-01-01")), indent=2))
+    (folder / "b.json").write_text(body("2024-01-02"))
+    rows = read_raw_bodies(spark, str(folder)).collect()
+    assert len(rows) == 2
+    assert all(json.loads(r.body)[0]["new_case"] == 1 for r in rows)

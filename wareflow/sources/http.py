@@ -105,3 +105,13 @@ def append_to_landing(responses: DataFrame, landing_path: str, num_files: int |
     if num_files:
         out = out.repartition(num_files)
     out.write.mode("append").parquet(landing_path)
+
+
+def read_raw_bodies(spark, path: str) -> DataFrame:
+    """Responses landed as raw files, one body per file: ``source_file``, ``body``.
+
+    ``wholetext`` keeps each file as one value, so a pretty-printed body is
+    never split into lines; files are read in parallel, one task per split.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("source_file"), F.col("value").alias("body"))
