@@ -296,6 +296,79 @@ def run_log(dimension: Table) -> DataFrame:
     return df.select(F.timestamp_micros("m").alias("extract_ts"), "applied", *_RUN_COUNTS)
 
 
+def backfill_syncs(hr: DataFrame, initial: DataFrame, *, variant: str,
+                   advisors: DataFrame | None = None) -> DataFrame:
+    """Final state after syncing every extract in time order, computed in one pass.
+
+    Whether a run applies depends only on its own extract (and the advisor
+    links), never on the dimension, so the runs need not be replayed one by
+    one: each key's final row comes from the last applied extract that holds
+    it (created at the first one, unless the dimension already had it), it is
+    active only if that extract is the last applied one, and keys never seen
+    keep their stored row, marked inactive once any run applied.  One
+    aggregate per key replaces a full dimension rewrite per extract, which is
+    what catching up on many missed days needs.
+    """
+    spark = hr.sparkSession
+    runs = collect_instants(hr, "extract_ts")
+    ex = hr.withColumn("_i", F.unix_micros("extract_ts")).withColumn("_k", key_of(S.KEY))
+    bad = (F.col(S.KEY).isNull() | (F.length("_k") > S.KEY_WIDTH)
+           | (F.col("officer_type").isNotNull() & ~in_smallint("officer_type")))
+    if variant == "staged":
+        summary = lookup_summary(advisors, key_of(S.KEY), "advisor_id")
+        per_key = (ex.groupBy("_i", "_k").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.count(F.when(bad, 1)).alias("_bad"))
+                   .join(summary, "_k", "left"))
+        failed_expr = ((F.col("_bad") > 0) | (F.col("_k").isNotNull()
+                       & ((F.col("_n") > 1) | (F.coalesce("_links", F.lit(0)) > 1))))
+        failed_runs = per_key.where(failed_expr).select("_i").distinct()
+    else:
+        failed_runs = ex.where(bad).select("_i").distinct()
+    failed = {r["_i"] for r in failed_runs.collect()}  # at most one row per extract
+    applied = [r for r in runs if r not in failed]
+    state = as_dimension(initial)
+    if not applied:
+        return state
+    rows = ex.where(F.col("_i").isin(applied))
+    if variant == "staged":
+        rows = (rows.join(summary, "_k", "left")
+                .withColumn("campus_code", recode("campus_code", CAMPUS_RECODE)))
+    else:
+        rows = latest_per_key(rows.select("_i", "_k", "row_no", *S.PAYLOAD_COLUMNS),
+                              {"_ik": F.col("_i"), "_kk": F.col("_k")}, ["row_no"])
+        rows = rows.withColumn("advisor_id", F.lit(None).cast("string"))
+    payload = S.PAYLOAD_COLUMNS + ["advisor_id"]
+    packed = F.struct("_i", *[(to_smallint(c) if c == "officer_type" else F.col(c)).alias(c)
+                              for c in payload])
+    seen = (rows.groupBy("_k")
+            .agg(F.min("_i").alias("_first"), F.max(packed).alias("_last")))
+    last_run = max(applied)
+    t = state.select(key_of(S.KEY).alias("_k"), F.lit(True).alias("_t"),
+                     *[F.col(c).alias("t_" + c) for c in S.DIMENSION_COLUMNS])
+    j = t.join(seen, "_k", "full")
+    in_s, in_t = F.col("_last").isNotNull(), F.col("_t").isNotNull()
+    last_i = F.col("_last")["_i"]
+    out = []
+    for f in S.PERSONNEL.fields:
+        c = f.name
+        if c == S.KEY:
+            v = pad_key("_k", S.KEY_WIDTH)
+        elif c == "advisor_id" and variant == "direct":
+            v = F.col("t_advisor_id")
+        elif c in payload:
+            v = F.when(in_s, F.col("_last")[c]).otherwise(F.col("t_" + c))
+        elif c == "created_dt":
+            v = F.when(in_t, F.col("t_created_dt")).otherwise(F.timestamp_micros("_first"))
+        elif c == "updated_dt":
+            v = F.when(in_s, F.timestamp_micros(last_i)).otherwise(F.col("t_updated_dt"))
+        elif c == "data_updated_dt":
+            v = ts_lit(last_run)
+        else:
+            v = F.when(in_s & (last_i == F.lit(last_run)), F.lit(S.ACTIVE)).otherwise(F.lit(S.INACTIVE))
+        out.append(v.cast(f.dataType).alias(c))
+    return j.select(*out)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the stored tables: (spark, base_dir) -> DataFrame
 # ---------------------------------------------------------------------------
@@ -399,3 +472,10 @@ def staged_state(spark: SparkSession, base_dir: str) -> DataFrame:
     run = first_run(t["hr_extract"])
     return apply_staged_sync(extract_at(t["hr_extract"], run), t["advisor_links"],
                              t["personnel_current"], run).state
+
+
+def sync_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension after the staged sync of every extract, as one set-based catch-up job."""
+    t = load_inputs(spark, base_dir)
+    return backfill_syncs(t["hr_extract"], t["personnel_current"], variant="staged",
+                          advisors=t["advisor_links"])
