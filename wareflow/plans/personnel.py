@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow import schemas as S
@@ -296,6 +296,24 @@ def run_log(dimension: Table) -> DataFrame:
     return df.select(F.timestamp_micros("m").alias("extract_ts"), "applied", *_RUN_COUNTS)
 
 
+def _failed_runs(hr: DataFrame, variant: str, advisors: DataFrame | None) -> set[int]:
+    """Extract times (micros) whose run is rejected; one aggregate over all extracts."""
+    ex = hr.withColumn("_i", F.unix_micros("extract_ts")).withColumn("_k", key_of(S.KEY))
+    bad = (F.col(S.KEY).isNull() | (F.length("_k") > S.KEY_WIDTH)
+           | (F.col("officer_type").isNotNull() & ~in_smallint("officer_type")))
+    if variant == "staged":
+        summary = lookup_summary(advisors, key_of(S.KEY), "advisor_id")
+        per_key = (ex.groupBy("_i", "_k").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.count(F.when(bad, 1)).alias("_bad"))
+                   .join(summary, "_k", "left"))
+        failed_expr = ((F.col("_bad") > 0) | (F.col("_k").isNotNull()
+                       & ((F.col("_n") > 1) | (F.coalesce("_links", F.lit(0)) > 1))))
+        failed_runs = per_key.where(failed_expr).select("_i").distinct()
+    else:
+        failed_runs = ex.where(bad).select("_i").distinct()
+    return {r["_i"] for r in failed_runs.collect()}  # at most one row per extract
+
+
 def backfill_syncs(hr: DataFrame, initial: DataFrame, *, variant: str,
                    advisors: DataFrame | None = None) -> DataFrame:
     """Final state after syncing every extract in time order, computed in one pass.
@@ -312,19 +330,9 @@ def backfill_syncs(hr: DataFrame, initial: DataFrame, *, variant: str,
     spark = hr.sparkSession
     runs = collect_instants(hr, "extract_ts")
     ex = hr.withColumn("_i", F.unix_micros("extract_ts")).withColumn("_k", key_of(S.KEY))
-    bad = (F.col(S.KEY).isNull() | (F.length("_k") > S.KEY_WIDTH)
-           | (F.col("officer_type").isNotNull() & ~in_smallint("officer_type")))
+    failed = _failed_runs(hr, variant, advisors)
     if variant == "staged":
         summary = lookup_summary(advisors, key_of(S.KEY), "advisor_id")
-        per_key = (ex.groupBy("_i", "_k").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.count(F.when(bad, 1)).alias("_bad"))
-                   .join(summary, "_k", "left"))
-        failed_expr = ((F.col("_bad") > 0) | (F.col("_k").isNotNull()
-                       & ((F.col("_n") > 1) | (F.coalesce("_links", F.lit(0)) > 1))))
-        failed_runs = per_key.where(failed_expr).select("_i").distinct()
-    else:
-        failed_runs = ex.where(bad).select("_i").distinct()
-    failed = {r["_i"] for r in failed_runs.collect()}  # at most one row per extract
     applied = [r for r in runs if r not in failed]
     state = as_dimension(initial)
     if not applied:
@@ -369,6 +377,85 @@ def backfill_syncs(hr: DataFrame, initial: DataFrame, *, variant: str,
     return j.select(*out)
 
 
+def backfill_run_log(hr: DataFrame, initial: DataFrame, *, variant: str,
+                     advisors: DataFrame | None = None) -> DataFrame:
+    """Per-run counts of a backfill, as the run-by-run replay would record them.
+
+    Derived per key from the applied runs in which it appears (a short,
+    ordered list): its first appearance is an insert; an appearance whose
+    previous one is not the previous applied run is a reactivation (the
+    key was inactive); a key present in an applied run but not in the next
+    applied run is deactivated there.  Table sizes follow from running
+    sums over the run list, so no key is ever paired with every run.
+    """
+    spark = hr.sparkSession
+    runs = collect_instants(hr, "extract_ts")
+    failed = _failed_runs(hr, variant, advisors)
+    applied = [r for r in runs if r not in failed]
+    nxt = {a: b for a, b in zip(applied, applied[1:])}
+    prv = {b: a for a, b in zip(applied, applied[1:])}
+    target = initial.select(key_of(S.KEY).alias("_k"), F.col(S.STATUS).alias("_st"))
+    tgt = target.agg(F.count(F.lit(1)).alias("n"),
+                     F.count(F.when(F.col("_st") == S.INACTIVE, 1)).alias("i")).first()
+    counts = {r: dict(inserted=0, updated=0, reactivated=0, deactivated=0, present=0)
+              for r in applied}
+    if applied:
+        seen = (hr.where(F.unix_micros("extract_ts").isin(applied))
+                .select(F.unix_micros("extract_ts").alias("_i"), key_of(S.KEY).alias("_k"))
+                .distinct())
+        keys = seen.join(target, "_k", "left")
+        w = Window.partitionBy("_k").orderBy("_i")
+        first_applied = F.lit(applied[0])
+        prev_map = F.create_map(*[x for a, b in prv.items() for x in (F.lit(a), F.lit(b))]) \
+            if prv else None
+        next_map = F.create_map(*[x for a, b in nxt.items() for x in (F.lit(a), F.lit(b))]) \
+            if nxt else None
+        prev_seen = F.lag("_i").over(w)
+        next_seen = F.lead("_i").over(w)
+        expected_prev = prev_map[F.col("_i")] if prev_map is not None else F.lit(None)
+        expected_next = next_map[F.col("_i")] if next_map is not None else F.lit(None)
+        in_target = F.col("_st").isNotNull()
+        was_before = prev_seen.isNotNull() | in_target
+        # active before run i: seen in the previous applied run, or (first run) stored as active
+        active_before = (F.when(F.col("_i") == first_applied, F.col("_st") == S.ACTIVE)
+                         .otherwise(prev_seen.eqNullSafe(expected_prev)))
+        flags = keys.select(
+            "_i",
+            (~was_before).alias("_ins"),
+            (was_before & ~F.coalesce(active_before, F.lit(False))).alias("_react"),
+            (expected_next.isNotNull() & ~next_seen.eqNullSafe(expected_next)).alias("_gone"),
+            expected_next.alias("_next"))
+        per_run = flags.groupBy("_i").agg(
+            F.count(F.lit(1)).alias("present"),
+            F.count(F.when(F.col("_ins"), 1)).alias("inserted"),
+            F.count(F.when(F.col("_react"), 1)).alias("reactivated"))
+        gone = (flags.where(F.col("_gone")).groupBy(F.col("_next").alias("_i"))
+                .agg(F.count(F.lit(1)).alias("deactivated")))
+        for r in per_run.collect():  # one row per applied run
+            counts[r["_i"]].update(present=r["present"], inserted=r["inserted"],
+                                   reactivated=r["reactivated"],
+                                   updated=r["present"] - r["inserted"])
+        for r in gone.collect():
+            counts[r["_i"]]["deactivated"] = r["deactivated"]
+        # target keys active before the first applied run and absent from it
+        first_keys = seen.where(F.col("_i") == applied[0]).select("_k")
+        counts[applied[0]]["deactivated"] = (target.where(F.col("_st") == S.ACTIVE)
+                                             .join(first_keys, "_k", "left_anti").count())
+    rows, size, inactive = [], tgt["n"], tgt["i"]
+    for r in runs:
+        if r in counts:
+            c = counts[r]
+            size += c["inserted"]
+            inactive = size - c["present"]
+            rows.append((r, True, c["inserted"], c["updated"], c["reactivated"],
+                         c["deactivated"], inactive, size))
+        else:
+            rows.append((r, False, 0, 0, 0, 0, inactive, size))
+    df = spark.createDataFrame(
+        rows, "m bigint, applied boolean, " + ", ".join(f"{c} bigint" for c in _RUN_COUNTS))
+    return df.select(F.timestamp_micros("m").alias("extract_ts"), "applied", *_RUN_COUNTS)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the stored tables: (spark, base_dir) -> DataFrame
 # ---------------------------------------------------------------------------
@@ -479,3 +566,10 @@ def sync_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_inputs(spark, base_dir)
     return backfill_syncs(t["hr_extract"], t["personnel_current"], variant="staged",
                           advisors=t["advisor_links"])
+
+
+def sync_backfill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-run counts of the one-pass staged backfill, as a run-by-run replay records them."""
+    t = load_inputs(spark, base_dir)
+    return backfill_run_log(t["hr_extract"], t["personnel_current"], variant="staged",
+                            advisors=t["advisor_links"])
