@@ -52,35 +52,40 @@ def components(links: DataFrame) -> DataFrame:
         edges = saved(smaller.where("id != root").distinct(), "components")
 
 
-def groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
+           rest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of items that share buckets and are similar: ``id`` and ``root``, as in ``components``.
 
     ``members`` has ``bucket`` and ``id``.  ``similar`` takes pairs (``a``, ``b``) and returns those that
-    are to be linked.  Every similar pair that shares a bucket ends up in one group.
+    are to be linked.  First each item meets the smallest one it shares a bucket with.  Buckets that then
+    still hold several groups go to ``rest`` with ``bucket``, ``id``, ``root`` (of the item's group) and
+    ``main`` (the bucket's largest group) and ``n`` (items in the bucket); it returns the missing links.  So every similar pair that shares
+    a bucket ends up in one group.  By default the items outside the main group meet all others there.
     """
     hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"))
     pairs = (members.join(hubs, "bucket").where("id != hub").groupBy("id").agg(F.min("hub").alias("hub"))
              .select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    compared = saved(pairs, "pairs")
-    roots = components(similar(compared))
-    for every in (False, True):
-        labelled = members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        sizes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("parts"))
-                .where("parts > 1").select("bucket", F.col("top.root").alias("main")))
-        split = saved(labelled.join(main, "bucket"), "split-buckets")
-        if split.isEmpty():
-            break
-        outside, rest = split.where("root != main"), split.select("bucket", F.col("id").alias("other"), F.col("root").alias("theirs"))
-        if every:
-            met = outside.join(rest, "bucket").where("root != theirs and (theirs = main or id < other)")
-        else:
-            some = (split.where("root = main").groupBy("bucket")
-                    .agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("other")))
-            met = outside.join(some, "bucket")
-        pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        pairs = saved(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
-            roots = components(similar(pairs).union(roots.select("root", "id")))
-        compared = compared.union(pairs)
-    return roots
+    roots = components(similar(pairs))
+    labelled = members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    sizes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+            .where("parts > 1").select("bucket", F.col("top.root").alias("main"), "n"))
+    split = saved(labelled.join(main, "bucket"), "split-buckets")
+    if split.isEmpty():
+        return roots
+    links = rest(split) if rest else similar(remaining_pairs(split))
+    return components(links.select("a", "b").union(roots.select("root", "id")))
+
+
+def remaining_pairs(split: DataFrame, percent: int = 0) -> DataFrame:
+    """Pairs that share a bucket but not a group.
+
+    With ``percent``, ``split`` also has the ``size`` of each set, and sets of too different sizes to share
+    that much of their union are left out.
+    """
+    sized = split if percent else split.withColumn("size", F.lit(1))
+    outside = sized.where("root != main")
+    others = sized.select("bucket", F.col("id").alias("other"), F.col("root").alias("theirs"), F.col("size").alias("length"))
+    near = f"least(size, length) * 100 >= greatest(size, length) * {percent}"
+    met = outside.join(others, "bucket").where(f"root != theirs and (theirs = main or id < other) and {near}")
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()

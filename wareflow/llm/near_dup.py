@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.batches import sliced
-from wareflow.llm.linking import groups, saved
+from wareflow.llm.linking import components, groups, remaining_pairs, saved
 
 REGISTERS, PER_BAND = 128, 4
 BASE, RATE, TOP = 1.001, 20.0, 65_535
@@ -128,6 +128,59 @@ def _sets(df: DataFrame, words: int) -> DataFrame:
     return df.select("id", "text").mapInArrow(run, f"id {df.schema['id'].dataType.simpleString()}, shingles binary")
 
 
+SHINGLES_HELD = 1_000_000  # of one side of a comparison
+LISTED = 64  # items in a bucket whose pairs are listed
+
+
+def _compare_all(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that share buckets, on full sets.
+
+    Buckets that overlap are taken together as a field.  Documents outside the field's largest group meet
+    all documents of the field, in blocks of bounded size; only the links found leave a task, one for each
+    document and group at most.
+    """
+    stars = split.join(split.groupBy("bucket").agg(F.min("id").alias("hub")), "bucket")
+    fields = components(stars.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    docs = saved(split.select("id", "root").distinct().join(fields.toDF("id", "field"), "id", "left")
+                 .withColumn("field", F.coalesce("field", "id"))
+                 .join(sets.select("id", (F.length("shingles") / 8).cast("bigint").alias("size")), "id"), "fields")
+    largest = (docs.groupBy("field", "root").agg(F.count("*").alias("n"))
+               .groupBy("field").agg(F.max(F.struct("n", "root")).alias("top")).select("field", F.col("top.root").alias("main")))
+    docs = docs.join(largest, "field")
+    outside = F.col("root") != F.col("main")
+    blocks = docs.groupBy("field").agg(
+        F.ceil(F.sum("size") / SHINGLES_HELD).alias("n_all"),
+        F.ceil(F.sum(F.when(outside, F.col("size"))) / SHINGLES_HELD).alias("n_out")).where("n_out is not null")
+    dealt = docs.join(blocks, "field").join(sets.select("id", "shingles"), "id")
+
+    def side(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(c) for c in ("field", "id", "root", "shingles")),
+                           F.pmod(F.xxhash64("id"), own_blocks).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_blocks) - 1)).alias(other))
+
+    left, right = side(dealt.where(outside), "i", "n_out", "j", "n_all"), side(dealt, "j", "n_all", "i", "n_out")
+
+    def compare(some: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(some) and len(held):
+            sizes = held["shingles"].str.len().to_numpy() // 8
+            values, number = np.unique(np.frombuffer(b"".join(held["shingles"]), np.uint64), return_inverse=True)
+            starts, ids, groups_held = np.cumsum(sizes) - sizes, held["id"].to_numpy(), held["root"].to_numpy()
+            for key, root, shingles in zip(some["id"], some["root"], some["shingles"], strict=True):
+                own_set = np.frombuffer(shingles, np.uint64)
+                at = np.minimum(np.searchsorted(values, own_set), len(values) - 1)
+                has = np.zeros(len(values), dtype=np.int8)
+                has[at[values[at] == own_set]] = 1
+                shared = np.add.reduceat(has[number], starts, dtype=np.int64)
+                near = (100 * shared >= percent * (len(own_set) + sizes - shared)) & (groups_held != root)
+                first = np.unique(groups_held[near], return_index=True)[1]
+                found += [(key, other) for other in ids[near][first]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return left.groupBy("field", "i", "j").cogroup(right.groupBy("field", "i", "j")).applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def find_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union, directly or through others.
@@ -165,7 +218,11 @@ def find_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
         return (pairs.join(left, "a").join(right, "b")
                 .where(alike("left", "right", "left_bands", "right_bands")).select("a", "b"))
 
-    roots = groups(members, similar).select(F.col("id").alias("first"), "root")
+    def rest(split: DataFrame) -> DataFrame:
+        few = similar(remaining_pairs(split.where(F.col("n") <= LISTED)))
+        return few.union(_compare_all(split.where(F.col("n") > LISTED), sets, percent))
+
+    roots = groups(members, similar, rest).select(F.col("id").alias("first"), "root")
     named = firsts.join(roots, "first", "left").select("set_key", F.coalesce("root", "first").alias("root"))
     return sketches.join(named, "set_key", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("root", "id").alias("component_id"),
