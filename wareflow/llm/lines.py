@@ -1,9 +1,10 @@
 """Near-duplicate lines across documents, of which one is kept.
 
-A line is the set of its character shingles: 12 characters from the start of each word, or from
-each character in scripts that put no spaces between words.  56 hash functions each keep the
-smallest value that a line's shingles have; four of these values make a band, and lines that agree
-in one of 14 bands are candidates.  Candidates are compared on their full sets, and similar lines
+A line is the set of its character shingles: up to 12 characters from the start of each word on, as
+far as the end of the next one; in scripts that put no spaces between words, every character counts as
+a word.  32 hash functions each keep the smallest value that a line's shingles have.  Four of these
+values make a band, and lines that agree in one of 12 bands are candidates; of two lines with a
+similarity of 0.8, about 3 in 1,000 pairs are missed.  Candidates are compared on their full sets, and similar lines
 form groups.  The first line of each group stays, by document and position.
 
 SQL functions only.  All hash values come from one aggregation over all shingles, in which equal
@@ -15,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.llm.linking import groups, saved
+from wareflow.llm.linking import groups, remaining_pairs, saved
 
-SHINGLE = r"(?:^|[\s⺀-￿])(?=(\S.{0,11}))"
-BANDS, PER_BAND = 14, 4
+CHARS = 12
+NO_SPACES = "[\u2e80-\uffff]"
+HASHES = 32
+BANDS = [[4 * b + i for i in range(4)] for b in range(8)] + [[b + 8 * i for i in range(4)] for b in range(4)]
 PERCENT = 80
 
 
@@ -27,8 +30,16 @@ def _number() -> Column:
     return F.struct(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), 1)
+def _words() -> Column:
+    plain = F.lower(F.trim("line"))
+    spaced = F.when(plain.rlike(NO_SPACES), F.regexp_replace(plain, f"({NO_SPACES})", "$1 ")).otherwise(plain)
+    return F.split(spaced, " ").alias("words")
+
+
+def _shingles() -> Column:
+    """Shingles of the line whose words are in column ``words``; that column has to be there, not be worked out here,
+    or every shingle would split the line again."""
+    return F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
 
 
 def split_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -40,12 +51,12 @@ def split_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
 def signatures(lines: DataFrame) -> DataFrame:
     """``id``, ``copies`` and ``bands`` of each distinct line."""
-    shingles = (lines.select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                             F.posexplode(_shingles(F.ltrim("line"))).alias("i", "shingle"))
-                .select("h1", "h2", "i", F.xxhash64("shingle").alias("x")))
+    shingles = (lines.select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), _words())
+                .select("h1", "h2", F.posexplode(_shingles()).alias("i", "shingle"))
+                .select("h1", "h2", "i", F.hash(F.substring("shingle", 1, CHARS)).alias("x")))
     # flipping the bits of well-mixed values puts them in another order each time
-    lows = [F.min(F.col("x").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"m{k}") for k in range(BANDS * PER_BAND)]
-    bands = F.array(*(F.xxhash64(*(f"m{k}" for k in range(b * PER_BAND, (b + 1) * PER_BAND))) for b in range(BANDS)))
+    lows = [F.min(F.col("x").bitwiseXOR(F.hash(F.lit(k)))).alias(f"m{k}") for k in range(HASHES)]
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{k}" for k in own)) for b, own in enumerate(BANDS)))
     return (shingles.groupBy("h1", "h2").agg(F.count_if(F.col("i") == 0).alias("copies"), *lows)
             .select(F.struct("h1", "h2").alias("id"), "copies", bands.alias("bands")))
 
@@ -58,20 +69,23 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     """
     lines = split_lines(docs, text, key)
     distinct = saved(signatures(lines), "lines")
-    bands = distinct.select("id", F.posexplode("bands").alias("band", "value"))
-    full = bands.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(bands.join(full, ["band", "value"]).select(F.struct("band", "value").alias("bucket"), "id"), "buckets")
+    bands = distinct.select("id", F.explode("bands").alias("bucket"))
+    full = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = saved(bands.join(full, "bucket"), "buckets")
     wanted = members.select("id").distinct()
     texts = lines.select(_number().alias("id"), "line").join(wanted, "id").groupBy("id").agg(F.first("line").alias("line"))
-    hashes = F.array_distinct(F.transform(_shingles(F.ltrim("line")), lambda s: F.xxhash64(s)))
-    sets = saved(texts.select("id", hashes.alias("shingles")), "line-sets")
+    hashes = F.array_distinct(F.transform(_shingles(), lambda s: F.xxhash64(F.substring(s, 1, CHARS))))
+    sets = saved(texts.select("id", _words()).select("id", hashes.alias("shingles")), "line-sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         shared = F.size(F.array_intersect("left", "right"))
         return both.where(shared * 100 >= (F.size("left") + F.size("right") - shared) * percent).select("a", "b")
 
-    roots = groups(members, similar)
+    def rest(split: DataFrame) -> DataFrame:
+        return similar(remaining_pairs(split.join(sets.select("id", F.size("shingles").alias("size")), "id"), percent))
+
+    roots = groups(members, similar, rest)
     in_groups = roots.select("id", "root").union(roots.select("root", "root")).distinct()
     more = distinct.where("copies > 1").select("id").join(in_groups, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
     places = saved(lines.select("doc", "pos", _number().alias("id")).join(more, "id").select("root", "doc", "pos"), "repeated")
