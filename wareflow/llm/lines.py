@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from wareflow.llm.linking import groups, remaining_pairs, saved
 
 CHARS = 12
-NO_SPACES = "[\u2e80-\uffff]"
 HASHES = 32
 BANDS = [[4 * b + i for i in range(4)] for b in range(8)] + [[b + 8 * i for i in range(4)] for b in range(4)]
 PERCENT = 80
@@ -31,9 +30,9 @@ def _number() -> Column:
 
 
 def _words() -> Column:
-    plain = F.lower(F.trim("line"))
-    spaced = F.when(plain.rlike(NO_SPACES), F.regexp_replace(plain, f"({NO_SPACES})", "$1 ")).otherwise(plain)
-    return F.split(spaced, " ").alias("words")
+    """Words of the line; its characters, where most take three bytes or more, as in scripts without spaces."""
+    spaceless = F.octet_length("line") > 2 * F.length("line")
+    return F.split(F.when(spaceless, F.regexp_replace("line", r"(\S)", "$1 ")).otherwise(F.trim("line")), " ").alias("words")
 
 
 def _shingles() -> Column:
