@@ -16,9 +16,9 @@ FIELDS = ["txn_date", "new_case", "total_case", "new_case_excludeabroad",
           "total_case_excludeabroad", "new_death", "total_death", "new_recovered",
           "total_recovered", "update_date"]
 COUNTERS = FIELDS[1:9]
-DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$", re.ASCII)
-TS_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$", re.ASCII)
-NUM_RE = re.compile(r"^-?\d+(\.\d+)?$", re.ASCII)
+DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}\Z", re.ASCII)
+TS_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\Z", re.ASCII)
+NUM_RE = re.compile(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\Z", re.ASCII)
 BANGKOK = ZoneInfo("Asia/Bangkok")
 UTC = dt.timezone.utc
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from wareflow import schemas as S
@@ -103,18 +105,35 @@ def test_fetched_responses_land_and_stream(spark, tmp_path):
     assert [r.verdict for r in quarantine.read().collect()] == ["http_error"]
 
 
-def test_watermarked_dedup_bounds_state_and_drops_very_late_landings(spark, tmp_path):
-    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
-    # responses 1 and 2 land an hour apart; a copy of 2 arrives with them
-    landed(spark, [(1, "a"), (2, "b"), (2, "b")]).coalesce(1).write.mode("append").parquet(landing)
-    start_landing_dedup(spark, landing, out, ckpt, watermark_delay="10 minutes").awaitTermination()
-    # later: a new response 9 landed long before the newest landing seen so far
-    late = spark.createDataFrame(
-        [(9, "https://feed.example/a", T, T, 200, None, "z")], S.FEED_RESPONSES)
-    late.coalesce(1).write.mode("append").parquet(landing)
-    start_landing_dedup(spark, landing, out, ckpt, watermark_delay="10 minutes").awaitTermination()
-    got = sorted(r.response_id for r in spark.read.schema(S.FEED_RESPONSES).parquet(out).collect())
-    assert got == [1, 2]  # exact mode (no watermark) would also pass 9 on
+class StopsAfterCommit(Table):
+    """A counter table whose process ends right after its first append."""
+
+    def append(self, *args, **kwargs):
+        super().append(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+
+def test_stream_restarts_after_a_stop_between_both_commits(spark, tmp_path):
+    landing, ckpt, stat = (str(tmp_path / n) for n in ("landing", "ckpt", "stat"))
+    landed(spark, [(1, body("2024-01-01")), (2, body("2024-01-02"))]).write.parquet(landing)
+    with pytest.raises(StreamingQueryException):
+        start_incremental_ingest(spark, landing, StopsAfterCommit(spark, stat, S.DAILY_CASE_STAT), None,
+                                 ckpt).awaitTermination()
+    counter = Table(spark, stat, S.DAILY_CASE_STAT)
+    start_incremental_ingest(spark, landing, counter, None, ckpt).awaitTermination()
+    assert counter.read().count() == 2
+    landed(spark, [(2, body("2024-01-02")), (3, body("2024-01-03"))]).write.mode("append").parquet(landing)
+    start_incremental_ingest(spark, landing, counter, None, ckpt).awaitTermination()
+    assert sorted(r.id for r in counter.read().collect()) == [1, 2, 3]
+
+
+def test_two_streams_fill_one_table(spark, tmp_path):
+    counter = Table(spark, str(tmp_path / "stat"), S.DAILY_CASE_STAT)
+    for name, day in (("a", "2024-01-01"), ("b", "2024-01-02")):
+        landed(spark, [(1, body(day))]).write.parquet(str(tmp_path / name))
+        start_incremental_ingest(spark, str(tmp_path / name), counter, None,
+                                 str(tmp_path / f"ckpt-{name}")).awaitTermination()
+    assert counter.read().count() == 2
 
 
 def test_raw_body_files_are_read_whole(spark, tmp_path):

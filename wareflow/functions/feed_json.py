@@ -3,8 +3,11 @@
 A feed body should be a JSON array of flat objects, each carrying the ten
 keys in ``schemas.FEED_FIELDS``.  The parser is Spark's own:
 
-* ``from_json(body, 'array<string>')`` splits the array and keeps each
-  element's raw JSON text; a body that is not an array gives NULL.
+* The body is parsed inside another array with a last element of ours behind
+  it.  Spark stops after the first complete value, so only this shows text that
+  follows the body's own; single quotes and ``NaN`` are no JSON either.
+* ``from_json(..., 'array<string>')`` splits the array and keeps each element's
+  JSON text.  Bare numbers are put in quotes first, which keeps them as written.
 * ``from_json(element, 'map<string,string>')`` turns an object into a map
   whose values are the decoded strings or the numbers as written.  A key
   holding JSON ``null`` is present with a NULL value, so a missing key and a
@@ -16,7 +19,7 @@ the elements), so no shuffle is needed to decide whether a response loads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.functions.conform import decimal_text_to_int
@@ -26,42 +29,47 @@ from wareflow.schemas import COUNTERS, FEED_FIELDS
 DEFAULT_SOURCE_TZ = "Asia/Bangkok"
 
 # Formats a record's text fields must follow.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                  r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+                  r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
+OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 TIME_PART = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Verdicts, in the order the rules are checked.
 VERDICTS = ["no_response", "http_error", "not_json", "not_array", "empty", "bad_record", "ok"]
 
 
-# A JSON text that is a single scalar value.
-SCALAR_TEXT = (r'^\s*("([^"\\]|\\.)*"|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-               r'|true|false|null)\s*$')
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A number outside of strings, with all that stands before it since the last one.
+BARE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+# A string that may hold an object's text, where an element or a key can stand.
+STRING_LIKE_OBJECT = r'[\[,]\s*"(\s|\\[nrt])*(\{|\\u)'
 
 
 def json_array(body: Column | str) -> Column:
-    """Raw JSON text of each element, or NULL when the body is not a JSON array.
+    """JSON text of each element, or NULL when the body is not a JSON array.
 
-    Spark's parser stops after the first complete value, so text after the
-    closing bracket would go unnoticed; the body must also end with it.
+    Numbers in it stand in quotes, as written.  An element that is a string is given decoded,
+    or as NULL where that could be taken for an object.
     """
     body = _col(body)
-    return F.when(body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$"),
-                  F.from_json(body, "array<string>"))
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<string>>", STRICT)
+    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
+    elements = F.from_json(quoted, "array<string>", STRICT)
+    kinds = F.try_parse_json(body).cast("array<variant>")
+    objects = F.transform(elements, lambda x, i: F.when(
+        F.schema_of_variant(F.get(kinds, i)).startswith("OBJECT"), x))
+    return F.when((F.size(framed) == 2) & F.get(framed, 0).isNotNull(),
+                  F.when(body.rlike(STRING_LIKE_OBJECT), objects).otherwise(elements))
 
 
 def is_json(body: Column | str, arr: Column | None = None) -> Column:
     """True when the body is well-formed JSON of any kind (``arr``: its parsed array, if known)."""
-    body = _col(body)
-    arr = json_array(body) if arr is None else arr
-    obj = (body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-           & (F.try_parse_json(body).isNotNull()
-              | F.from_json(body, "map<string,string>").isNotNull()))
-    scalar = body.rlike(SCALAR_TEXT) & F.try_parse_json(body).isNotNull()
-    return arr.isNotNull() | obj | scalar
+    framed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(',"end"]')), "array<string>", STRICT)
+    well_formed = F.coalesce(F.size(framed) == 2, F.lit(False))
+    return well_formed if arr is None else arr.isNotNull() | well_formed
 
 
 def element_maps(arr: Column) -> Column:
@@ -69,18 +77,14 @@ def element_maps(arr: Column) -> Column:
     return F.transform(arr, lambda x: F.from_json(x, "map<string,string>"))
 
 
-def update_instant(text: Column, source_tz: str = DEFAULT_SOURCE_TZ,
-                   session_tz: str | None = None) -> Column:
+def update_instant(text: Column, source_tz: str = DEFAULT_SOURCE_TZ) -> Column:
     """Instant of an ``update_date`` text.
 
     A text with an offset is that instant; one without is wall-clock time in
     ``source_tz``.  The result does not depend on the session time zone.
     """
-    session_tz = session_tz or SparkSession.active().conf.get("spark.sql.session.timeZone")
-    local = F.convert_timezone(F.lit(source_tz), F.lit(session_tz),
-                               text.try_cast("timestamp_ntz")).cast("timestamp")
     return (F.when(text.rlike(TIME_PART + OFFSET_SUFFIX), text.try_cast("timestamp"))
-            .otherwise(local))
+            .otherwise(F.concat(text, F.lit(f" {source_tz}")).try_cast("timestamp")))
 
 
 def txn_date(text: Column) -> Column:
@@ -93,8 +97,7 @@ def counter_value(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), decimal_text_to_int(text))
 
 
-def record_ok(m: Column, source_tz: str = DEFAULT_SOURCE_TZ,
-              session_tz: str | None = None) -> Column:
+def record_ok(m: Column, source_tz: str = DEFAULT_SOURCE_TZ) -> Column:
     """True when one element satisfies every record rule.
 
     The element must be an object holding all ten keys; ``txn_date`` a real
@@ -107,7 +110,7 @@ def record_ok(m: Column, source_tz: str = DEFAULT_SOURCE_TZ,
     checks.append(txn_date(m["txn_date"]).isNotNull())
     upd = m["update_date"]
     checks.append(upd.rlike(TIMESTAMP_TEXT)
-                  & update_instant(upd, source_tz, session_tz).isNotNull())
+                  & update_instant(upd, source_tz).isNotNull())
     for c in COUNTERS:
         checks.append(m[c].isNull() | counter_value(m[c]).isNotNull())
     ok = checks[0]
@@ -126,13 +129,12 @@ def response_verdict(status: Column | str, body: Column | str, *, first_only: bo
     and ``element_maps(arr)``, so the body is parsed once per row.
     """
     status, body = _col(status), _col(body)
-    session_tz = SparkSession.active().conf.get("spark.sql.session.timeZone")
     arr = json_array(body) if arr is None else arr
     maps = element_maps(arr) if maps is None else maps
     if first_only:
-        records_ok = record_ok(F.try_element_at(maps, F.lit(1)), source_tz, session_tz)
+        records_ok = record_ok(F.try_element_at(maps, F.lit(1)), source_tz)
     else:
-        records_ok = F.forall(maps, lambda m: record_ok(m, source_tz, session_tz))
+        records_ok = F.forall(maps, lambda m: record_ok(m, source_tz))
     if check_status:
         verdict = (F.when(status.isNull() | body.isNull(), F.lit("no_response"))
                    .when(~status.between(200, 299), F.lit("http_error")))
@@ -146,12 +148,6 @@ def response_verdict(status: Column | str, body: Column | str, *, first_only: bo
             .otherwise(F.lit("ok")))
 
 
-def array_length(body: Column | str) -> Column:
-    """Number of elements when the body is a JSON array, else NULL."""
-    arr = json_array(body)
-    return F.when(arr.isNotNull(), F.size(arr))
-
-
 def raw_fields(m: Column) -> list[Column]:
     """The ten feed fields as text (NULL for JSON null or an absent key), plus ``missing``."""
     cols = [m[k].alias(k) for k in FEED_FIELDS]
@@ -162,10 +158,9 @@ def raw_fields(m: Column) -> list[Column]:
 
 def converted_fields(m: Column, source_tz: str = DEFAULT_SOURCE_TZ) -> list[Column]:
     """The record converted to the counter table's column types."""
-    session_tz = SparkSession.active().conf.get("spark.sql.session.timeZone")
     return ([txn_date(m["txn_date"]).alias("txn_date")]
             + [counter_value(m[c]).alias(c) for c in COUNTERS]
-            + [update_instant(m["update_date"], source_tz, session_tz).alias("updated_dt")])
+            + [update_instant(m["update_date"], source_tz).alias("updated_dt")])
 
 
 # -- record operators over a column of bodies --------------------------------

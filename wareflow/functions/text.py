@@ -42,6 +42,6 @@ def idcard_reason(c: Column | str) -> Column:
     """
     c = _col(c)
     digits_only = F.regexp_replace(c, "[- ]", "")
-    return (F.when(c.isNull() | c.rlike("^[0-9]{13}$"), F.lit(None).cast("string"))
-            .when(digits_only.rlike("^[0-9]{13}$"), F.lit("separators"))
+    return (F.when(c.isNull() | c.rlike(r"^[0-9]{13}\z"), F.lit(None).cast("string"))
+            .when(digits_only.rlike(r"^[0-9]{13}\z"), F.lit("separators"))
             .otherwise(F.lit("malformed")))

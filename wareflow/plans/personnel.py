@@ -465,6 +465,11 @@ def _workspace_tables(spark: SparkSession, label: str, workspace: str | None):
             Table(spark, f"{ws}/personnel", S.PERSONNEL))
 
 
+def _held(dimension: Table, initial: DataFrame) -> DataFrame:
+    """What the dimension table holds, or ``initial`` before its first run."""
+    return dimension.read() if dimension.exists() else initial
+
+
 def sync_staged(spark: SparkSession, base_dir: str, run_ts: Instant | None = None,
                 workspace: str | None = None) -> DataFrame:
     """Staged daily sync of the earliest extract (or the one at ``run_ts``).
@@ -472,23 +477,28 @@ def sync_staged(spark: SparkSession, base_dir: str, run_ts: Instant | None = Non
     Creates the staging and dimension tables if absent, enforces the
     staging rules, replaces the staging table, and commits the new dimension
     once.  A failed run leaves the dimension as it was.  Returns the state.
+    With a ``workspace`` used before, the run continues from the dimension there.
     """
     t = load_inputs(spark, base_dir)
     run = to_micros(run_ts) if run_ts is not None else first_run(t["hr_extract"])
     staging, dimension = _workspace_tables(spark, "sync-staged", workspace)
     result = apply_staged_sync(extract_at(t["hr_extract"], run), t["advisor_links"],
-                               t["personnel_current"], run, staging=staging, dimension=dimension)
+                               _held(dimension, t["personnel_current"]), run, staging=staging,
+                               dimension=dimension)
     return result.state
 
 
 def sync_direct(spark: SparkSession, base_dir: str, run_ts: Instant | None = None,
                 workspace: str | None = None) -> DataFrame:
-    """Direct daily sync of the earliest extract (or the one at ``run_ts``)."""
+    """Direct daily sync of the earliest extract (or the one at ``run_ts``).
+
+    With a ``workspace`` used before, the run continues from the dimension there.
+    """
     t = load_inputs(spark, base_dir)
     run = to_micros(run_ts) if run_ts is not None else first_run(t["hr_extract"])
     _, dimension = _workspace_tables(spark, "sync-direct", workspace)
-    result = apply_direct_sync(extract_at(t["hr_extract"], run), t["personnel_current"], run,
-                               dimension=dimension)
+    result = apply_direct_sync(extract_at(t["hr_extract"], run),
+                               _held(dimension, t["personnel_current"]), run, dimension=dimension)
     return result.state
 
 

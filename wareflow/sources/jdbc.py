@@ -30,9 +30,11 @@ from wareflow.sources.tables import conform_to
 def hash_predicates(hash_expr: str, buckets: int) -> list[str]:
     """One predicate per bucket of ``hash_expr`` (a database expression giving 0..buckets-1).
 
+    Rows whose expression is NULL belong to the first bucket.
+
     Example for an Oracle key: ``hash_predicates("ORA_HASH(officer_code, 15)", 16)``.
     """
-    return [f"{hash_expr} = {i}" for i in range(buckets)]
+    return [f"{hash_expr} = {i}" + f" OR {hash_expr} IS NULL" * (i == 0) for i in range(buckets)]
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, *, schema: T.StructType | None = None,

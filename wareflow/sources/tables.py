@@ -149,7 +149,7 @@ class Table:
         version, manifest = self._latest()
         part = self._write_part(df, version + 1, by_position)
         self._commit(version + 1, {"parts": [part],
-                                   "batches": self._with_batch(manifest, batch_id, meta)})
+                                   "batches": self._with_batch(self._emptied(manifest), batch_id, meta)})
 
     def compact(self, num_files: int | None = None) -> None:
         """Rewrite the current rows as one part (e.g. after many streaming appends).
@@ -166,7 +166,13 @@ class Table:
     def truncate(self) -> None:
         """Remove every row in one commit; the table and its batch records stay."""
         version, manifest = self._latest()
-        self._commit(version + 1, {"parts": [], "batches": manifest.get("batches", {})})
+        self._commit(version + 1, {"parts": [], "batches": self._emptied(manifest)["batches"]})
+
+    @staticmethod
+    def _emptied(manifest: dict) -> dict:
+        """The manifest once its rows are gone: no batch holds the largest id any more."""
+        return {"batches": {b: {k: v for k, v in meta.items() if k != "max_id"}
+                            for b, meta in manifest.get("batches", {}).items()}}
 
     def record(self, batch_id: str, meta: dict) -> None:
         """Commit a batch record without changing the rows (e.g. a rejected run)."""

@@ -7,20 +7,18 @@ and hands each micro-batch to ``foreachBatch``, which validates, numbers
 and appends it to the counter table.
 
 Exactly-once: ``foreachBatch`` is at-least-once, so each append is
-committed under its batch id in the counter table's manifest; a replayed
-batch finds its id already committed and adds nothing.
-
-De-duplication state: by default every response id ever seen is kept, which
-is exact (a copy landing months later is still recognised) and, with the
-RocksDB state store, held off-heap and spread over the state partitions.
-With ``watermark_delay`` the state only covers landings within that delay of
-the newest one, which bounds it, but Spark then discards rows that land
-later than the delay; use it only when the landing order is guaranteed.
+committed under its stream and batch id in the counter table's manifest; a
+replayed batch finds its id already committed and adds nothing.
+
+De-duplication state: every response id ever seen is kept, which is exact (a
+copy landing months later is still recognised) and, with the RocksDB state
+store, held off-heap and spread over the state partitions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,45 +38,44 @@ def read_landing(spark: SparkSession, landing_path: str,
     return reader.parquet(landing_path)
 
 
-def dedup_landing(stream: DataFrame, watermark_delay: str | None = None) -> DataFrame:
+def dedup_landing(stream: DataFrame) -> DataFrame:
     """Pass each response id on once, across batches and restarts."""
-    if watermark_delay:
-        return (stream.withWatermark("landed_at", watermark_delay)
-                .dropDuplicatesWithinWatermark(["response_id"]))
     return stream.dropDuplicates(["response_id"])
 
 
 def start_landing_dedup(spark: SparkSession, landing_path: str, output_path: str,
                         checkpoint_path: str, *, available_now: bool = True,
-                        max_files_per_trigger: int | None = None,
-                        watermark_delay: str | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """De-duplicated copy of the landing folder, written as Parquet.
 
     The file sink records each committed batch in its own log, so a
     restarted query neither loses nor repeats output.
     """
-    stream = dedup_landing(read_landing(spark, landing_path, max_files_per_trigger),
-                           watermark_delay)
+    stream = dedup_landing(read_landing(spark, landing_path, max_files_per_trigger))
     writer = (stream.writeStream.format("parquet").option("path", output_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def batch_loader(counter: Table, quarantine: Table | None, *,
+def batch_loader(counter: Table, quarantine: Table | None, *, stream: str = "0",
                  source_tz: str = DEFAULT_SOURCE_TZ, clock=None):
     """The ``foreachBatch`` function: validate, number and append one micro-batch.
 
     ``clock`` returns the processing time of a batch (defaults to now, UTC);
     it is read once per batch, so all rows of a batch share it.  The batch
-    arrives already de-duplicated by the stream.
+    arrives already de-duplicated by the stream.  ``stream`` tells the batches
+    of several streams into one table apart.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id}"
+        key = f"stream-{stream}-{batch_id}"
         if key in counter.batches():
-            return  # replay of a batch that was already committed
+            # A replay of a committed batch.  It is read all the same: the stream only
+            # counts as advanced once its de-duplication state has been written.
+            batch.write.format("noop").mode("append").save()
+            return
         load_batch(batch, counter, quarantine, clock(), source_tz=source_tz, batch_id=key,
                    dedup=False)
 
@@ -89,7 +86,6 @@ def start_incremental_ingest(spark: SparkSession, landing_path: str, counter: Ta
                              quarantine: Table | None, checkpoint_path: str, *,
                              available_now: bool = True,
                              max_files_per_trigger: int | None = None,
-                             watermark_delay: str | None = None,
                              source_tz: str = DEFAULT_SOURCE_TZ, clock=None) -> StreamingQuery:
     """Load newly landed responses into the counter table, once each.
 
@@ -101,10 +97,10 @@ def start_incremental_ingest(spark: SparkSession, landing_path: str, counter: Ta
     counter.ensure()
     if quarantine is not None:
         quarantine.ensure()
-    stream = dedup_landing(read_landing(spark, landing_path, max_files_per_trigger),
-                           watermark_delay)
+    stream = dedup_landing(read_landing(spark, landing_path, max_files_per_trigger))
     writer = (stream.writeStream.foreachBatch(
-        batch_loader(counter, quarantine, source_tz=source_tz, clock=clock))
+        batch_loader(counter, quarantine, stream=uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_path).hex,
+                     source_tz=source_tz, clock=clock))
         .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
