@@ -109,8 +109,9 @@ class Passages:
                     at = text.find(self.coded[k], at + 1)
 
         gram = grams(data)
-        if len(gram) and len(self.gram):
-            at = np.flatnonzero(self.seen[self._slot(gram)])
+        at = np.flatnonzero(self.seen[self._slot(gram)])
+        at = at[np.isin(gram[at], self.gram)]
+        if len(at):
             value = gram[at]
             low = np.searchsorted(self.gram, value)
             count = np.searchsorted(self.gram, value, side="right") - low

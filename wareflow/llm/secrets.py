@@ -87,7 +87,7 @@ def scan_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", owner:
     Returns ``key``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (of the spans of these three
     kinds), ``spans`` (``kind:start:end``, by start, then kind, comma-joined), ``n_live`` and ``n_copied``.
     Apart from the three kinds, ``spans`` has ``live`` ones: values that at most ``max_owners`` owners hold in
-    the whole of ``df``; ``n_copied`` counts the candidates held by more.  ``repo`` names the column that
+    the whole of ``df``; ``n_copied`` counts the places of values that more hold.  ``repo`` names the column that
     tells an owner's repositories apart, by default ``key``.  Null texts count as empty; repeated keys stay
     repeated rows, each with the matches of all of them.
     """
@@ -102,7 +102,7 @@ def scan_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", owner:
     found = judged.groupBy("row").agg(
         *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in KINDS[:-1]),
         F.array_sort(F.collect_list(base)).alias("base"), F.array_sort(F.collect_set(own)).alias("live"),
-        F.count_if(~live).alias("n_copied"))
+        F.size(F.collect_set(F.when(~live, F.struct("value_start", "end")))).cast("bigint").alias("n_copied"))
     no_spans = F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")
     base_spans, live_spans = F.coalesce("base", no_spans), F.coalesce("live", no_spans)
     return df.select(F.col(key).alias("row")).join(found, "row", "left").select(
