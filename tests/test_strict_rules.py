@@ -12,7 +12,7 @@ from wareflow import schemas as S
 from wareflow.functions.feed_json import explode_records, response_verdict, update_instant
 from wareflow.functions.text import idcard_reason
 from wareflow.plans import personnel
-from wareflow.plans.feed import current_max_id
+from wareflow.plans.feed import current_max_id, feed_body_validation, quarantine_report
 from wareflow.sources.tables import Table
 
 GOOD = {"txn_date": "2024-01-01", **{c: 1 for c in S.COUNTERS}, "update_date": "2024-01-01 08:00:00"}
@@ -94,3 +94,13 @@ def test_daily_runs_in_one_workspace_equal_a_replay(spark, data_dir, tmp_path, j
     for day in (2, 3, 4, 5):
         state = job(spark, base, run_ts=f"2026-03-0{day}T01:00:00+00:00", workspace=str(tmp_path / "jobs"))
     assert sorted(map(str, state.collect())) == sorted(map(str, replay(spark, base).select(state.columns).collect()))
+
+
+def test_quarantine_report_counts_each_rejected_response_once(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    verdicts = feed_body_validation(spark, base).where("verdict != 'ok'").groupBy("verdict").count().collect()
+    for _ in range(2):  # the second time, the same responses are loaded again
+        report = quarantine_report(spark, base, workspace=str(tmp_path / "jobs"))
+        totals = report.groupBy("verdict").agg(F.sum("responses").alias("n")).collect()
+        assert {r.verdict: r.n for r in totals} == {r["verdict"]: r["count"] for r in verdicts}
+    assert report.where("first_fetched > last_fetched or day is null").count() == 0

@@ -519,6 +519,22 @@ def http_fetch(spark: SparkSession, base_dir: str, timeout: float = 5.0,
             .where(F.col("landed_at") == ts_lit(run)))
 
 
+def quarantine_report(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_RUN_TS,
+                      workspace: str | None = None, local_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+    """Rejected responses per endpoint, local fetch day and verdict, to follow the feed's quality.
+
+    Loads the landed feed and reads the quarantine table that the load has filled.  A response
+    that was loaded again, with the same ``workspace``, counts once.
+    """
+    counter, quarantine = _counter_tables(spark, base_dir, "quarantine", workspace)
+    load_batch(responses_of(spark, base_dir), counter, quarantine, run_ts)
+    day = F.to_date(F.convert_timezone(None, F.lit(local_tz), F.col("fetched_at")))
+    return (quarantine.read().dropDuplicates(["response_id"])
+            .groupBy("url", day.alias("day"), "verdict")
+            .agg(F.count(F.lit(1)).alias("responses"), F.min("fetched_at").alias("first_fetched"),
+                 F.max("fetched_at").alias("last_fetched")))
+
+
 def feed_daily_health(spark: SparkSession, base_dir: str,
                       local_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
     """Per local fetch day and endpoint kind: responses, loadable and rejected, records, worst delay.
