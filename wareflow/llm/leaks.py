@@ -110,11 +110,10 @@ class Passages:
 
         gram = grams(data)
         at = np.flatnonzero(self.seen[self._slot(gram)])
-        at = at[np.isin(gram[at], self.gram)]
-        if len(at):
-            value = gram[at]
-            low = np.searchsorted(self.gram, value)
-            count = np.searchsorted(self.gram, value, side="right") - low
+        value = gram[at]
+        low = np.searchsorted(self.gram, value)
+        count = np.searchsorted(self.gram, value, side="right") - low
+        if count.any():
             hit = np.repeat(np.arange(len(at)), count)
             entry = np.arange(len(hit)) + np.repeat(low - (np.cumsum(count) - count), count)
             item, diagonal = self.item[entry], at[hit] - self.offset[entry] + int(self.size.max())
