@@ -9,7 +9,7 @@ One module per operator, each a set of DataFrame -> DataFrame functions:
   near_dup      near-duplicate documents by SetSketch registers
   shards        reproducible shuffle into shards
   secrets       credentials in texts, by who else holds them (SQL functions only)
-  lines         near-duplicate lines (SQL functions only)
+  lines         near-duplicate lines by MinHash
   licenses      license notices by template markup
   leaks         benchmark passages in documents
   linking       connected components and star-shaped candidate links

@@ -1,63 +1,121 @@
 """Near-duplicate lines across documents, of which one is kept.
 
-A line is the set of its character shingles: up to 12 characters from the start of each word on, as
-far as the end of the next one; in scripts that put no spaces between words, every character counts as
-a word.  32 hash functions each keep the smallest value that a line's shingles have.  Four of these
-values make a band, and lines that agree in one of 12 bands are candidates; of two lines with a
-similarity of 0.8, about 3 in 1,000 pairs are missed.  Candidates are compared on their full sets, and similar lines
-form groups.  The first line of each group stays, by document and position.
-
-SQL functions only.  All hash values come from one aggregation over all shingles, in which equal
-lines fall together before anything is shuffled.
+A line is the set of its character shingles: the 8 bytes of UTF-8 from each byte on, with zeros after
+the end.  24 hash functions each keep the smallest value that a line's shingles have.  Three of these
+values make a band, and lines that agree in one of 8 bands are candidates; of two lines with a
+similarity of 0.8, about 3 in 1,000 pairs are missed, and of two with 0.9 one in 30,000.  Candidates are compared
+on their full sets, and similar lines form groups.  The first line of each group stays, by document
+and position.
+
+Signatures are worked out over Arrow batches where the texts lie, once for equal lines of a batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from hashlib import md5
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wareflow.llm.batches import sliced
 from wareflow.llm.linking import groups, remaining_pairs, saved
+from wareflow.llm.near_dup import LISTED, compare_all
+from wareflow.operators.bind import bind
 
-CHARS = 12
-HASHES = 32
-BANDS = [[4 * b + i for i in range(4)] for b in range(8)] + [[b + 8 * i for i in range(4)] for b in range(4)]
+BANDS, PER_BAND = 8, 3
 PERCENT = 80
-
-
-def _number() -> Column:
-    """128 bits that stand for the line in column ``line``."""
-    return F.struct(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
-
-
-def _words() -> Column:
-    """Words of the line; its characters, where most take three bytes or more, as in scripts without spaces."""
-    spaceless = F.octet_length("line") > 2 * F.length("line")
-    return F.split(F.when(spaceless, F.regexp_replace("line", r"(\S)", "$1 ")).otherwise(F.trim("line")), " ").alias("words")
-
-
-def _shingles() -> Column:
-    """Shingles of the line whose words are in column ``words``; that column has to be there, not be worked out here,
-    or every shingle would split the line again."""
-    return F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
-
-
-def split_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc``, ``pos`` and ``line`` of every line that is not blank."""
-    return (docs.where(F.col(key).isNotNull())
-            .select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("pos", "line"))
-            .where(F.col("line").rlike(r"\S")))
-
-
-def signatures(lines: DataFrame) -> DataFrame:
-    """``id``, ``copies`` and ``bands`` of each distinct line."""
-    shingles = (lines.select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), _words())
-                .select("h1", "h2", F.posexplode(_shingles()).alias("i", "shingle"))
-                .select("h1", "h2", "i", F.hash(F.substring("shingle", 1, CHARS)).alias("x")))
-    # flipping the bits of well-mixed values puts them in another order each time
-    lows = [F.min(F.col("x").bitwiseXOR(F.hash(F.lit(k)))).alias(f"m{k}") for k in range(HASHES)]
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{k}" for k in own)) for b, own in enumerate(BANDS)))
-    return (shingles.groupBy("h1", "h2").agg(F.count_if(F.col("i") == 0).alias("copies"), *lows)
-            .select(F.struct("h1", "h2").alias("id"), "copies", bands.alias("bands")))
+_RANDOM = np.random.Generator(np.random.PCG64(8_024)).integers(0, 2**32, (2, BANDS * PER_BAND), dtype=np.uint32)
+_FACTOR, _SHIFT = _RANDOM[0] | np.uint32(1), _RANDOM[1]
+_PRIME = np.uint64(0x9E3779B185EBCA87)
+_TOGETHER = 1 << 16  # bytes of lines hashed at a time, to stay in the processor's cache
+
+
+def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all lines in one array, and where those of each line start and end."""
+    gap = bytes(7)
+    data = gap.join(lines) + gap + gap
+    out = np.empty(len(data) - 7, dtype=np.uint64)
+    for k in range(8):
+        out[k::8] = np.frombuffer(data, np.uint64, (len(data) - k) // 8, k)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    starts = np.cumsum(sizes + 7) - sizes - 7
+    return out, starts, starts + sizes
+
+
+def _bands(lines: list[bytes]) -> np.ndarray:
+    """One row of ``BANDS`` values for each line; no line may be empty."""
+    values, starts, ends = shingles(lines)
+    mixed = ((values ^ (values >> np.uint64(32))) * _PRIME >> np.uint64(32)).astype(np.uint32)
+    edges = np.stack([starts, ends], axis=1).ravel()
+    held = np.empty_like(mixed)
+    out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
+    for k, (factor, shift) in enumerate(zip(_FACTOR, _SHIFT, strict=True)):
+        np.multiply(mixed, factor, out=held)
+        np.add(held, shift, out=held)
+        band = out[:, k // PER_BAND]
+        band += np.minimum.reduceat(held, edges)[::2]
+        band *= _PRIME
+        band ^= band >> np.uint64(29)
+    return out
+
+
+def signatures(lines: list[bytes]) -> np.ndarray:
+    """Band values of each line, in pieces of bounded size."""
+    parts, start, total = [np.empty((0, BANDS), dtype=np.uint64)], 0, 0
+    for i, line in enumerate(lines):
+        if i > start and total + len(line) > _TOGETHER:
+            parts.append(_bands(lines[start:i]))
+            start, total = i, 0
+        total += len(line)
+    if lines:
+        parts.append(_bands(lines[start:]))
+    return np.concatenate(parts)
+
+
+def index_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``doc``, ``pos``, ``id`` and ``bands`` of every line that is not blank.
+
+    ``id`` is the MD5 of the line.  Of equal lines in a batch only the first has ``bands``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            places = [(row, pos, line) for row, whole in enumerate(batch.column(1).to_pylist()) if whole
+                      for pos, line in enumerate(whole.split(b"\n")) if line and not line.isspace()]
+            rows, positions, lines = map(list, zip(*places, strict=True)) if places else ([], [], [])
+            ids = [md5(line, usedforsecurity=False).digest() for line in lines]
+            first: dict[bytes, int] = {}
+            for i, name in enumerate(ids):
+                first.setdefault(name, i)
+            has = np.zeros(len(ids) + 1, dtype=np.int32)
+            has[np.fromiter(first.values(), np.int64, len(first)) + 1] = BANDS
+            bands = signatures([lines[i] for i in first.values()]).view(np.int64).ravel()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(positions, pa.int32()), pa.array(ids, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(has, dtype=np.int32)), pa.array(bands))],
+                names=["doc", "pos", "id", "bands"])
+
+    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
+    return rows.mapInArrow(run, f"doc {rows.schema[0].dataType.simpleString()}, pos int, id binary, bands array<bigint>")
+
+
+def _line_sets(texts: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` (sorted and distinct, 8 bytes each) of rows with ``id`` and ``line``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "line", 1 << 20):
+            sets = [_line_set(line).tobytes() for line in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    return texts.select("id", "line").mapInArrow(run, "id binary, shingles binary")
+
+
+def _line_set(line: bytes) -> np.ndarray:
+    values, _, ends = shingles([line])
+    own = np.sort(values[:ends[0]])
+    return own[np.concatenate([[True], own[1:] != own[:-1]])]
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT) -> DataFrame:
@@ -66,28 +124,40 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     Lines are similar if they share at least ``percent`` of the union of their shingles; groups hang together
     through similar lines.  Blank lines and null texts have no part in it.  Rows that repeat a key are one document.
     """
-    lines = split_lines(docs, text, key)
-    distinct = saved(signatures(lines), "lines")
-    bands = distinct.select("id", F.explode("bands").alias("bucket"))
-    full = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(bands.join(full, "bucket"), "buckets")
+    lines = saved(index_lines(docs, text, key), "lines")
+    bands = lines.select("id", F.explode("bands").alias("bucket"))
+    number = F.xxhash64("id")
+    full = (bands.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"))
+            .where("low != high").select("bucket"))
+    members = saved(bands.join(full, "bucket").distinct(), "buckets")
     wanted = members.select("id").distinct()
-    texts = lines.select(_number().alias("id"), "line").join(wanted, "id").groupBy("id").agg(F.first("line").alias("line"))
-    hashes = F.array_distinct(F.transform(_shingles(), lambda s: F.xxhash64(F.substring(s, 1, CHARS))))
-    sets = saved(texts.select("id", _words()).select("id", hashes.alias("shingles")), "line-sets")
+    own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
+    texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
+                  .join(wanted, "id").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
+
+    @F.pandas_udf("boolean")
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        out = []
+        for a, b in zip(map(_line_set, left), map(_line_set, right), strict=True):
+            both = np.sort(np.concatenate([a, b]))
+            shared = int(np.count_nonzero(both[1:] == both[:-1]))
+            out.append(100 * shared >= percent * (len(both) - shared))
+        return pd.Series(out, dtype=bool)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        shared = F.size(F.array_intersect("left", "right"))
-        return both.where(shared * 100 >= (F.size("left") + F.size("right") - shared) * percent).select("a", "b")
+        both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+        return both.where(alike("left", "right")).select("a", "b")
 
     def rest(split: DataFrame) -> DataFrame:
-        return similar(remaining_pairs(split.join(sets.select("id", F.size("shingles").alias("size")), "id"), percent))
+        large = split.where(F.col("n") > LISTED)
+        sets = saved(_line_sets(texts.join(large.select("id").distinct(), "id")), "line-sets")
+        return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(compare_all(large, sets, percent))
 
     roots = groups(members, similar, rest)
     in_groups = roots.select("id", "root").union(roots.select("root", "root")).distinct()
-    more = distinct.where("copies > 1").select("id").join(in_groups, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
-    places = saved(lines.select("doc", "pos", _number().alias("id")).join(more, "id").select("root", "doc", "pos"), "repeated")
+    copied = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    more = copied.join(in_groups, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
+    places = saved(lines.select("doc", "pos", "id").join(more, "id").select("root", "doc", "pos"), "repeated")
     first = places.groupBy("root").agg(F.min(F.struct("doc", "pos")).alias("first"))
     return places.join(first, "root").where(F.struct("doc", "pos") != F.col("first")).select("doc", "pos").distinct()
 
@@ -95,11 +165,11 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT) -> DataFrame:
     """``docs`` with ``n_dropped`` added and those lines taken out of ``text`` that repeat an earlier one."""
     gone = repeated_lines(docs, text, key, percent).groupBy("doc").agg(F.collect_list("pos").alias("gone"))
-    own = F.struct(*docs.columns).alias("row")
-    lines = F.split(F.col("row")[text], "\n", -1)
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    left = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-    return (docs.select(own, F.col(key).alias("doc")).join(gone, "doc", "left")
-            .select(*(F.when(F.col("gone").isNull(), F.col("row")[c]).otherwise(left).alias(c) if c == text
-                      else F.col("row")[c].alias(c) for c in docs.columns),
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped")))
+    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("doc")).join(gone, "doc", "left")
+    # bound, or every line kept would split the text again
+    cut = bind(joined, {"lines": F.when(F.col("gone").isNotNull(), F.split(F.col("row")[text], "\n", -1))})
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    left = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
+    return cut.select(*(F.when(F.col("gone").isNull(), F.col("row")[c]).otherwise(left).alias(c) if c == text
+                        else F.col("row")[c].alias(c) for c in docs.columns),
+                      F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))

@@ -77,15 +77,9 @@ def groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
     return components(links.select("a", "b").union(roots.select("root", "id")))
 
 
-def remaining_pairs(split: DataFrame, percent: int = 0) -> DataFrame:
-    """Pairs that share a bucket but not a group.
-
-    With ``percent``, ``split`` also has the ``size`` of each set, and sets of too different sizes to share
-    that much of their union are left out.
-    """
-    sized = split if percent else split.withColumn("size", F.lit(1))
-    outside = sized.where("root != main")
-    others = sized.select("bucket", F.col("id").alias("other"), F.col("root").alias("theirs"), F.col("size").alias("length"))
-    near = f"least(size, length) * 100 >= greatest(size, length) * {percent}"
-    met = outside.join(others, "bucket").where(f"root != theirs and (theirs = main or id < other) and {near}")
+def remaining_pairs(split: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but not a group."""
+    outside = split.where("root != main")
+    others = split.select("bucket", F.col("id").alias("other"), F.col("root").alias("theirs"))
+    met = outside.join(others, "bucket").where("root != theirs and (theirs = main or id < other)")
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()

@@ -132,7 +132,7 @@ SHINGLES_HELD = 1_000_000  # of one side of a comparison
 LISTED = 64  # items in a bucket whose pairs are listed
 
 
-def _compare_all(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def compare_all(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between groups that share buckets, on full sets.
 
     Buckets that overlap are taken together as a field.  Documents outside the field's largest group meet
@@ -220,7 +220,7 @@ def find_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
 
     def rest(split: DataFrame) -> DataFrame:
         few = similar(remaining_pairs(split.where(F.col("n") <= LISTED)))
-        return few.union(_compare_all(split.where(F.col("n") > LISTED), sets, percent))
+        return few.union(compare_all(split.where(F.col("n") > LISTED), sets, percent))
 
     roots = groups(members, similar, rest).select(F.col("id").alias("first"), "root")
     named = firsts.join(roots, "first", "left").select("set_key", F.coalesce("root", "first").alias("root"))
