@@ -17,14 +17,22 @@ from pyspark.sql import functions as F
 
 from wareflow.session import new_workspace
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there.
 
-    Later steps start from the files, whichever executors are lost meanwhile.
+    Later steps start from the files, whichever executors are lost meanwhile; so the shuffle files behind
+    them go at once, not when the garbage collector happens to find them.
     """
-    path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = new_workspace(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
