@@ -206,6 +206,25 @@ def test_repeated_lines_go(spark):
     assert lines.drop_repeated_lines(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_line_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LISTED", 4)  # so that both ways of comparing take part
+    own = ["é", "short", "日本語のテキスト" * 4, "日本語のテキスト" * 4 + "。", prose(2000, 8)]
+    for g, size in enumerate([25, 6, 2]):
+        base = prose(60, 300 + g).split()
+        for i in range(size):
+            own.append(" ".join([*base[:i % 50], f"w{i}", *base[i % 50 + 1:]]))
+    own += own[:8]
+
+    def cut(line):
+        data = line.encode() + bytes(7)
+        return {data[i:i + 8] for i in range(len(data) - 7)}
+
+    sets = dict(enumerate(map(cut, own)))
+    linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = {k for k, root in components_of(sets, linked).items() if k != root}
+    assert {r.doc for r in lines.repeated_lines(docs(spark, own)).collect()} == want
+
+
 # -- shards ---------------------------------------------------------------------------------
 @pytest.mark.parametrize("n", [1, 2, 3, 17, 1000])
 def test_permutation_takes_each_place_once(n):
