@@ -286,6 +286,23 @@ def test_leaks_within_the_edit_budget(spark):
     assert leaks.find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_leaks_in_scripts_beyond_latin():
+    r = random.Random(4)
+    han, other = ("".join(chr(r.randint(0x4E00, 0x9000)) for _ in range(300)) for _ in range(2))
+    edited = han[:100] + "\U0001f600" + han[101:]
+    known = leaks.Passages([(1, "\u4e2d\u6587\u5b57"), (2, han), (3, "\u041c\u0418\u0420")])
+    texts = ["what???", "\u65e5\u672c\u8a9e", "a \u4e2d\u6587\u5b57", other * 100, f"{other}{edited}", "\u043c\u0438\u0440"]
+    assert known.search(texts) == [(2, 1, 2, 5, 0), (4, 2, 300, 600, 1), (5, 3, 0, 3, 0)]
+
+
+def test_leaks_are_the_same_in_stretches(monkeypatch):
+    passages = leaks.Passages([(i, prose(30, 50 + i)) for i in range(4)] + [(9, "=" * 300)])
+    texts = [" ".join([prose(50, 1), prose(30, 50 + i), "=" * 400, prose(80, 2)]) for i in range(4)]
+    whole = passages.search(texts)
+    monkeypatch.setattr(leaks, "ENTRIES", 10)
+    assert passages.search(texts) == whole and {(n, i) for n, i, *_ in whole} == {(n, i) for n in range(4) for i in (n, 9)}
+
+
 # -- pipeline -------------------------------------------------------------------------------
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     clean = [prose(60, 200 + i) for i in range(12)]

@@ -6,8 +6,8 @@ diagonals of position in the text minus position in the passage.  Shared runs ar
 counted in overlapping bands of diagonals; a band below the bound cannot hold the passage, and
 the others are verified by an alignment that stays inside the band.
 
-Letters of the Latin alphabets count in lower case; characters beyond Latin-1 are told apart only
-by the alignment.
+Letters of every script count in lower case, one code point for each.  Runs are known by a hash; a
+false match only costs an alignment.
 """
 
 from __future__ import annotations
@@ -25,21 +25,37 @@ from wareflow.session import ensure_checkpoint_dir
 Q = 8
 EDIT_RATE = 0.1
 BLOCK_CHARS = 2_000_000  # characters of benchmark text searched in one pass over the documents
-_LOWER = bytes(c + 32 if 65 <= c <= 90 or 192 <= c <= 222 and c != 215 else c for c in range(256))
+ENTRIES = 4_000_000  # pairs of a place in a text and one in a passage that are counted at a time
+_CASED = 0x20000  # no letter from here on has a case
+_LOWER = np.array([ord(chr(c).lower()[0]) for c in range(_CASED)], dtype="<u4")
+_LOWER[ord("\u03c2")] = ord("\u03c3")  # the sigma that ends a word has the same capital
 _BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def narrow(text: str) -> bytes:
-    """One byte for each character: Latin-1 in lower case, ``?`` beyond it."""
-    return text.encode("latin-1", "replace").translate(_LOWER)
+def lowered(text: str) -> np.ndarray:
+    """The code point of each character in lower case."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    if points.max(initial=0) < _CASED:
+        return _LOWER[points]
+    return np.where(points < _CASED, _LOWER[np.minimum(points, _CASED - 1)], points)
 
 
-def grams(data: bytes) -> np.ndarray:
-    """The run of ``Q`` bytes at each position as one number."""
-    if len(data) < Q:
+def as_text(points: np.ndarray) -> str:
+    """The characters with these code points."""
+    return points.tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def grams(points: np.ndarray) -> np.ndarray:
+    """A hash of the run of ``Q`` (a power of two) code points at each position."""
+    if len(points) < Q:
         return np.empty(0, dtype=np.uint64)
-    return np.ndarray(len(data) - Q + 1, dtype="<u8", buffer=data, strides=(1,))
+    value, width, factor = points.astype(np.uint64), 1, int(_MIX)
+    while width < Q:
+        longer = value[:-width] * np.uint64(factor)
+        longer += value[width:]
+        value, width, factor = longer, 2 * width, factor * factor % 2**64
+    return value
 
 
 def aligned(passage: str, text: str, budget: int) -> tuple[int, int, int] | None:
@@ -47,7 +63,7 @@ def aligned(passage: str, text: str, budget: int) -> tuple[int, int, int] | None
 
     None if it takes more than ``budget``.  Compares in lower case.
     """
-    a, b = (np.array([ord(c.lower()[:1]) for c in x], dtype=np.int64) for x in (passage, text))
+    a, b = lowered(passage), lowered(text)
     steps = np.arange(len(b) + 1)
     row, start = np.zeros(len(b) + 1, dtype=np.int64), steps.copy()
     for k, c in enumerate(a, 1):
@@ -72,13 +88,13 @@ class Passages:
 
     def __init__(self, items: list[tuple[int, str]], rate: float = EDIT_RATE):
         self.items = [(i, t) for i, t in items if t and t.strip()]
-        coded = [narrow(t) for _, t in self.items]
+        coded = [lowered(t) for _, t in self.items]
         size = np.array([len(c) for c in coded], dtype=np.int64)
         # where the lemma would allow nothing to be counted, fewer edits are allowed
         self.budget = np.clip((rate * size).astype(np.int64), 0, np.maximum((size - Q) // Q, 0))
         self.least = size + 1 - Q - Q * self.budget
         self.short = [k for k, c in enumerate(coded) if len(c) < Q]
-        self.coded, self.size = coded, size
+        self.lower, self.size = [as_text(c) for c in coded], size
         own = [grams(c) for c in coded]
         gram = np.concatenate([*own, np.empty(0, dtype=np.uint64)])
         item = np.repeat(np.arange(len(own)), [len(g) for g in own])
@@ -95,51 +111,70 @@ class Passages:
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(text number, item, start, end, edits) for each passage found."""
-        coded = [narrow(t) for t in texts]
-        data = b"\n".join(coded)
-        stops = np.cumsum([len(c) + 1 for c in coded])
-        begin = stops - [len(c) + 1 for c in coded]
+        data = lowered("\n".join(texts))
+        stops = np.cumsum([len(t) + 1 for t in texts])
+        begin = stops - [len(t) + 1 for t in texts]
+        whole = as_text(data)
+        lower = [whole[a:b - 1] for a, b in zip(begin.tolist(), stops.tolist(), strict=True)]
         found: dict[tuple[int, int, int], tuple[int, int]] = {}
 
         for k in self.short:
-            for n, text in enumerate(coded):
-                at = text.find(self.coded[k])
+            for n, text in enumerate(lower):
+                at = text.find(self.lower[k])
                 while at >= 0:
-                    found[n, k, at] = (at + len(self.coded[k]), 0)
-                    at = text.find(self.coded[k], at + 1)
+                    found[n, k, at] = (at + len(self.lower[k]), 0)
+                    at = text.find(self.lower[k], at + 1)
 
         gram = grams(data)
         at = np.flatnonzero(self.seen[self._slot(gram)])
         value = gram[at]
         low = np.searchsorted(self.gram, value)
         count = np.searchsorted(self.gram, value, side="right") - low
-        if count.any():
-            hit = np.repeat(np.arange(len(at)), count)
-            entry = np.arange(len(hit)) + np.repeat(low - (np.cumsum(count) - count), count)
-            item, diagonal = self.item[entry], at[hit] - self.offset[entry] + int(self.size.max())
-            # bands of twice the width at every width: any neighbouring diagonals share one
-            band = diagonal // self.band
-            wide = int(band.max(initial=0)) + 2
-            place = item * wide + band
-            keys, counts = np.unique(place, return_counts=True)
-            after = np.zeros_like(counts)
-            after[:-1] = np.where(np.diff(keys) == 1, counts[1:], 0)
-            # a band also starts one before each that has hits
-            alone = np.append(True, np.diff(keys) != 1)
-            keys, counts = np.concatenate([keys, keys[alone] - 1]), np.concatenate([counts + after, counts[alone]])
-            good = counts >= self.least[keys // wide]
-            # text that repeats itself shares one run many times: count each run of the passage once
-            good = np.unique(keys[good])
-            run = np.concatenate([place, place - 1]) * int(self.size.max() + 1) + np.tile(self.offset[entry], 2)
-            run = np.unique(run[np.isin(np.concatenate([place, place - 1]), good)])
-            keys, counts = np.unique(run // int(self.size.max() + 1), return_counts=True)
-            for key in keys[counts >= self.least[keys // wide]].tolist():
-                k, band = divmod(key, wide)
-                first = band * self.band - int(self.size.max())
-                self._verify(k, first, texts, coded, begin, found)
+        at, low, count = (x[count > 0] for x in (at, low, count))
+        # item and band as one number, the same for every stretch of the texts
+        wide = (len(data) + int(self.size.max(initial=0))) // self.band + 2
+        places: set[int] = set()
+        for a, b in self._stretches(at, count):
+            places.update(self._full_bands(at[a:b], low[a:b], count[a:b], wide))
+        for place in sorted(places):
+            k, band = divmod(place, wide)
+            self._verify(k, band * self.band - int(self.size.max()), texts, lower, begin, found)
         return [(n, self.items[k][0], a, b, edits) for (n, k, a), (b, edits) in sorted(found.items())]
 
-    def _verify(self, k: int, first: int, texts: list[str], coded: list[bytes], begin: np.ndarray,
+    def _stretches(self, at: np.ndarray, count: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Cut the places ``at`` so that each stretch has about ``ENTRIES`` entries.
+
+        Neighbours overlap by what two bands can span, so each two bands lie whole in one of them.
+        """
+        total, span, a = np.cumsum(count), int(self.size.max(initial=0)) + 2 * self.band, 0
+        while a < len(at):
+            b = max(int(np.searchsorted(total, total[a] + ENTRIES)), int(np.searchsorted(at, at[a] + 2 * span)))
+            yield a, b
+            a = int(np.searchsorted(at, at[b] - span)) if b < len(at) else b
+
+    def _full_bands(self, at: np.ndarray, low: np.ndarray, count: np.ndarray, wide: int) -> list[int]:
+        """Item times ``wide`` plus band, where two neighbouring bands share enough runs with the item."""
+        longest = int(self.size.max())
+        hit = np.repeat(np.arange(len(at)), count)
+        entry = np.arange(len(hit)) + np.repeat(low - (np.cumsum(count) - count), count)
+        item, diagonal = self.item[entry], at[hit] - self.offset[entry] + longest
+        # bands of twice the width at every width: any neighbouring diagonals share one
+        place = item * wide + diagonal // self.band
+        keys, counts = np.unique(place, return_counts=True)
+        after = np.zeros_like(counts)
+        after[:-1] = np.where(np.diff(keys) == 1, counts[1:], 0)
+        # a band also starts one before each that has hits
+        alone = np.append(True, np.diff(keys) != 1)
+        keys, counts = np.concatenate([keys, keys[alone] - 1]), np.concatenate([counts + after, counts[alone]])
+        good = counts >= self.least[keys // wide]
+        # text that repeats itself shares one run many times: count each run of the passage once
+        good = np.unique(keys[good])
+        run = np.concatenate([place, place - 1]) * (longest + 1) + np.tile(self.offset[entry], 2)
+        run = np.unique(run[np.isin(np.concatenate([place, place - 1]), good)])
+        keys, counts = np.unique(run // (longest + 1), return_counts=True)
+        return keys[counts >= self.least[keys // wide]].tolist()
+
+    def _verify(self, k: int, first: int, texts: list[str], lower: list[str], begin: np.ndarray,
                 found: dict[tuple[int, int, int], tuple[int, int]]) -> None:
         """Look for item ``k`` on the diagonals from ``first`` on, in the texts they cross."""
         size, last = int(self.size[k]), first + 2 * self.band + int(self.size[k])
@@ -147,8 +182,8 @@ class Passages:
         while n < len(texts) and begin[n] < last:
             a = max(first - int(begin[n]), 0)
             b = min(last - int(begin[n]), len(texts[n]))
-            exact = coded[n].find(self.coded[k], a, b)
-            if exact >= 0 and texts[n][exact:exact + size].lower() == self.items[k][1].lower():
+            exact = lower[n].find(self.lower[k], a, b)
+            if exact >= 0:
                 found[n, k, exact] = (exact + size, 0)
             elif b - a >= size - self.budget[k]:
                 if best := aligned(self.items[k][1], texts[n][a:b], int(self.budget[k])):
