@@ -1,10 +1,10 @@
 """Credentials in texts, told apart by who else holds them.
 
 Three patterns find what looks like a credential, and a fourth finds long tokens that mix
-letters and digits.  A value that many owners hold was copied from a tutorial or a sample
-file; one that a single owner holds, however often, looks live.  So the hash of every
-candidate value is counted over the whole corpus by distinct owners and repositories, and
-the values that stay with few owners get a span of their own.
+letters and digits.  A value that many owners hold, or that stands in many repositories of
+one, was copied from a tutorial or a sample file; one that stays in few places looks live.
+So the hash of every candidate value is counted over the whole corpus by distinct owners and
+repositories, and the values that have few of both get a span of their own.
 
 SQL functions only.  Matches are counted in code points, end exclusive.
 """
@@ -28,6 +28,7 @@ LENGTHS = {ASSIGN: 8, ACCESS: 16, HEX: 32, TOKEN: 20}
 # A text without any of these has no match of any kind.
 ANY = r"""(?i:passw(?:or)?d|secret|token|api_?key)["']?\x20*[:=]|[A-Za-z0-9+/_-]{16,}"""
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 10
 
 _MARK, _OTHER = "\x01", "\x02"
 
@@ -81,13 +82,15 @@ def _joined(spans: Column) -> Column:
 
 
 def scan_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", owner: str = "source",
-                 repo: str | None = None, max_owners: int = MAX_OWNERS) -> DataFrame:
+                 repo: str | None = None, max_owners: int = MAX_OWNERS,
+                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Credentials in each row of ``df``.
 
     Returns ``key``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (of the spans of these three
-    kinds), ``spans`` (``kind:start:end``, by start, then kind, comma-joined), ``n_live`` and ``n_copied``.
-    Apart from the three kinds, ``spans`` has ``live`` ones: values that at most ``max_owners`` owners hold in
-    the whole of ``df``; ``n_copied`` counts the places of values that more hold.  ``repo`` names the column that
+    kinds), ``spans`` (``kind:start:end``, by start, then kind, comma-joined), ``n_live``, ``n_copied`` and ``holders``.
+    Apart from the three kinds, ``spans`` has ``live`` ones: values that at most ``max_owners`` owners hold, in at
+    most ``max_repositories`` repositories, in the whole of ``df``; ``n_copied`` counts the places of all other values.
+    ``holders`` has ``start``, ``end``, ``n_owners`` and ``n_repositories`` of each value.  ``repo`` names the column that
     tells an owner's repositories apart, by default ``key``.  Null texts count as empty; repeated keys stay
     repeated rows, each with the matches of all of them.
     """
@@ -95,18 +98,20 @@ def scan_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", owner:
                       F.col(repo or key).cast("string").alias("repo"), F.col(text).cast("string").alias("text"))
     candidates = find_candidates(texts)
     judged = candidates.join(ownership(candidates), "value_hash")
-    live = F.col("n_owners") <= max_owners
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
     rank = sum(F.when(F.col("kind") == k, i).otherwise(0) for i, k in enumerate(KINDS))
     base = F.when(F.col("kind") != TOKEN, F.struct("start", rank.alias("rank"), "end"))
     own = F.when(live, F.struct(F.col("value_start").alias("start"), F.lit(len(KINDS) - 1).alias("rank"), "end"))
     found = judged.groupBy("row").agg(
         *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in KINDS[:-1]),
         F.array_sort(F.collect_list(base)).alias("base"), F.array_sort(F.collect_set(own)).alias("live"),
-        F.size(F.collect_set(F.when(~live, F.struct("value_start", "end")))).cast("bigint").alias("n_copied"))
+        F.size(F.collect_set(F.when(~live, F.struct("value_start", "end")))).cast("bigint").alias("n_copied"),
+        F.array_sort(F.collect_set(F.struct(F.col("value_start").alias("start"), "end", "n_owners", "n_repositories"))).alias("holders"))
     no_spans = F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")
     base_spans, live_spans = F.coalesce("base", no_spans), F.coalesce("live", no_spans)
     return df.select(F.col(key).alias("row")).join(found, "row", "left").select(
         F.col("row").alias(key), *(F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in KINDS[:-1]),
         F.sha2(_joined(base_spans), 256).alias("base_sha256"),
         _joined(F.array_sort(F.concat(base_spans, live_spans))).alias("spans"),
-        F.size(live_spans).cast("bigint").alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"))
+        F.size(live_spans).cast("bigint").alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+        F.coalesce("holders", F.array().cast(found.schema["holders"].dataType)).alias("holders"))
