@@ -1,11 +1,10 @@
 """Near-duplicate lines across documents, of which one is kept.
 
 A line is the set of its character shingles: the 8 bytes of UTF-8 from each byte on, with zeros after
-the end.  24 hash functions each keep the smallest value that a line's shingles have.  Three of these
-values make a band, and lines that agree in one of 8 bands are candidates; of two lines with a
-similarity of 0.8, about 3 in 1,000 pairs are missed, and of two with 0.9 one in 30,000.  Candidates are compared
-on their full sets, and similar lines form groups.  The first line of each group stays, by document
-and position.
+the end.  128 hash functions each keep the smallest value that a line's shingles have.  Four of these values make a band,
+and lines that agree in one of 32 bands are candidates, which two lines with a similarity of 0.8 miss
+once in twenty million times.  Candidates are compared on their full sets, and similar lines form
+groups.  The first line of each group stays, by document and position.
 
 Signatures are worked out over Arrow batches where the texts lie, once for equal lines of a batch.
 """
@@ -13,6 +12,7 @@ Signatures are worked out over Arrow batches where the texts lie, once for equal
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import md5
 
 import numpy as np
@@ -26,7 +26,8 @@ from wareflow.llm.linking import groups, remaining_pairs, saved
 from wareflow.llm.near_dup import LISTED, compare_all
 from wareflow.operators.bind import bind
 
-BANDS, PER_BAND = 8, 3
+BANDS, PER_BAND = 32, 4
+BANDS_DEALT = 4  # bands shuffled at a time, to need less disk
 PERCENT = 80
 _RANDOM = np.random.Generator(np.random.PCG64(8_024)).integers(0, 2**32, (2, BANDS * PER_BAND), dtype=np.uint32)
 _FACTOR, _SHIFT = _RANDOM[0] | np.uint32(1), _RANDOM[1]
@@ -125,11 +126,15 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     through similar lines.  Blank lines and null texts have no part in it.  Rows that repeat a key are one document.
     """
     lines = saved(index_lines(docs, text, key), "lines")
-    bands = lines.select("id", F.explode("bands").alias("bucket"))
     number = F.xxhash64("id")
-    full = (bands.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"))
-            .where("low != high").select("bucket"))
-    members = saved(bands.join(full, "bucket").distinct(), "buckets")
+
+    def shared(first: int) -> DataFrame:
+        bands = lines.select("id", F.explode(F.slice("bands", first + 1, BANDS_DEALT)).alias("bucket"))
+        full = (bands.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"))
+                .where("low != high").select("bucket"))
+        return saved(bands.join(full, "bucket").distinct(), "buckets")
+
+    members = reduce(DataFrame.union, map(shared, range(0, BANDS, BANDS_DEALT)))
     wanted = members.select("id").distinct()
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
