@@ -216,8 +216,7 @@ def test_line_groups_equal_brute_force(spark, monkeypatch):
     own += own[:8]
 
     def cut(line):
-        data = line.encode() + bytes(7)
-        return {data[i:i + 8] for i in range(len(data) - 7)}
+        return {(line + "\0" * 4)[i:i + 5] for i in range(len(line))}
 
     sets = dict(enumerate(map(cut, own)))
     linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]

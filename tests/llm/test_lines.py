@@ -18,8 +18,15 @@ def similarity(a, b):
 def test_pairs_at_the_threshold_share_a_band():
     r, pairs = random.Random(6), []
     for _ in range(3000):
-        line = [chr(r.randint(65, 90)) for _ in range(144)]
+        line = [chr(r.randint(0x4E00, 0x9000)) for _ in range(90)]
         pairs += ["".join(line).encode(), "".join([*line[:30], "a", *line[31:60], "b", *line[61:]]).encode()]
     assert 0.79 < similarity(pairs[0].decode(), pairs[1].decode()) < 0.81
     bands = lines.signatures(pairs)
     assert (bands[::2] == bands[1::2]).any(axis=1).all()
+
+
+def test_short_lines_with_one_changed_character_are_similar():
+    latin = "All rights to this page are with its authors."
+    han = "".join(chr(0x4E00 + 7 * i) for i in range(45))
+    for line in (latin, han):
+        assert len(line) == 45 and similarity(line, line[:20] + "#" + line[21:]) >= 0.8

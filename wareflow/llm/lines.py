@@ -1,7 +1,8 @@
 """Near-duplicate lines across documents, of which one is kept.
 
-A line is the set of its character shingles: the 8 bytes of UTF-8 from each byte on, with zeros after
-the end.  128 hash functions each keep the smallest value that a line's shingles have.  Four of these values make a band,
+A line is the set of its shingles: the 5 characters from each character on, with zeros after the end.
+So two lines that differ in one character are similar from 45 characters on, in any script.  128 hash
+functions each keep the smallest value that a line's shingles have.  Four of these values make a band,
 and lines that agree in one of 32 bands are candidates, which two lines with a similarity of 0.8 miss
 once in twenty million times.  Candidates are compared on their full sets, and similar lines form
 groups.  The first line of each group stays, by document and position.
@@ -26,6 +27,7 @@ from wareflow.llm.linking import groups, remaining_pairs, saved
 from wareflow.llm.near_dup import LISTED, compare_all
 from wareflow.operators.bind import bind
 
+SHINGLE = 5  # characters; shorter ones are shared by long lines that have nothing else in common
 BANDS, PER_BAND = 32, 4
 BANDS_DEALT = 4  # bands shuffled at a time, to need less disk
 PERCENT = 80
@@ -36,14 +38,17 @@ _TOGETHER = 1 << 16  # bytes of lines hashed at a time, to stay in the processor
 
 
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles of all lines in one array, and where those of each line start and end."""
-    gap = bytes(7)
-    data = gap.join(lines) + gap + gap
-    out = np.empty(len(data) - 7, dtype=np.uint64)
-    for k in range(8):
-        out[k::8] = np.frombuffer(data, np.uint64, (len(data) - k) // 8, k)
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    starts = np.cumsum(sizes + 7) - sizes - 7
+    """Hashes of the shingles of all lines in one array, and where those of each line start and end."""
+    texts = [line.decode("utf-8", "replace") for line in lines]
+    gap = "\0" * (SHINGLE - 1)
+    points = np.frombuffer((gap.join(texts) + gap + gap).encode("utf-32-le"), "<u4").astype(np.uint64)
+    count = len(points) - SHINGLE + 1
+    out = points[:count].copy()
+    for k in range(1, SHINGLE):
+        out *= _PRIME
+        out += points[k:count + k]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = np.cumsum(sizes + len(gap)) - sizes - len(gap)
     return out, starts, starts + sizes
 
 
