@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareflow.llm.batches import sliced
+from wareflow.llm.leaks import lowered
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 16
 CHARS_PER_ROW = 2000
-LETTERS = 61  # most frequent ones of all samples; codes: 0 gap, 1 other letter, then these, last the padding
-CODES = LETTERS + 3
+LETTERS = 46  # most frequent ones of all samples; codes: 0 gap, then these, 16 digits that spell the others, last the padding
+CODES = LETTERS + 18
 BLOCK = 256
 
 
@@ -86,12 +87,14 @@ class Model:
 
     def __init__(self, sample: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in sample]
-        texts = [text.lower() for _, text in sample]
-        letters, counts = np.unique([c for t in texts for c in t if c.isalpha()] or [""], return_counts=True)
-        frequent = letters[np.argsort(-counts, kind="stable")][:LETTERS]
-        number = {c: i + 2 for i, c in enumerate(frequent)}
-        lower = [chr(i).lower() if not 0xD800 <= i < 0xE000 else " " for i in range(1 << 16)]
-        self.codes = np.array([number.get(c, int(c[:1].isalpha())) for c in lower], dtype=np.uint8)
+        texts = [text for _, text in sample]
+        letters, counts = np.unique(lowered("".join(texts)), return_counts=True)
+        own = np.array([chr(c).isalpha() for c in letters.tolist()], dtype=bool)
+        letters = letters[own][np.argsort(-counts[own], kind="stable")]
+        # a letter's number; those of no sample share the one after the last
+        self.numbers = np.array([chr(c).isalpha() for c in range(0x110000)], dtype=np.int32) * (max(len(letters), LETTERS) + 1)
+        self.numbers[letters] = np.arange(1, len(letters) + 1)
+        self.digits = np.arange(0, max(int(self.numbers.max()).bit_length(), 1), 4)[::-1]
         self.tables, self.weights = [], []
         for text in texts:
             own = self.encode(text)
@@ -106,11 +109,17 @@ class Model:
 
     def encode(self, text: str) -> np.ndarray:
         """Codes of the letters, with one gap for each run of other characters."""
-        points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-        codes = self.codes[np.minimum(points, 0xFFFF)]
-        keep = codes > 0
-        keep[1:] |= codes[:-1] > 0
-        return codes[keep]
+        numbers = self.numbers[lowered(text)]
+        keep = numbers > 0
+        keep[1:] |= numbers[:-1] > 0
+        numbers = numbers[keep]
+        rare = numbers > LETTERS
+        if not rare.any():
+            return numbers.astype(np.uint8)
+        sizes = np.where(rare, len(self.digits), 1)
+        codes = np.repeat(numbers, sizes)
+        codes[np.repeat(rare, sizes)] = (LETTERS + 1 + (numbers[rare][:, None] >> self.digits & 15)).ravel()
+        return codes.astype(np.uint8)
 
     def costs(self, texts: list[str]) -> np.ndarray:
         """Bits per character that each text (row) needs in each language (column)."""
@@ -164,7 +173,7 @@ def identify(df: DataFrame, sample: tuple[tuple[str, str], ...], text: str = "te
                 names[sure] = np.array(known.names, dtype=object)[best]
                 if costs.shape[1] > 1:
                     two = np.partition(costs, 1, axis=1)
-                    scores[sure] = 1 - two[:, 0] / two[:, 1]
+                    scores[sure] = 1 - np.divide(two[:, 0], two[:, 1], out=np.ones(len(two)), where=two[:, 1] > 0)
                 else:
                     scores[sure] = 1.0
             yield pa.RecordBatch.from_arrays(
