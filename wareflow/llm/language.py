@@ -29,6 +29,7 @@ CHARS_PER_ROW = 2000
 LETTERS = 46  # most frequent ones of all samples; codes: 0 gap, then these, 16 digits that spell the others, last the padding
 CODES = LETTERS + 18
 BLOCK = 256
+CLEAR_SCORE, CLEAR_LETTERS = 0.3, 100  # from here on the language found outweighs a label
 
 
 def training_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -186,13 +187,16 @@ def identify(df: DataFrame, sample: tuple[tuple[str, str], ...], text: str = "te
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
-    """``docs`` without those in which no language can be told, in their own columns.
+    """``docs`` without those that have no letter, in their own columns, with the language they are in.
 
-    The languages are learned from the labelled rows of ``docs``.  A row without a label gets
-    the language found.  Repeated keys stay repeated.
+    The languages are learned from the labelled rows of ``docs``.  A row without a label gets the language
+    found, and so does one whose text of ``CLEAR_LETTERS`` letters or more clearly contradicts its label.
+    Where no row has a label, all stay without one.  Repeated keys stay repeated.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text"))
-    shown = identify(rows, training_sample(docs, text, lang, key),
-                     text="_text", key="_row").where(F.col("lang_pred") != UNDETERMINED)
-    return shown.select(*(F.coalesce(F.col("_row")[c], F.col("lang_pred")).alias(c) if c == lang
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text")).where(F.col("_text").rlike(r"\p{L}"))
+    shown = identify(rows, training_sample(docs, text, lang, key), text="_text", key="_row")
+    label, found = F.col("_row")[lang], F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    letters = F.length(F.regexp_replace(F.col("_row")[text], r"\P{L}+", ""))
+    wrong = (label != found) & (F.col("score") >= CLEAR_SCORE) & (letters >= CLEAR_LETTERS)
+    return shown.select(*(F.when(label.isNull() | wrong, found).otherwise(label).alias(c) if c == lang
                           else F.col("_row")[c].alias(c) for c in docs.columns))
