@@ -1,8 +1,8 @@
 """License notices found by template markup.
 
 A template is the wording of a notice with marks for what may differ: ``<<optional>>...
-<</optional>>`` may be left out, ``<<any N>>`` stands for up to N words of any kind.  Each is
-compiled into an automaton over words; a text holds the notice if the automaton accepts a run
+<</optional>>`` may be left out, ``<<any N>>`` stands for up to N words of any kind, and ``<<or>>``
+stands between whole wordings of the same notice.  Each is compiled into an automaton over words; a text holds the notice if the automaton accepts a run
 of its words, which takes every mandatory word in order and nothing in between.
 
 Apart from the templates, single phrases that name a license are counted where they stand.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,19 +29,57 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Notices by label.
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met <<any 1>> redistributions of source code must retain the <<optional>>above<</optional>> "
+        "copyright notice this list of conditions and the following disclaimer <<any 1>> redistributions in binary form must "
+        "reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or "
+        "other materials provided with the distribution ")
+_BSD_NAMES = ("<<any 1>> neither the name of <<any 16>> nor the names of <<any 4>> contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission ")
+_BSD_END = ("this software is provided by <<any 12>> as is and any express or implied warranties including but not limited to the "
+            "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<any 12>> "
+            "be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+            "procurement of substitute goods or services loss of use data or profits or business interruption however caused and on "
+            "any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any "
+            "way out of the use of this software even if advised of the possibility of such damage")
+
+# Notices and whole license texts by label.
 TEMPLATES = {
     "apache-2.0-notice": "licensed under the apache license <<optional>>version<</optional>> 2 0",
+    "bsd-2-text": _BSD + _BSD_END,
+    "bsd-3-text": _BSD + _BSD_NAMES + _BSD_END,
     "cc-by-nc-notice": "licensed under <<optional>>a<</optional>> <<optional>>the<</optional>> "
                        "<<optional>>creative commons<</optional>> <<optional>>cc<</optional>> "
-                       "<<optional>>attribution noncommercial<</optional>> <<optional>>by nc<</optional>> 4 0",
+                       "<<optional>>attribution noncommercial<</optional>> by nc 4 0 <<or>> "
+                       "licensed under <<optional>>a<</optional>> <<optional>>the<</optional>> "
+                       "<<optional>>creative commons<</optional>> <<optional>>cc<</optional>> attribution noncommercial 4 0",
     "gpl-3.0-notice": "<<any 4>> is licensed under the gnu general public license <<optional>>version<</optional>> 3",
-    "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "gpl-notice": "<<any 4>> is free software you can redistribute it and or modify it under the terms of the gnu "
                   "general public license as published by the free software foundation either version <<any 2>> of the "
-                  "license or <<optional>>at your option<</optional>> any later version",
+                  "license or <<optional>>at your option<</optional>> any later version <<any 4>> is distributed in the hope that "
+                  "it will be useful but without any warranty without even the implied warranty of merchantability or fitness "
+                  "for a particular purpose see the gnu general public license for more details",
+    "isc-text": "permission to use copy modify <<optional>>and<</optional>> <<optional>>or<</optional>> distribute this software for "
+                "any purpose with or without fee is hereby granted provided that the above copyright notice and this permission "
+                "notice appear in all copies the software is provided as is and <<any 8>> disclaims all warranties with regard to "
+                "this software including all implied warranties of merchantability and fitness in no event shall <<any 8>> be liable "
+                "for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data "
+                "or profits whether in an action of contract negligence or other tortious action arising out of or in connection "
+                "with the use or performance of this software",
     "mit-notice": "<<optional>>released<</optional>> <<optional>>licensed<</optional>> under the mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                "associated documentation files the software to deal in the software without restriction",
+                "associated documentation files the software to deal in the software without restriction including without "
+                "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+                "and to permit persons to whom the software is furnished to do so subject to the following conditions the above "
+                "copyright notice and this permission notice <<optional>>including the next paragraph<</optional>> shall be included "
+                "in all copies or substantial portions of the software the software is provided as is without warranty of any kind "
+                "express or implied including but not limited to the warranties of merchantability fitness for a particular purpose "
+                "and noninfringement in no event shall <<any 12>> be liable for any claim damages or other liability whether in an "
+                "action of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+                "dealings in the software",
+    "mpl-2.0-notice": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was "
+                      "not distributed with this file you can obtain one at <<any 2>> mozilla org mpl 2 0",
+    **{name: (files("wareflow.llm") / "license_texts" / f"{name}.txt").read_text() for name in ("apache-2.0-text", "mpl-2.0-text")},
 }
 
 _SEPARATORS = bytes(i if chr(i).isalnum() and i < 128 or i >= 128 else 32 for i in range(256))
@@ -129,7 +168,7 @@ class Automaton:
 
 @lru_cache(maxsize=4)
 def _compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Automaton]]:
-    return [(label, Automaton(template)) for label, template in templates]
+    return [(label, Automaton(wording)) for label, template in templates for wording in template.split("<<or>>")]
 
 
 def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
