@@ -17,7 +17,7 @@ from wareflow.sources.parquet import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told; one without a label gets the language found."""
+    """Documents that have letters; a missing or clearly wrong label gives way to the language found."""
     return language.keep_identified(docs)
 
 

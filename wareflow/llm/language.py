@@ -190,7 +190,8 @@ def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", key
     """``docs`` without those that have no letter, in their own columns, with the language they are in.
 
     The languages are learned from the labelled rows of ``docs``.  A row without a label gets the language
-    found, and so does one whose text of ``CLEAR_LETTERS`` letters or more clearly contradicts its label.
+    found, and so does one whose text of ``CLEAR_LETTERS`` letters or more clearly contradicts its label;
+    the few rows that a language is learned from keep theirs, as they match themselves.
     Where no row has a label, all stay without one.  Repeated keys stay repeated.
     """
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text")).where(F.col("_text").rlike(r"\p{L}"))
