@@ -12,6 +12,9 @@ One module per operator, each a set of DataFrame -> DataFrame functions:
   lines         near-duplicate lines by MinHash
   licenses      license notices by template markup
   leaks         benchmark passages in documents
+  ranking       best documents for the words of a query
+  packing       training sequences filled under several limits
+  spelling      words one letter apart, led by the form in common use
   linking       connected components and star-shaped candidate links
   queries       each operator over the tables of a corpus folder
 """

@@ -26,3 +26,13 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str,
                 start, total = i, 0
             total += size
         yield batch.slice(start)
+
+
+def stretches(data: bytes, size: int = 4 << 20) -> Iterator[bytes]:
+    """``data`` in stretches of about ``size`` bytes, cut at blanks only, so that words stay whole."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end]
+        start = end

@@ -6,10 +6,13 @@ Each function takes ``(spark, base_dir)``; ``base_dir`` holds ``documents``, ``b
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.llm import chat, hamming, language, leaks, licenses, lines, near_dup, pieces, secrets, shards
+from wareflow.llm import (chat, hamming, language, leaks, licenses, lines, near_dup, packing, pieces, ranking,
+                          secrets, shards)
 from wareflow.sources.parquet import table_path
 
 
@@ -78,3 +81,16 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where documents hold benchmark passages."""
     return leaks.find_leaks(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 documents that rank highest for each benchmark item's words, among all documents."""
+    return ranking.search(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_texts(_read(spark, base_dir, "documents"), tokenizer, end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
