@@ -39,6 +39,8 @@ BODIES = [
     (json.dumps([json.dumps(GOOD)]), "bad_record"),
     (json.dumps([GOOD, json.dumps(GOOD)]), "bad_record"),
     (json.dumps([1]), "bad_record"),
+    ('["' + " " * 200_000 + 'x"]', "bad_record"),
+    ('["' + "\\n" * 200_000 + 'x"]', "bad_record"),
     (json.dumps([{**GOOD, "txn_date": "2024-01-01\n"}]), "bad_record"),
     (json.dumps([{**GOOD, "update_date": "2024-01-01 08:00:00\n"}]), "bad_record"),
     (json.dumps([{**GOOD, "new_case": "5\n"}]), "bad_record"),

@@ -1,4 +1,4 @@
-"""Manifest tables (atomic replace/append/truncate) and dense surrogate ids."""
+"""Tables that keep earlier states, and dense surrogate ids."""
 
 from __future__ import annotations
 
@@ -70,14 +70,13 @@ def test_failed_write_leaves_table_unchanged(spark, tmp_path):
     assert _rows(t) == [(1, "a")]
 
 
-def test_adopted_files_are_read_not_copied(spark, tmp_path):
-    src = str(tmp_path / "existing")
-    spark.createDataFrame([(7, "z")], SCHEMA).write.parquet(src)
+def test_a_new_table_can_start_with_existing_rows(spark, tmp_path):
+    existing = spark.createDataFrame([(7, "z")], SCHEMA)
     t = _table(spark, tmp_path)
-    t.ensure(adopt=[src])
+    assert t.ensure(existing)
     t.append(spark.createDataFrame([(8, "w")], SCHEMA))
+    assert not t.ensure(existing)
     assert _rows(t) == [(7, "z"), (8, "w")]
-    assert t.parts()[0] == src
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
@@ -96,20 +95,79 @@ def test_ids_on_empty_input(spark):
     assert assign_ids(df, ["k"], start=5).count() == 0
 
 
-def test_compact_keeps_rows_and_replay_protection(spark, tmp_path):
+def test_merging_small_files_keeps_rows_and_replay_protection(spark, tmp_path):
     t = _table(spark, tmp_path)
     for i in range(4):
         t.append(spark.createDataFrame([(i, "x")], SCHEMA), batch_id=f"b{i}")
-    assert len(t.parts()) == 4
-    t.compact(num_files=1)
-    assert len(t.parts()) == 1 and _rows(t) == [(i, "x") for i in range(4)]
+    t.replace(t.read().coalesce(1))
+    assert _rows(t) == [(i, "x") for i in range(4)]
     assert not t.append(spark.createDataFrame([(0, "x")], SCHEMA), batch_id="b0")
 
 
-def test_earlier_versions_stay_readable(spark, tmp_path):
+def test_earlier_states_stay_readable(spark, tmp_path):
     t = _table(spark, tmp_path)
     t.append(spark.createDataFrame([(1, "a")], SCHEMA))
-    first = t.versions()[-1]
-    t.replace(spark.createDataFrame([(2, "b")], SCHEMA))
-    assert sorted(tuple(r) for r in t.read(version=first).collect()) == [(1, "a")]
-    assert _rows(t) == [(2, "b")]
+    first = t.replace(spark.createDataFrame([(2, "b")], SCHEMA))
+    t.append(spark.createDataFrame([(3, "c")], SCHEMA))
+    assert t.states() == [0, 1, 2]
+    assert [sorted(tuple(r) for r in t.read(n).collect()) for n in t.states()] == [[(1, "a")], [(2, "b")], [(2, "b"), (3, "c")]]
+    assert first == 1
+
+
+def _holds(folder, text):
+    """Whether any file below a folder holds the text."""
+    return any(text.encode() in f.read_bytes() for f in folder.rglob("*") if f.is_file())
+
+
+def test_removed_states_are_gone_from_the_disk(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    for i in range(4):
+        t.replace(spark.createDataFrame([(i, f"person-{i}")], SCHEMA))
+    assert _holds(tmp_path, "person-1")
+    assert t.remove_states(keep=9) == []
+    assert t.remove_states(keep=2) == [0, 1]
+    assert t.states() == [2, 3] and _rows(t) == [(3, "person-3")]
+    assert [r.v for r in t.read(2).collect()] == ["person-2"]
+    assert not _holds(tmp_path, "person-0") and not _holds(tmp_path, "person-1")
+    with pytest.raises(ValueError):
+        t.read(1)
+    assert t.remove_states(keep=2) == []
+    with pytest.raises(ValueError):
+        t.remove_states(keep=0)
+
+
+def test_appended_rows_outlive_the_states_they_came_with(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    for i in range(3):
+        t.append(spark.createDataFrame([(i, f"row-{i}")], SCHEMA))
+    assert t.remove_states() == [0, 1]
+    assert _rows(t) == [(i, f"row-{i}") for i in range(3)]
+
+
+class Interrupted(Table):
+    """A table whose process ends before any file is cleared."""
+
+    def _record(self, state, kind, batch=None, meta=None):
+        if kind == "clear":
+            raise InterruptedError
+        super()._record(state, kind, batch, meta)
+
+
+def test_an_interrupted_removal_harms_no_kept_state_and_is_completed(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    for i in range(3):
+        t.replace(spark.createDataFrame([(i, f"person-{i}")], SCHEMA))
+    with pytest.raises(InterruptedError):
+        Interrupted(spark, t.location, t.schema).remove_states()
+    assert t.states() == [2] and _rows(t) == [(2, "person-2")] and _holds(tmp_path, "person-1")
+    assert t.remove_states() == []
+    assert _rows(t) == [(2, "person-2")] and not _holds(tmp_path, "person-1")
+
+
+def test_what_a_failed_write_left_is_removed(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    t.append(spark.createDataFrame([(1, "kept")], SCHEMA))
+    spark.createDataFrame([(2, "leftover")], SCHEMA).write.parquet(t._folder(1))  # the process ended before the log row
+    assert _rows(t) == [(1, "kept")]
+    t.remove_states()
+    assert _rows(t) == [(1, "kept")] and not _holds(tmp_path, "leftover")

@@ -45,7 +45,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A number outside of strings, with all that stands before it since the last one.
 BARE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 # A string that may hold an object's text, where an element or a key can stand.
-STRING_LIKE_OBJECT = r'[\[,]\s*"(\s|\\[nrt])*(\{|\\u)'
+STRING_LIKE_OBJECT = r'[\[,]\s*+"(?:\s|\\[nrt])*+(?:\{|\\u)'
 
 
 def json_array(body: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,7 +113,8 @@ def merge_snapshot(target: DataFrame, source: DataFrame, *, run_ts: Instant,
                    insert_only: Sequence[str] = (), soft_delete: bool = True,
                    created: str = "created_dt", updated: str = "updated_dt",
                    touched: str = "data_updated_dt", status: str = "record_status",
-                   active: str = "A", inactive: str = "I") -> DataFrame:
+                   active: str = "A", inactive: str = "I",
+                   observation: Observation | None = None) -> DataFrame:
     """New state of a keyed dimension after applying one source snapshot.
 
     ``source`` must hold each key (compared without trailing spaces) once.
@@ -131,8 +132,8 @@ def merge_snapshot(target: DataFrame, source: DataFrame, *, run_ts: Instant,
     new keys and keep the target value for matched keys; columns the source
     lacks are kept for matched keys and NULL for new ones.
 
-    One full outer join on the key: both sides shuffle once on the key (the
-    target side disappears when the target is stored bucketed on it).
+    One full outer join on the key: both sides shuffle once on the key.  An
+    ``observation`` gets the counts of ``merge_counts`` while the result is written.
     """
     run = ts_lit(run_ts)
     tcols = schema.names
@@ -142,6 +143,8 @@ def merge_snapshot(target: DataFrame, source: DataFrame, *, run_ts: Instant,
     s = source.select(key_of(key).alias(KEY), F.lit(True).alias("_s"),
                       *[F.col(c).alias("s_" + c) for c in scols])
     j = t.join(s, KEY, "full")
+    if observation is not None:
+        j = j.observe(observation, *_counts("t_" + status, active, inactive, soft_delete))
     in_t, in_s = F.col("_t").isNotNull(), F.col("_s").isNotNull()
 
     def tv(c: str) -> Column:
@@ -181,17 +184,21 @@ def merge_counts(target: DataFrame, source: DataFrame, *, key: str = "officer_co
     """
     t = target.select(key_of(key).alias(KEY), F.lit(True).alias("_t"), F.col(status).alias("_st"))
     s = source.select(key_of(key).alias(KEY), F.lit(True).alias("_s"))
-    j = t.join(s, KEY, "full")
+    return t.join(s, KEY, "full").agg(*_counts("_st", active, inactive, soft_delete))
+
+
+def _counts(before: str, active: str, inactive: str, soft_delete: bool) -> list[Column]:
+    """Counts over the joined sides; column ``before`` has the status before the merge."""
     in_t, in_s = F.col("_t").isNotNull(), F.col("_s").isNotNull()
-    after_inactive = (~in_s & (F.lit(soft_delete) | (F.col("_st") == inactive)))
-    return j.agg(
+    after_inactive = (~in_s & (F.lit(soft_delete) | (F.col(before) == inactive)))
+    return [
         F.count(F.when(in_s & ~in_t, 1)).alias("inserted"),
         F.count(F.when(in_s & in_t, 1)).alias("updated"),
-        F.count(F.when(in_s & in_t & (F.col("_st") == inactive), 1)).alias("reactivated"),
-        F.count(F.when(~in_s & (F.col("_st") == active) & F.lit(soft_delete), 1)).alias("deactivated"),
+        F.count(F.when(in_s & in_t & (F.col(before) == inactive), 1)).alias("reactivated"),
+        F.count(F.when(~in_s & (F.col(before) == active) & F.lit(soft_delete), 1)).alias("deactivated"),
         F.count(F.when(after_inactive, 1)).alias("inactive_after"),
         F.count(F.lit(1)).alias("rows_after"),
-    )
+    ]
 
 
 def sync_snapshot(target: DataFrame, source: DataFrame, run_ts: Instant, schema: T.StructType, *,

@@ -29,7 +29,7 @@ from wareflow.operators.constraints import require_not_null
 from wareflow.operators.ids import assign_ids, assign_ids_counted
 from wareflow.session import ensure_checkpoint_dir, new_workspace
 from wareflow.sources.http import append_to_landing, as_landed, fetch
-from wareflow.sources.parquet import read_named, table_path
+from wareflow.sources.parquet import read_named
 from wareflow.sources.tables import Table
 
 RECORD_ORDER = ["fetched_at", "response_id", "pos"]
@@ -92,11 +92,10 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def current_max_id(table: Table) -> int:
     """Largest id in the counter table.
 
-    Every load records the largest id it handed out in the table's manifest,
-    so after the first load this needs no scan; only a table adopted from
-    existing files is scanned (once, for its id column).
+    Every load records the largest id it handed out, so after the first load
+    this needs no scan; before it, the id column is scanned.
     """
-    marks = [m["max_id"] for m in table.batches().values() if "max_id" in m]
+    marks = [m["max_id"] for m in table.current_meta() if "max_id" in m]
     if marks:
         return max(marks)
     row = table.read().agg(F.max("id").alias("m")).first()
@@ -209,11 +208,11 @@ def save_records(spark: SparkSession, base_dir: str, location: str) -> DataFrame
 
 
 def _counter_tables(spark: SparkSession, base_dir: str, label: str, workspace: str | None,
-                    adopt_existing: bool = True) -> tuple[Table, Table]:
+                    keep_existing: bool = True) -> tuple[Table, Table]:
     ws = workspace or new_workspace(spark, label)
     counter = Table(spark, f"{ws}/daily_case_stat", S.DAILY_CASE_STAT)
-    if adopt_existing:
-        counter.ensure(adopt=[table_path(base_dir, "daily_case_stat")])
+    if keep_existing:
+        counter.ensure(read_named(spark, base_dir, "daily_case_stat"))
     return counter, Table(spark, f"{ws}/feed_quarantine", S.FEED_QUARANTINE)
 
 

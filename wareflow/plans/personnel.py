@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow import schemas as S
@@ -35,7 +35,7 @@ from wareflow.functions.keys import key_of, pad_key
 from wareflow.operators.columns import CAMPUS_RECODE, recode
 from wareflow.operators.merge import (latest_per_key, lookup_summary, merge_counts,
                                       merge_snapshot)
-from wareflow.session import ensure_checkpoint_dir, new_workspace
+from wareflow.session import new_workspace
 from wareflow.sources.parquet import read_named
 from wareflow.sources.tables import Table, conform_to
 
@@ -172,15 +172,12 @@ def stage(extract: DataFrame, advisors: DataFrame, staging: Table | None = None,
           campus_recode: dict[str, str] = CAMPUS_RECODE) -> tuple[DataFrame, CheckReport]:
     """Load the staging table: checked rows, or nothing when a rule is broken.
 
-    The candidate rows are materialised once (checkpoint), so the rows that
-    are checked are exactly the rows that are written.
+    The checks read only the columns they need, and no copy of the candidate rows is kept.
     """
-    ensure_checkpoint_dir(extract.sparkSession)
-    candidate = staged_candidate(extract, advisors, campus_recode).checkpoint(eager=True)
+    candidate = staged_candidate(extract, advisors, campus_recode)
     report = staged_checks(candidate)
     rows = candidate.select(*S.STAGING_COLUMNS)
     if staging is not None:
-        staging.ensure()
         if report.staged_ok:
             staging.replace(rows)
         else:
@@ -228,8 +225,7 @@ def _unchanged(target: DataFrame, dimension: Table | None, report: CheckReport)
     """A rejected run: the dimension keeps its state (created from it if absent)."""
     state = as_dimension(target)
     if dimension is not None:
-        if not dimension.exists():
-            dimension.replace(state)
+        dimension.ensure(state)
         state = dimension.read()
     return SyncResult(state, False, report)
 
@@ -248,42 +244,54 @@ def _commit(state: DataFrame, dimension: Table | None, report: CheckReport,
 _RUN_COUNTS = ["inserted", "updated", "reactivated", "deactivated", "inactive_after", "rows_after"]
 
 
+def recorded_sync(dimension: Table, batch_id: str, extract: DataFrame, run: int, variant: str,
+                  advisors: DataFrame | None = None) -> bool:
+    """Apply one sync to the stored dimension and record it there; False if it was rejected.
+
+    An applied run stores the new state together with its record (run, job and counts, gathered while
+    the state is written); a rejected one is recorded only.  A batch recorded before changes nothing.
+    """
+    done = dimension.batches()
+    if batch_id in done:
+        return done[batch_id]["applied"]
+    target = dimension.read()
+    if variant == "staged":
+        source, report = stage(extract, advisors)
+        applied = report.staged_ok
+    else:
+        source, applied = direct_source(extract), direct_checks(extract).direct_ok
+    about = {"run": run, "job": variant, "applied": applied}
+    if applied:
+        seen = Observation()
+        state = merge_snapshot(target, source, run_ts=run, schema=S.PERSONNEL, observation=seen)
+        dimension.replace(state, batch_id=batch_id, meta=lambda: {**about, **seen.get})
+    else:
+        sizes = target.agg(*_sizes()).first().asDict()
+        dimension.record(batch_id, {**about, **dict.fromkeys(_RUN_COUNTS, 0), **sizes})
+    return applied
+
+
+def _sizes() -> list[Column]:
+    return [F.count(F.when(F.col(S.STATUS) == S.INACTIVE, 1)).alias("inactive_after"),
+            F.count(F.lit(1)).alias("rows_after")]
+
+
+def fill_dimension(dimension: Table, initial: DataFrame) -> None:
+    """Create the stored dimension from ``initial`` if it is absent."""
+    seen = Observation()
+    dimension.ensure(as_dimension(initial).observe(seen, *_sizes()), meta=lambda: seen.get)
+
+
 def replay_syncs(hr: DataFrame, initial: DataFrame, *, variant: str, dimension: Table,
                  advisors: DataFrame | None = None) -> DataFrame:
     """Apply the sync once per extract, in time order, each from the previous state.
 
-    Every run commits once to ``dimension``: an applied run commits the new
-    state together with its record (applied flag and counts) under the
-    extract's time; a failed run commits only its record.  A restart skips
-    recorded runs and resumes from the committed state.  Returns the final
+    A restart skips recorded runs and resumes from the stored state.  Returns the final
     state; ``run_log(dimension)`` gives the per-run records.
     """
-    if not dimension.exists():
-        dimension.replace(as_dimension(initial), batch_id="initial", meta={"seed": True})
-    done = dimension.batches()
+    fill_dimension(dimension, initial)
     for run in collect_instants(hr, "extract_ts"):
-        run_id = str(run)
-        if run_id in done:
-            continue
-        target = dimension.read()
-        extract = extract_at(hr, run)
-        if variant == "staged":
-            rows, report = stage(extract, advisors)
-            source = rows if report.staged_ok else None
-        else:
-            report = direct_checks(extract)
-            source = direct_source(extract) if report.direct_ok else None
-        if source is not None:
-            counts = merge_counts(target, source).first().asDict()
-            state = merge_snapshot(target, source, run_ts=run, schema=S.PERSONNEL)
-            dimension.replace(state, batch_id=run_id,
-                              meta={"run": run, "applied": True, **counts})
-        else:
-            counts = (target.agg(
-                F.count(F.when(F.col(S.STATUS) == S.INACTIVE, 1)).alias("inactive_after"),
-                F.count(F.lit(1)).alias("rows_after")).first().asDict())
-            dimension.record(run_id, {"run": run, "applied": False, "inserted": 0, "updated": 0,
-                                      "reactivated": 0, "deactivated": 0, **counts})
+        recorded_sync(dimension, str(run), extract_at(hr, run), run, variant, advisors)
     return dimension.read()
 
 
@@ -518,22 +526,14 @@ def table_truncate_load(spark: SparkSession, base_dir: str,
     """Truncate-and-load of the staging table with a later extract.
 
     The table first holds the earliest extract's staged rows; loading the
-    extract at ``run_ts`` replaces them all in one commit (columns bound by
-    position), or leaves the table empty when that batch fails its checks.
+    extract at ``run_ts`` replaces them all, or leaves the table empty when
+    that batch fails its checks.
     """
     t = load_inputs(spark, base_dir)
     staging, _ = _workspace_tables(spark, "truncate-load", workspace)
     first = first_run(t["hr_extract"])
     stage(extract_at(t["hr_extract"], first), t["advisor_links"], staging)
-    ensure_checkpoint_dir(spark)
-    candidate = staged_candidate(extract_at(t["hr_extract"], to_micros(run_ts)),
-                                 t["advisor_links"]).checkpoint(eager=True)
-    report = staged_checks(candidate)
-    if report.staged_ok:
-        # truncate and load by position, committed as one replace
-        staging.replace(candidate.select(*S.STAGING_COLUMNS), by_position=True)
-    else:
-        staging.truncate()
+    stage(extract_at(t["hr_extract"], to_micros(run_ts)), t["advisor_links"], staging)
     return staging.read()
 
 

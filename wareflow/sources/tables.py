@@ -1,45 +1,27 @@
-"""Warehouse tables on Parquet with atomic replace, append and truncate.
+"""Warehouse tables that keep their earlier states.
 
-Parquet folders cannot be overwritten while the same plan reads them, and a
-failed overwrite leaves them empty.  A ``Table`` therefore never rewrites
-data in place: each write lands in a new part folder, and the table's
-content is whatever the newest manifest lists.  A manifest is a small JSON
-file created with "fail if exists", so a commit is one atomic file create,
-concurrent writers cannot both win, and readers never see a half-written
-state.  Parts written by a failed job are simply never listed.
-
-Layout under ``location``::
-
-    _manifests/m-00000003.json   {"parts": [...], "batches": {...}}
-    part-00000003-<uuid>/        Parquet files written by Spark
-
-A manifest may also list existing Parquet paths outside the table folder,
-which lets a job start from a table that already exists without copying it.
-
-Parts are never rewritten, so every committed version stays readable
-(``read(version=n)``) until an operator removes old parts.  The commit relies
-on the file system's create-if-absent being atomic (HDFS and local file
-systems; object stores need conditional writes enabled, or a single writer).
+A table is a folder with one Parquet folder for each write (``rows/state=<n>``) and a small Parquet
+table, ``log``, with a row for each finished write.  The log row is written last, so readers never see half a
+write, and a failed one leaves the table as it was; what it left behind is overwritten by the next write.
+A replaced table can be read while its successor is written, and every state can be read until
+``remove_states`` gives it up.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFESTS = "_manifests"
-
+# ``kind``: 'replace' and 'append' add a state, 'note' records a batch without rows, 'remove' ends a state's
+# readability, and 'clear' says that its files are gone.
+LOG = "state bigint, kind string, batch string, meta string"
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf), jpath
+Meta = dict | Callable[[], dict] | None
 
 
 def conform_to(df: DataFrame, schema: T.StructType, by_position: bool = False) -> DataFrame:
@@ -53,172 +35,171 @@ def conform_to(df: DataFrame, schema: T.StructType, by_position: bool = False) -
 
 
 class Table:
-    """A Parquet table whose state changes only by atomic manifest commits."""
+    """A table of ``schema`` in the folder ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
 
-    # -- manifest handling -------------------------------------------------
-    def _manifest_dir(self) -> str:
-        return f"{self.location}/{_MANIFESTS}"
-
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        fs, path = _hadoop(self.spark, self._manifest_dir())
-        if not fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(int(n[2:10]) for n in names if n.startswith("m-") and n.endswith(".json"))
-
-    def _latest(self) -> tuple[int, dict]:
-        versions = self.versions()
-        if not versions:
-            return 0, {"parts": [], "batches": {}}
-        return versions[-1], self._manifest(versions[-1])
-
-    def _manifest(self, version: int) -> dict:
-        mfs, mpath = _hadoop(self.spark, self._manifest_name(version))
-        stream = mfs.open(mpath)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
-
-    def _manifest_name(self, version: int) -> str:
-        return f"{self._manifest_dir()}/m-{version:08d}.json"
-
-    def _commit(self, version: int, manifest: dict) -> None:
-        fs, path = _hadoop(self.spark, self._manifest_name(version))
-        out = fs.create(path, False)  # fails if another writer took this version
+    # -- what has been written -------------------------------------------------
+    def log(self) -> list[Row]:
+        """One row for each finished write, oldest first; none if there is no table."""
         try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
+            rows = self.spark.read.schema(LOG).parquet(f"{self.location}/log").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        order = {"remove": 1, "clear": 2}
+        return sorted(rows, key=lambda r: (order.get(r.kind, 0), r.state, r.kind != "note"))
 
-    def _write_part(self, df: DataFrame, version: int, by_position: bool) -> str:
-        part = f"{self.location}/part-{version:08d}-{uuid.uuid4().hex[:12]}"
-        conform_to(df, self.schema, by_position).write.mode("errorifexists").parquet(part)
-        return part
+    def _record(self, state: int, kind: str, batch: str | None = None, meta: dict | None = None) -> None:
+        row = (state, kind, batch, json.dumps(meta or {}, sort_keys=True))
+        self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(f"{self.location}/log")
 
-    # -- public API ---------------------------------------------------------
-    def exists(self) -> bool:
-        """True once a first version has been committed."""
-        return self._latest()[0] > 0
+    @staticmethod
+    def _writes(log: list[Row]) -> list[Row]:
+        return [r for r in log if r.kind in ("replace", "append")]
 
-    def ensure(self, adopt: Sequence[str] = ()) -> bool:
-        """Create the table if absent; an existing table is left as it is.
+    def _folder(self, state: int) -> str:
+        return f"{self.location}/rows/state={state}"
 
-        ``adopt`` lists existing Parquet paths that form the initial content.
-        Returns True when this call created the table.
-        """
-        if self.exists():
-            return False
-        self._commit(1, {"parts": list(adopt), "batches": {}})
-        return True
+    def exists(self) -> bool:
+        """True once the table was created."""
+        return bool(self.log())
 
-    def parts(self) -> list[str]:
-        """Folders holding the current rows."""
-        return list(self._latest()[1]["parts"])
+    def states(self) -> list[int]:
+        """Numbers of the states that can be read, oldest first."""
+        log = self.log()
+        removed = {r.state for r in log if r.kind == "remove"}
+        return [r.state for r in self._writes(log) if r.state not in removed]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier committed ``version``."""
-        parts = self.parts() if version is None else list(self._manifest(version)["parts"])
+    def batches(self) -> dict[str, dict]:
+        """Finished batches and what was recorded for each."""
+        return {r.batch: json.loads(r.meta) for r in self.log() if r.batch is not None}
+
+    def current_meta(self) -> list[dict]:
+        """What was recorded with the writes that the current rows come from."""
+        log = self.log()
+        parts = self._parts(log, None)
+        return [json.loads(r.meta) for r in self._writes(log) if r.state in parts]
+
+    # -- reading ---------------------------------------------------------------
+    def _parts(self, log: list[Row], state: int | None) -> list[int]:
+        """The writes that hold the rows of a state: the last replacement and what was appended to it."""
+        parts: list[int] = []
+        for r in self._writes(log):
+            if state is None or r.state <= state:
+                parts = [r.state] if r.kind == "replace" else [*parts, r.state]
+        return parts
+
+    def _rows(self, parts: Sequence[int]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
-    def batches(self) -> dict[str, dict]:
-        """Committed batch ids with what was recorded for each."""
-        return dict(self._latest()[1].get("batches", {}))
+    def read(self, state: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier state that was not removed."""
+        log = self.log()
+        if state is not None and state not in {r.state for r in self._writes(log)}.difference(
+                r.state for r in log if r.kind == "remove"):
+            raise ValueError(f"{self.location} has no state {state}, or it was removed")
+        return self._rows(self._parts(log, state))
 
-    def batch_ids(self) -> list[str]:
-        """Ids of every committed batch."""
-        return list(self.batches())
+    def read_batches(self, batch_ids: Sequence[str]) -> DataFrame:
+        """Rows that the given batches added."""
+        return self._rows([r.state for r in self._writes(self.log()) if r.batch in set(batch_ids)])
 
-    def replace(self, df: DataFrame, by_position: bool = False,
-                batch_id: str | None = None, meta: dict | None = None) -> None:
-        """Make ``df`` the whole content (truncate and load in one commit).
+    # -- writing ---------------------------------------------------------------
+    def _write(self, df: DataFrame, kind: str, by_position: bool, batch_id: str | None, meta: Meta) -> int:
+        state = max((r.state for r in self._writes(self.log())), default=-1) + 1
+        conform_to(df, self.schema, by_position).write.mode("overwrite").parquet(self._folder(state))
+        self._record(state, kind, batch_id, meta() if callable(meta) else meta)
+        return state
 
-        With ``batch_id``, ``meta`` is recorded in the same commit, so the
-        record and the new content appear together or not at all.
+    def ensure(self, initial: DataFrame | None = None, meta: Meta = None) -> bool:
+        """Create the table if absent, with the rows of ``initial``; an existing table is left as it is.
+
+        Returns True when this call created the table.
         """
-        version, manifest = self._latest()
-        part = self._write_part(df, version + 1, by_position)
-        self._commit(version + 1, {"parts": [part],
-                                   "batches": self._with_batch(self._emptied(manifest), batch_id, meta)})
+        if self.exists():
+            return False
+        self.replace(self.spark.createDataFrame([], self.schema) if initial is None else initial, meta=meta)
+        return True
 
-    def compact(self, num_files: int | None = None) -> None:
-        """Rewrite the current rows as one part (e.g. after many streaming appends).
+    def replace(self, df: DataFrame, by_position: bool = False,
+                batch_id: str | None = None, meta: Meta = None) -> int:
+        """Make ``df`` the whole content; returns the new state's number.
 
-        One atomic commit; batch records are kept, so replay protection holds.
+        ``df`` may read the table itself.  ``meta`` is recorded together with the new content or not at all; a
+        function is called for it once the rows are written.
         """
-        version, manifest = self._latest()
-        df = self.read()
-        if num_files:
-            df = df.repartition(num_files)
-        part = self._write_part(df, version + 1, False)
-        self._commit(version + 1, {"parts": [part], "batches": manifest.get("batches", {})})
+        return self._write(df, "replace", by_position, batch_id, meta)
 
     def truncate(self) -> None:
-        """Remove every row in one commit; the table and its batch records stay."""
-        version, manifest = self._latest()
-        self._commit(version + 1, {"parts": [], "batches": self._emptied(manifest)["batches"]})
-
-    @staticmethod
-    def _emptied(manifest: dict) -> dict:
-        """The manifest once its rows are gone: no batch holds the largest id any more."""
-        return {"batches": {b: {k: v for k, v in meta.items() if k != "max_id"}
-                            for b, meta in manifest.get("batches", {}).items()}}
-
-    def record(self, batch_id: str, meta: dict) -> None:
-        """Commit a batch record without changing the rows (e.g. a rejected run)."""
-        version, manifest = self._latest()
-        self._commit(version + 1, {"parts": manifest["parts"],
-                                   "batches": self._with_batch(manifest, batch_id, meta)})
-
-    @staticmethod
-    def _with_batch(manifest: dict, batch_id: str | None, meta: dict | None) -> dict:
-        batches = dict(manifest.get("batches", {}))
-        if batch_id is not None:
-            batches[batch_id] = dict(meta or {})
-        return batches
+        """Remove every row; the table and its record of batches stay."""
+        self.replace(self.spark.createDataFrame([], self.schema))
 
     def append(self, df: DataFrame, batch_id: str | None = None,
                by_position: bool = False, meta: dict | None = None) -> bool:
         """Add ``df``'s rows; existing rows stay.
 
-        With ``batch_id``, an append that was already committed under the same
-        id is skipped, so a replayed streaming batch adds nothing.  Returns
+        A ``batch_id`` that was appended before adds nothing, so a replayed batch is harmless.  Returns
         False when skipped.
         """
-        version, manifest = self._latest()
-        if batch_id is not None and batch_id in manifest.get("batches", {}):
+        if batch_id is not None and batch_id in self.batches():
             return False
-        part = self._write_part(df, version + 1, by_position)
-        self._commit(version + 1, {
-            "parts": manifest["parts"] + [part],
-            "batches": self._with_batch(manifest, batch_id, {**(meta or {}), "part": part})})
+        self._write(df, "append", by_position, batch_id, meta)
         return True
 
-    def read_batches(self, batch_ids: Sequence[str]) -> DataFrame:
-        """Rows added by the given committed appends only."""
-        batches = self.batches()
-        parts = [batches[b]["part"] for b in batch_ids if "part" in batches.get(b, {})]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+    def record(self, batch_id: str, meta: dict) -> None:
+        """Record a batch that changes no rows (e.g. a rejected run)."""
+        self._record(max((r.state for r in self._writes(self.log())), default=-1), "note", batch_id, meta)
+
+    # -- giving up earlier states ------------------------------------------------
+    def remove_states(self, keep: int = 1) -> list[int]:
+        """Give up all but the newest ``keep`` states; returns the numbers of those removed by this call.
+
+        Rows that only removed states hold are gone from the disk afterwards, as is what a failed write left.
+        States become unreadable first and lose their files then, so that an interrupted call harms no kept
+        state, and the next one completes it.
+        """
+        if keep < 1:
+            raise ValueError("the current state has to stay")
+        log = self.log()
+        states = self.states()
+        gone = states[:-keep]
+        for state in gone:
+            self._record(state, "remove")
+        needed = {part for state in states[-keep:] for part in self._parts(log, state)}
+        cleared = {r.state for r in log if r.kind == "clear"}
+        nothing = self.spark.createDataFrame([], self.schema).coalesce(1)
+        for r in self._writes(log):
+            if r.state not in needed | cleared:
+                nothing.write.mode("overwrite").parquet(self._folder(r.state))
+                self._record(r.state, "clear")
+        if self._left_behind(states[-1] + 1):
+            nothing.write.mode("overwrite").parquet(self._folder(states[-1] + 1))
+        return gone
+
+    def _left_behind(self, state: int) -> bool:
+        """Whether a write that never finished left files."""
+        try:
+            self.spark.read.schema(self.schema).parquet(self._folder(state))
+            return True
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
 
 
 # -- table operations as functions ------------------------------------------
 def ensure_table(spark: SparkSession, location: str, schema: T.StructType,
-                 adopt: Sequence[str] = ()) -> Table:
+                 initial: DataFrame | None = None) -> Table:
     """CREATE TABLE IF NOT EXISTS: an existing table keeps its rows and definition."""
     table = Table(spark, location, schema)
-    table.ensure(adopt)
+    table.ensure(initial)
     return table
 
 
@@ -228,7 +209,7 @@ def truncate(spark: SparkSession, location: str, schema: T.StructType) -> None:
 
 
 def replace(df: DataFrame, location: str, schema: T.StructType, by_position: bool = True) -> None:
-    """Truncate and bulk-load in one commit, binding columns by position by default."""
+    """Truncate and bulk-load, binding columns by position by default."""
     Table(df.sparkSession, location, schema).replace(df, by_position=by_position)
 
 

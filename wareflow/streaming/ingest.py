@@ -7,7 +7,7 @@ and hands each micro-batch to ``foreachBatch``, which validates, numbers
 and appends it to the counter table.
 
 Exactly-once: ``foreachBatch`` is at-least-once, so each append is
-committed under its stream and batch id in the counter table's manifest; a
+recorded under its stream and batch id in the counter table's log; a
 replayed batch finds its id already committed and adds nothing.
 
 De-duplication state: every response id ever seen is kept, which is exact (a
@@ -108,5 +108,5 @@ def start_incremental_ingest(spark: SparkSession, landing_path: str, counter: Ta
 
 def streamed_rows(counter: Table) -> DataFrame:
     """Rows the stream has appended to the counter table so far."""
-    keys = [k for k in counter.batch_ids() if k.startswith("stream-")]
+    keys = [k for k in counter.batches() if k.startswith("stream-")]
     return counter.read_batches(keys)
