@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import duckdb
 import pytest
@@ -169,3 +170,30 @@ def test_reports_from_saved_records_equal_reports_from_landing(spark, data_dir,
         direct = report(spark, base).collect()
         reused = report(spark, base, records=saved).collect()
         assert sorted(map(tuple, direct)) == sorted(map(tuple, reused)), report.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_national_series_has_each_day_once(spark, data_dir, scale):
+    base = f"{data_dir}/{scale}"
+    rows = duckdb.sql(f"SELECT DISTINCT response_id, kind, fetched_at, http_status, body FROM '{base}/feed_responses.parquet' "
+                      f"JOIN '{base}/feed_endpoints.parquet' USING (url) WHERE kind LIKE 'national%'").fetchall()
+    best = {}
+    for rid, kind, fetched, status, body in rows:
+        for pos, r in enumerate(ref.verdict(status, body)[2]):
+            rank = (kind == "national_today", to_micros(r["updated_dt"]), to_micros(fetched), rid, pos)
+            best[r["txn_date"]] = max(best.get(r["txn_date"], ((False, 0, 0, -1, 0),)), (rank, kind, r), key=lambda b: b[0])
+    got = feed.national_series(spark, base).withColumn("updated_dt", F.unix_micros("updated_dt")).sort("txn_date").collect()
+    first, last = min(best), max(best)
+    assert [r.txn_date for r in got] == [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    for row in got:
+        _, kind, r = best.get(row.txn_date, (None, None, {}))
+        assert row.source == kind and row.updated_dt == (r and to_micros(r["updated_dt"]) or None)
+        assert [row[c] for c in S.COUNTERS] == [r.get(c) for c in S.COUNTERS]
+
+
+@pytest.mark.parametrize("job", [feed.records_of, feed.national_series, feed.feed_body_validation, feed.json_all_records,
+                                 feed.feed_status_summary, feed.late_landings])
+def test_no_body_is_shuffled(spark, data_dir, capsys, job):
+    job(spark, f"{data_dir}/sf0.001").explain("formatted")
+    shuffles = re.findall(r"^\(\d+\) Exchange\s*\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
+    assert shuffles and not any("body#" in columns or "_arr#" in columns or "_maps#" in columns for columns in shuffles)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.compare import spark_rows
 from wareflow import schemas as S
 from wareflow.functions.instants import to_micros
-from wareflow.plans import personnel
+from wareflow.plans import dimension_states, personnel
 
 RECODE = {"Z": "S", "S": "C"}
 
@@ -28,7 +29,8 @@ def _fetch(base, table):
     return [dict(zip(rel.columns, r)) for r in rel.fetchall()]
 
 
-def model_replay(base, variant):
+def model_replay(base, *variants):
+    """Apply the given jobs, in this order, for each extract."""
     hr, links, current = (_fetch(base, t) for t in ("hr_extract", "advisor_links", "personnel_current"))
     link_map = defaultdict(list)
     for r in links:
@@ -39,7 +41,7 @@ def model_replay(base, variant):
         for c in S.AUDIT_COLUMNS:
             r[c] = to_micros(r[c])
     runs = []
-    for ts in sorted({r["extract_ts"] for r in hr}):
+    for ts, variant in product(sorted({r["extract_ts"] for r in hr}), variants):
         run = to_micros(ts)
         ex = [r for r in hr if r["extract_ts"] == ts]
         bad = any(r[S.KEY] is None or len(_k(r[S.KEY])) > 8
@@ -101,3 +103,17 @@ def test_replay_resumes_after_the_last_recorded_run(spark, data_dir, tmp_path):
     again, _ = personnel._replay(spark, base, "direct", ws)
     assert len(dim.batches()) == versions  # nothing re-applied
     assert spark_rows(again)[1] == spark_rows(first)[1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_both_daily_jobs_share_one_table(spark, data_dir, tmp_path, scale):
+    base, ws = f"{data_dir}/{scale}", str(tmp_path / "ws")
+    final, runs = model_replay(base, "direct", "staged")
+    for day in sorted({r["extract_ts"] for r in _fetch(base, "hr_extract")}):
+        state = dimension_states.sync_daily(spark, base, run_ts=day, workspace=ws)
+    assert spark_rows(state)[1] == final
+    dimension = dimension_states._dimension(spark, "", ws)
+    assert spark_rows(personnel.run_log(dimension))[1] == runs
+    states = dimension.states()
+    again = dimension_states.sync_daily(spark, base, run_ts=day, workspace=ws)
+    assert spark_rows(again)[1] == final and dimension.states() == states

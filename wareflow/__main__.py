@@ -13,14 +13,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from wareflow.plans import feed, personnel, personnel_reports
+from wareflow.plans import dimension_states, feed, personnel, personnel_reports, staff_profiles
 from wareflow.session import build_session
 
 
 def jobs() -> dict:
     """Every job taking (spark, base_dir), by name."""
     found = {}
-    for module in (personnel, personnel_reports, feed):
+    for module in (personnel, personnel_reports, dimension_states, staff_profiles, feed):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -8,7 +8,9 @@ offset-less update times read as Asia/Bangkok wall-clock) and numbered with
 dense surrogate ids that continue the table's sequence.  Rejected responses
 are kept in a quarantine table with their verdict.
 
-Responses landed more than once (same ``response_id``) are one response.
+Responses landed more than once (same ``response_id``) are one response.  Bodies
+are parsed where they lie; copies are dropped from the small rows that come
+of it, so no body is shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from wareflow import schemas as S
 from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, converted_fields, element_maps,
                                           json_array, raw_fields, response_verdict)
 from wareflow.functions.instants import Instant, to_micros, ts_lit
-from wareflow.operators.bind import bind, small_side
+from wareflow.operators.bind import bind
 from wareflow.operators.constraints import require_not_null
 from wareflow.operators.ids import assign_ids, assign_ids_counted
 from wareflow.session import ensure_checkpoint_dir, new_workspace
@@ -106,11 +108,13 @@ QUARANTINE_COLUMNS = ["response_id", "url", "fetched_at"]
 
 
 def assess_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool = False,
-                 source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
+                 source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True,
+                 key: str | None = None) -> DataFrame:
     """Each response assessed and its records converted, in one pass over the bodies.
 
     One row per record of a loadable response and one row (``pos`` NULL) per
-    rejected response, with ``verdict`` and ``n_records``.  The result is
+    rejected response, with ``verdict`` and ``n_records``; responses equal in
+    ``key`` (one of ``keep``) count once.  The result is
     checkpointed, so the bodies are parsed once however many outputs (the
     records, the quarantine, the id numbering) read it.
     """
@@ -121,9 +125,8 @@ def assess_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool
     ok = F.col("verdict") == "ok"
     rows = classified.select(*keep, "verdict", "n_records",
                              F.posexplode_outer(F.when(ok, maps)).alias("pos", "_m"))
-    return (rows.select(*keep, "verdict", "n_records", "pos",
-                        *converted_fields(F.col("_m"), source_tz))
-            .checkpoint(eager=True))
+    found = rows.select(*keep, "verdict", "n_records", "pos", *converted_fields(F.col("_m"), source_tz))
+    return (found if key is None else found.dropDuplicates([key, "pos"])).checkpoint(eager=True)
 
 
 def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, run_ts: Instant,
@@ -144,12 +147,13 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
     counter.ensure()
     # A batch load appends again when rerun; only an explicit id makes it idempotent.
     batch_id = batch_id or f"load-{to_micros(run_ts)}-{uuid.uuid4().hex[:12]}"
-    distinct = responses.dropDuplicates([key]) if dedup else responses
     keep = [c for c in order_by if c != "pos"]
+    if dedup and key not in keep:
+        keep.append(key)
     if quarantine is not None:
         keep += [c for c in QUARANTINE_COLUMNS if c not in keep]
-    assessed = assess_batch(distinct, keep, first_only=first_only, source_tz=source_tz,
-                            check_status=check_status)
+    assessed = assess_batch(responses, keep, first_only=first_only, source_tz=source_tz,
+                            check_status=check_status, key=key if dedup else None)
     records = assessed.where(F.col("verdict") == "ok")
     start = current_max_id(counter)
     rows, n = number_records(records, start, run_ts, order_by)
@@ -174,6 +178,14 @@ def distinct_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_responses(responses_of(spark, base_dir))
 
 
+def verdicts_of(spark: SparkSession, base_dir: str, keep: Sequence[str] = (),
+                source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+    """``response_id``, ``keep``, ``verdict`` and ``n_records`` of each distinct response."""
+    classified = classify(responses_of(spark, base_dir), source_tz=source_tz)
+    return (classified.select("response_id", *keep, "verdict", "n_records")
+            .dropDuplicates(["response_id"]))
+
+
 def records_of(spark: SparkSession, base_dir: str, source_tz: str = DEFAULT_SOURCE_TZ,
                records: DataFrame | None = None) -> DataFrame:
     """Every converted record of every loadable distinct response.
@@ -183,8 +195,9 @@ def records_of(spark: SparkSession, base_dir: str, source_tz: str = DEFAULT_SOUR
     """
     if records is not None:
         return records
-    classified = classify(distinct_responses(spark, base_dir), source_tz=source_tz)
-    return explode_records(classified, ["response_id", "url", "fetched_at"], source_tz=source_tz)
+    classified = classify(responses_of(spark, base_dir), source_tz=source_tz)
+    found = explode_records(classified, ["response_id", "url", "fetched_at"], source_tz=source_tz)
+    return found.dropDuplicates(["response_id", "pos"])
 
 
 RECORDS = T.StructType(
@@ -221,8 +234,7 @@ def _counter_tables(spark: SparkSession, base_dir: str, label: str, workspace: s
 # ---------------------------------------------------------------------------
 def feed_body_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict and array length of every distinct landed response."""
-    return (classify(distinct_responses(spark, base_dir))
-            .select("response_id", "verdict", F.col("n_records").cast("int")))
+    return verdicts_of(spark, base_dir).select("response_id", "verdict", F.col("n_records").cast("int"))
 
 
 def ingest_all(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_RUN_TS,
@@ -271,7 +283,7 @@ def stat_rebuild(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_R
                  workspace: str | None = None) -> DataFrame:
     """Rebuild the counter table from every landed response, replacing it atomically."""
     counter, quarantine = _counter_tables(spark, base_dir, "rebuild", workspace)
-    assessed = assess_batch(distinct_responses(spark, base_dir), QUARANTINE_COLUMNS)
+    assessed = assess_batch(responses_of(spark, base_dir), QUARANTINE_COLUMNS, key="response_id")
     rows, n = number_records(assessed.where(F.col("verdict") == "ok"), 0, run_ts)
     counter.replace(rows, batch_id=f"rebuild-{to_micros(run_ts)}", meta={"max_id": n, "rows": n})
     quarantine.replace(quarantined(assessed))
@@ -280,7 +292,7 @@ def stat_rebuild(spark: SparkSession, base_dir: str, run_ts: Instant = DEFAULT_R
 
 def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids the next load would give each record: (response_id, pos, id)."""
-    assessed = assess_batch(distinct_responses(spark, base_dir), ["response_id", "fetched_at"])
+    assessed = assess_batch(responses_of(spark, base_dir), ["response_id", "fetched_at"], key="response_id")
     records = assessed.where(F.col("verdict") == "ok")
     start = _max_id(spark, base_dir)
     return assign_ids(records.select("response_id", "pos", "fetched_at"),
@@ -297,21 +309,22 @@ def _max_id(spark: SparkSession, base_dir: str) -> int:
 # ---------------------------------------------------------------------------
 def json_all_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every element of every JSON-array body as raw text fields (status not checked)."""
-    parsed = bind(distinct_responses(spark, base_dir).select("response_id", "body"),
+    parsed = bind(responses_of(spark, base_dir).select("response_id", "body"),
                   {"_arr": json_array("body")})
     rows = parsed.where(F.col("_arr").isNotNull()).select(
         "response_id", F.posexplode("_arr").alias("pos", "_e"))
     m = F.from_json("_e", "map<string,string>")
-    return rows.select("response_id", F.col("pos").cast("int"), *raw_fields(m))
+    return (rows.select("response_id", F.col("pos").cast("int"), *raw_fields(m))
+            .dropDuplicates(["response_id", "pos"]))
 
 
 def json_first_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """Element 0 of every non-empty JSON-array body as raw text fields."""
-    parsed = bind(distinct_responses(spark, base_dir).select("response_id", "body"),
+    parsed = bind(responses_of(spark, base_dir).select("response_id", "body"),
                   {"_arr": json_array("body")})
     rows = parsed.where(F.size("_arr") > 0)
     m = F.from_json(F.try_element_at("_arr", F.lit(1)), "map<string,string>")
-    return rows.select("response_id", *raw_fields(m))
+    return rows.select("response_id", *raw_fields(m)).dropDuplicates(["response_id"])
 
 
 def feed_dedup_landing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,28 +335,24 @@ def feed_dedup_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_landings(spark: SparkSession, base_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
     """Responses that reached the landing table more than an hour after the fetch."""
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    return (distinct_responses(spark, base_dir)
+    return (responses_of(spark, base_dir)
             .where(delay_us > max_delay_seconds * 1_000_000)
             .select("response_id", "url", "fetched_at", "landed_at",
-                    F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds")))
+                    F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
+            .dropDuplicates(["response_id"]))
 
 
 def _endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_named(spark, base_dir, "feed_endpoints")
 
 
-# The endpoint registry is a short list of URLs; joins against it are
-# broadcast while it stays under this many rows, and shuffled beyond.
-REGISTRY_BROADCAST_ROWS = 100_000
-
-
 def _endpoint_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return small_side(_endpoints(spark, base_dir).select("url", "kind"), REGISTRY_BROADCAST_ROWS)
+    return _endpoints(spark, base_dir).select("url", "kind")
 
 
 def feed_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Responses and records per (url, verdict), with the endpoint kind."""
-    classified = classify(distinct_responses(spark, base_dir))
+    classified = verdicts_of(spark, base_dir, ["url"])
     per = (classified.groupBy("url", "verdict")
            .agg(F.count(F.lit(1)).alias("responses"),
                 F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("records")))
@@ -358,8 +367,8 @@ def body_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000
     error about 1/accuracy) and merges sketches map-side, so a kind holding
     most responses costs no more memory than a small one.
     """
-    sized = (distinct_responses(spark, base_dir).where(F.col("body").isNotNull())
-             .select("url", F.length("body").alias("len")))
+    sized = (responses_of(spark, base_dir).where(F.col("body").isNotNull())
+             .select("response_id", "url", F.length("body").alias("len")).dropDuplicates(["response_id"]))
     kinds = _endpoint_kinds(spark, base_dir)
     joined = sized.join(kinds, "url", "left").withColumn(
         "kind", F.coalesce("kind", F.lit("unregistered")))
@@ -392,6 +401,26 @@ def area_daily_counts(spark: SparkSession, base_dir: str,
     return latest_counters(records_of(spark, base_dir, records=records))
 
 
+def national_series(spark: SparkSession, base_dir: str, daily: str = "national_today",
+                    timeline: str = "national_timeline") -> DataFrame:
+    """One row of national counters for each calendar day, without gaps.
+
+    A day's counters come from the endpoints of kind ``daily`` or, where those have none, of kind ``timeline``
+    (``source`` says which); the record updated last counts.  Days that neither reports have NULLs.
+    """
+    kinds = _endpoint_kinds(spark, base_dir).where(F.col("kind").isin(daily, timeline))
+    national = classify(responses_of(spark, base_dir).join(kinds, "url"))
+    # Copies of a response can't change a maximum, so they need not be dropped first.
+    rank = F.struct((F.col("kind") == daily).alias("_daily"), "updated_dt", "fetched_at", "response_id", "pos",
+                    *S.COUNTERS, F.col("kind").alias("source"))
+    days = (explode_records(national, ["response_id", "fetched_at", "kind"])
+            .groupBy("txn_date").agg(F.max(rank).alias("_r")))
+    span = days.agg(F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("txn_date"))
+    return calendar.join(days, "txn_date", "left").select(
+        "txn_date", *[F.col("_r")[c].alias(c) for c in [*S.COUNTERS, "updated_dt", "source"]])
+
+
 def counter_revisions(spark: SparkSession, base_dir: str,
                       records: DataFrame | None = None) -> DataFrame:
     """(url, day) groups reported with more than one distinct tuple of counters."""
@@ -542,7 +571,7 @@ def feed_daily_health(spark: SparkSession, base_dir: str,
     how many would load, how many records they carry, and the longest time
     between fetch and landing (seconds, rounded down).
     """
-    assessed = classify(distinct_responses(spark, base_dir), source_tz=local_tz)
+    assessed = verdicts_of(spark, base_dir, ["url", "fetched_at", "landed_at"], source_tz=local_tz)
     day = F.to_date(F.convert_timezone(None, F.lit(local_tz), F.col("fetched_at")))
     delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / 1_000_000)
     ok = F.col("verdict") == "ok"

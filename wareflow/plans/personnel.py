@@ -278,8 +278,7 @@ def _sizes() -> list[Column]:
 
 def fill_dimension(dimension: Table, initial: DataFrame) -> None:
     """Create the stored dimension from ``initial`` if it is absent."""
-    seen = Observation()
-    dimension.ensure(as_dimension(initial).observe(seen, *_sizes()), meta=lambda: seen.get)
+    dimension.ensure(as_dimension(initial))
 
 
 def replay_syncs(hr: DataFrame, initial: DataFrame, *, variant: str, dimension: Table,

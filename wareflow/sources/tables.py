@@ -12,8 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +40,15 @@ class Table:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self._has_log = False
 
     # -- what has been written -------------------------------------------------
     def log(self) -> list[Row]:
         """One row for each finished write, oldest first; none if there is no table."""
-        try:
-            rows = self.spark.read.schema(LOG).parquet(f"{self.location}/log").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        if not self._has_log:  # Spark creates it only where there is none
+            self.spark.createDataFrame([], LOG).coalesce(1).write.mode("ignore").parquet(f"{self.location}/log")
+            self._has_log = True
+        rows = self.spark.read.schema(LOG).parquet(f"{self.location}/log").coalesce(1).collect()
         order = {"remove": 1, "clear": 2}
         return sorted(rows, key=lambda r: (order.get(r.kind, 0), r.state, r.kind != "note"))
 
@@ -79,6 +77,10 @@ class Table:
         """Finished batches and what was recorded for each."""
         return {r.batch: json.loads(r.meta) for r in self.log() if r.batch is not None}
 
+    def history(self) -> list[tuple[int, str, dict]]:
+        """Every state ever stored, removed ones included: number, 'replace' or 'append', and what was recorded."""
+        return [(r.state, r.kind, json.loads(r.meta)) for r in self._writes(self.log())]
+
     def current_meta(self) -> list[dict]:
         """What was recorded with the writes that the current rows come from."""
         log = self.log()
@@ -114,18 +116,20 @@ class Table:
     # -- writing ---------------------------------------------------------------
     def _write(self, df: DataFrame, kind: str, by_position: bool, batch_id: str | None, meta: Meta) -> int:
         state = max((r.state for r in self._writes(self.log())), default=-1) + 1
-        conform_to(df, self.schema, by_position).write.mode("overwrite").parquet(self._folder(state))
-        self._record(state, kind, batch_id, meta() if callable(meta) else meta)
+        written = Observation()
+        rows = conform_to(df, self.schema, by_position).observe(written, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").parquet(self._folder(state))
+        self._record(state, kind, batch_id, {**written.get, **((meta() if callable(meta) else meta) or {})})
         return state
 
-    def ensure(self, initial: DataFrame | None = None, meta: Meta = None) -> bool:
+    def ensure(self, initial: DataFrame | None = None) -> bool:
         """Create the table if absent, with the rows of ``initial``; an existing table is left as it is.
 
         Returns True when this call created the table.
         """
         if self.exists():
             return False
-        self.replace(self.spark.createDataFrame([], self.schema) if initial is None else initial, meta=meta)
+        self.replace(self.spark.createDataFrame([], self.schema) if initial is None else initial)
         return True
 
     def replace(self, df: DataFrame, by_position: bool = False,
@@ -167,8 +171,8 @@ class Table:
         """
         if keep < 1:
             raise ValueError("the current state has to stay")
-        log = self.log()
-        states = self.states()
+        self.ensure()
+        log, states = self.log(), self.states()
         gone = states[:-keep]
         for state in gone:
             self._record(state, "remove")
@@ -179,20 +183,9 @@ class Table:
             if r.state not in needed | cleared:
                 nothing.write.mode("overwrite").parquet(self._folder(r.state))
                 self._record(r.state, "clear")
-        if self._left_behind(states[-1] + 1):
-            nothing.write.mode("overwrite").parquet(self._folder(states[-1] + 1))
+        nothing.write.mode("overwrite").parquet(self._folder(states[-1] + 1))  # where a failed write may have left files
         return gone
 
-    def _left_behind(self, state: int) -> bool:
-        """Whether a write that never finished left files."""
-        try:
-            self.spark.read.schema(self.schema).parquet(self._folder(state))
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
 
 # -- table operations as functions ------------------------------------------
 def ensure_table(spark: SparkSession, location: str, schema: T.StructType,
