@@ -90,6 +90,12 @@ def test_ids_are_dense_and_follow_the_order(spark, partitions):
     assert [r.id for r in ordered] == list(range(42, 42 + 3000))
 
 
+def test_the_plan_does_not_grow_with_the_partitions(spark):
+    sizes = [assign_ids(spark.range(300), ["id"], 0, id_col="n", num_partitions=n)._jdf.queryExecution().optimizedPlan().toString().count("\n")
+             for n in (2, 40)]
+    assert sizes[0] == sizes[1]
+
+
 def test_ids_on_empty_input(spark):
     df = spark.range(0).select(F.col("id").alias("k"))
     assert assign_ids(df, ["k"], start=5).count() == 0

@@ -5,8 +5,8 @@ A global ``row_number()`` pulls every row into one task.  Instead:
 1. range-partition the rows on the order columns and sort each partition,
    so partition ``p`` holds a contiguous slice of the global order;
 2. number rows inside each partition (position in the sorted partition);
-3. count rows per partition (one small row per partition), turn the counts
-   into starting offsets on the driver, and add them back as a literal map.
+3. count rows per partition, turn the counts into a table of starting offsets
+   (one small row per partition), and join it back.
 
 The range-partitioned rows are checkpointed before counting, so the counts
 and the numbering see exactly the same partitions.  The work and memory per
@@ -16,6 +16,7 @@ task stay bounded by the partition size, whatever the total row count.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +49,9 @@ def assign_ids_counted(df: DataFrame, order_by: Sequence[Column | str], start: i
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
               .checkpoint(eager=True))
-    counts = sorted((r["_pid"], r["n"]) for r in
-                    ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    pairs: list[Column] = []
-    offset = 0
-    for pid, cnt in counts:
-        pairs += [F.lit(pid), F.lit(offset).cast("bigint")]
-        offset += cnt
-    if not pairs:
-        return ranged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint")), 0
-    offsets = F.create_map(*pairs)
-    ident = F.lit(start).cast("bigint") + offsets[F.col("_pid")] + F.col("_pos") + F.lit(1)
-    return ranged.withColumn(id_col, ident).drop("_pid", "_pos"), offset
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).sort("_pid").collect()
+    ends = list(accumulate((r["n"] for r in counts), initial=0))
+    offsets = spark.createDataFrame([(r["_pid"], before) for r, before in zip(counts, ends)], "_pid int, _before bigint")
+    ident = F.lit(start).cast("bigint") + F.col("_before") + F.col("_pos") + F.lit(1)
+    numbered = ranged.join(F.broadcast(offsets), "_pid").withColumn(id_col, ident)
+    return numbered.select(*df.columns, id_col), ends[-1]
