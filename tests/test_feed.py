@@ -193,7 +193,14 @@ def test_national_series_has_each_day_once(spark, data_dir, scale):
 
 @pytest.mark.parametrize("job", [feed.records_of, feed.national_series, feed.feed_body_validation, feed.json_all_records,
                                  feed.feed_status_summary, feed.late_landings])
-def test_no_body_is_shuffled(spark, data_dir, capsys, job):
-    job(spark, f"{data_dir}/sf0.001").explain("formatted")
+def test_no_body_is_shuffled(spark, data_dir, tmp_path, capsys, job):
+    for name, files in (("feed_responses", 40), ("feed_endpoints", 1)):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(files).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # so that each small file is a piece of its own
+    try:
+        job(spark, str(tmp_path)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
     shuffles = re.findall(r"^\(\d+\) Exchange\s*\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
     assert shuffles and not any("body#" in columns or "_arr#" in columns or "_maps#" in columns for columns in shuffles)

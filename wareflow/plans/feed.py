@@ -50,6 +50,16 @@ def dedup_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per ``key`` among rows that come from copies of a response.
+
+    Copies are equal throughout, so texts can join the key: what is left to carry has a fixed width, which Spark
+    aggregates by hashing instead of sorting.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in key]
+    return rows.dropDuplicates([*key, *texts])
+
+
 def classify(responses: DataFrame, *, first_only: bool = False,
              source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
     """Add ``verdict``, ``n_records`` and the parsed ``_maps`` column.
@@ -126,7 +136,7 @@ def assess_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool
     rows = classified.select(*keep, "verdict", "n_records",
                              F.posexplode_outer(F.when(ok, maps)).alias("pos", "_m"))
     found = rows.select(*keep, "verdict", "n_records", "pos", *converted_fields(F.col("_m"), source_tz))
-    return (found if key is None else found.dropDuplicates([key, "pos"])).checkpoint(eager=True)
+    return (found if key is None else drop_copies(found, key, "pos")).checkpoint(eager=True)
 
 
 def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, run_ts: Instant,
@@ -169,21 +179,26 @@ def load_batch(responses: DataFrame, counter: Table, quarantine: Table | None, r
 # Inputs
 # ---------------------------------------------------------------------------
 def responses_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landing table, as landed (repeated landings included)."""
-    return read_named(spark, base_dir, "feed_responses")
+    """The landing table, as landed (repeated landings included), ready to be parsed on all cores.
+
+    Landed files are parsed where they lie.  Only a table in fewer pieces than there are cores, such as a single
+    small file, is dealt out first.
+    """
+    landed = read_named(spark, base_dir, "feed_responses")
+    cores = spark.sparkContext.defaultParallelism
+    return landed if landed.rdd.getNumPartitions() >= cores else landed.repartition(cores, "response_id")
 
 
 def distinct_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landing table with one row per response id."""
-    return dedup_responses(responses_of(spark, base_dir))
+    return dedup_responses(read_named(spark, base_dir, "feed_responses"))
 
 
 def verdicts_of(spark: SparkSession, base_dir: str, keep: Sequence[str] = (),
                 source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
     """``response_id``, ``keep``, ``verdict`` and ``n_records`` of each distinct response."""
     classified = classify(responses_of(spark, base_dir), source_tz=source_tz)
-    return (classified.select("response_id", *keep, "verdict", "n_records")
-            .dropDuplicates(["response_id"]))
+    return drop_copies(classified.select("response_id", *keep, "verdict", "n_records"), "response_id")
 
 
 def records_of(spark: SparkSession, base_dir: str, source_tz: str = DEFAULT_SOURCE_TZ,
@@ -197,7 +212,7 @@ def records_of(spark: SparkSession, base_dir: str, source_tz: str = DEFAULT_SOUR
         return records
     classified = classify(responses_of(spark, base_dir), source_tz=source_tz)
     found = explode_records(classified, ["response_id", "url", "fetched_at"], source_tz=source_tz)
-    return found.dropDuplicates(["response_id", "pos"])
+    return drop_copies(found, "response_id", "pos")
 
 
 RECORDS = T.StructType(
@@ -335,7 +350,7 @@ def feed_dedup_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_landings(spark: SparkSession, base_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
     """Responses that reached the landing table more than an hour after the fetch."""
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    return (responses_of(spark, base_dir)
+    return (read_named(spark, base_dir, "feed_responses")
             .where(delay_us > max_delay_seconds * 1_000_000)
             .select("response_id", "url", "fetched_at", "landed_at",
                     F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
@@ -367,7 +382,7 @@ def body_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000
     error about 1/accuracy) and merges sketches map-side, so a kind holding
     most responses costs no more memory than a small one.
     """
-    sized = (responses_of(spark, base_dir).where(F.col("body").isNotNull())
+    sized = (read_named(spark, base_dir, "feed_responses").where(F.col("body").isNotNull())
              .select("response_id", "url", F.length("body").alias("len")).dropDuplicates(["response_id"]))
     kinds = _endpoint_kinds(spark, base_dir)
     joined = sized.join(kinds, "url", "left").withColumn(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 # ``kind``: 'replace' and 'append' add a state, 'note' records a batch without rows, 'remove' ends a state's
 # readability, and 'clear' says that its files are gone.
-LOG = "state bigint, kind string, batch string, meta string"
+LOG = {"state": "bigint", "kind": "string", "batch": "string", "meta": "string"}
 
 Meta = dict | Callable[[], dict] | None
 
@@ -46,15 +46,22 @@ class Table:
     def log(self) -> list[Row]:
         """One row for each finished write, oldest first; none if there is no table."""
         if not self._has_log:  # Spark creates it only where there is none
-            self.spark.createDataFrame([], LOG).coalesce(1).write.mode("ignore").parquet(f"{self.location}/log")
+            self._entry(0, "", None, {}).limit(0).write.mode("ignore").parquet(f"{self.location}/log")
             self._has_log = True
-        rows = self.spark.read.schema(LOG).parquet(f"{self.location}/log").coalesce(1).collect()
+        rows = self.spark.read.schema(", ".join(f"{c} {t}" for c, t in LOG.items())).parquet(f"{self.location}/log").coalesce(1).collect()
         order = {"remove": 1, "clear": 2}
         return sorted(rows, key=lambda r: (order.get(r.kind, 0), r.state, r.kind != "note"))
 
     def _record(self, state: int, kind: str, batch: str | None = None, meta: dict | None = None) -> None:
-        row = (state, kind, batch, json.dumps(meta or {}, sort_keys=True))
-        self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(f"{self.location}/log")
+        self._entry(state, kind, batch, meta or {}).write.mode("append").parquet(f"{self.location}/log")
+
+    def _entry(self, state: int, kind: str, batch: str | None, meta: dict) -> DataFrame:
+        values = (state, kind, batch, json.dumps(meta, sort_keys=True))
+        return self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(t).alias(c) for v, (c, t) in zip(values, LOG.items(), strict=True)])
+
+    def _nothing(self) -> DataFrame:
+        """No rows of the table's schema."""
+        return self.spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     @staticmethod
     def _writes(log: list[Row]) -> list[Row]:
@@ -98,7 +105,7 @@ class Table:
 
     def _rows(self, parts: Sequence[int]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
+            return self._nothing()
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
     def read(self, state: int | None = None) -> DataFrame:
@@ -114,8 +121,9 @@ class Table:
         return self._rows([r.state for r in self._writes(self.log()) if r.batch in set(batch_ids)])
 
     # -- writing ---------------------------------------------------------------
-    def _write(self, df: DataFrame, kind: str, by_position: bool, batch_id: str | None, meta: Meta) -> int:
-        state = max((r.state for r in self._writes(self.log())), default=-1) + 1
+    def _write(self, df: DataFrame, kind: str, by_position: bool, batch_id: str | None, meta: Meta,
+               log: list[Row] | None = None) -> int:
+        state = max((r.state for r in self._writes(self.log() if log is None else log)), default=-1) + 1
         written = Observation()
         rows = conform_to(df, self.schema, by_position).observe(written, F.count(F.lit(1)).alias("rows"))
         rows.write.mode("overwrite").parquet(self._folder(state))
@@ -129,7 +137,7 @@ class Table:
         """
         if self.exists():
             return False
-        self.replace(self.spark.createDataFrame([], self.schema) if initial is None else initial)
+        self.replace(self._nothing() if initial is None else initial)
         return True
 
     def replace(self, df: DataFrame, by_position: bool = False,
@@ -143,7 +151,7 @@ class Table:
 
     def truncate(self) -> None:
         """Remove every row; the table and its record of batches stay."""
-        self.replace(self.spark.createDataFrame([], self.schema))
+        self.replace(self._nothing())
 
     def append(self, df: DataFrame, batch_id: str | None = None,
                by_position: bool = False, meta: dict | None = None) -> bool:
@@ -152,9 +160,10 @@ class Table:
         A ``batch_id`` that was appended before adds nothing, so a replayed batch is harmless.  Returns
         False when skipped.
         """
-        if batch_id is not None and batch_id in self.batches():
+        log = self.log()
+        if batch_id is not None and any(r.batch == batch_id for r in log):
             return False
-        self._write(df, "append", by_position, batch_id, meta)
+        self._write(df, "append", by_position, batch_id, meta, log)
         return True
 
     def record(self, batch_id: str, meta: dict) -> None:
@@ -178,7 +187,7 @@ class Table:
             self._record(state, "remove")
         needed = {part for state in states[-keep:] for part in self._parts(log, state)}
         cleared = {r.state for r in log if r.kind == "clear"}
-        nothing = self.spark.createDataFrame([], self.schema).coalesce(1)
+        nothing = self._nothing()
         for r in self._writes(log):
             if r.state not in needed | cleared:
                 nothing.write.mode("overwrite").parquet(self._folder(r.state))
