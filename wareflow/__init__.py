@@ -7,7 +7,7 @@ typed, append-only tables, in batch or incrementally with Structured
 Streaming.
 
 Layout:
-  sources/    readers and writers: Parquet, JDBC, HTTP fetch, manifest tables
+  sources/    readers and writers: Parquet, JDBC, HTTP fetch, tables that keep earlier states
   functions/  column expressions: key padding, type conformance, JSON fields
   operators/  DataFrame -> DataFrame building blocks: merge, checks, ids
   plans/      the personnel and feed jobs built from the operators
