@@ -32,20 +32,21 @@ BLOCK = 256
 CLEAR_SCORE, CLEAR_LETTERS = 0.3, 100  # from here on the language found outweighs a label
 
 
-def training_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
+def training_sample(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     rows: int = ROWS_PER_LANGUAGE, chars: int = CHARS_PER_ROW) -> tuple[tuple[str, str], ...]:
-    """At most ``rows`` texts of each language as one string, chosen by the hash of ``key``.
+    """At most ``rows`` different texts of each language as one string, chosen by their hashes.
 
     Texts of up to ``chars`` characters come first; a longer one, taken only where those run
     out, counts with its first ``chars``.  So the sample, and with it the model, has a fixed
     size per language.  Rows without a language or a letter are left out.
     """
-    at = Window.partitionBy("lang").orderBy("long", "pick", "text")
-    picked = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("whole"), F.xxhash64(F.col(key)).alias("pick"))
-              .where(F.col("lang").isNotNull() & F.col("whole").rlike(r"\p{L}"))
-              .select("lang", "pick", (F.length("whole") > chars).alias("long"),
-                      F.substring("whole", 1, chars).alias("text"))
-              .withColumn("rank", F.row_number().over(at)).where(F.col("rank") <= rows))
+    own = ["lang", "long", "pick"]
+    named = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("whole"))
+             .where(F.col("lang").isNotNull() & F.col("whole").rlike(r"\p{L}"))
+             .select("lang", (F.length("whole") > chars).alias("long"), F.xxhash64("whole").alias("pick"), "whole"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "pick"))
+    chosen = named.select(own).distinct().withColumn("rank", rank).where(F.col("rank") <= rows)
+    picked = named.join(chosen, own).groupBy("lang", "rank").agg(F.min(F.substring("whole", 1, chars)).alias("text"))
     found: dict[str, list[str]] = {}
     for row in picked.orderBy("lang", "rank").collect():
         found.setdefault(row["lang"], []).append(row["text"])
@@ -195,7 +196,7 @@ def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", key
     Where no row has a label, all stay without one.  Repeated keys stay repeated.
     """
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text")).where(F.col("_text").rlike(r"\p{L}"))
-    shown = identify(rows, training_sample(docs, text, lang, key), text="_text", key="_row")
+    shown = identify(rows, training_sample(docs, text, lang), text="_text", key="_row")
     label, found = F.col("_row")[lang], F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
     letters = F.length(F.regexp_replace(F.col("_row")[text], r"\P{L}+", ""))
     wrong = (label != found) & (F.col("score") >= CLEAR_SCORE) & (letters >= CLEAR_LETTERS)
