@@ -46,7 +46,8 @@ def training_sample(labelled: DataFrame, text: str = "text", lang: str = "lang",
              .select("lang", (F.length("whole") > chars).alias("long"), F.xxhash64("whole").alias("pick"), "whole"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "pick"))
     chosen = named.select(own).distinct().withColumn("rank", rank).where(F.col("rank") <= rows)
-    picked = named.join(chosen, own).groupBy("lang", "rank").agg(F.min(F.substring("whole", 1, chars)).alias("text"))
+    # a few rows for each language, so the texts stay where they lie
+    picked = named.join(F.broadcast(chosen), own).groupBy("lang", "rank").agg(F.min(F.substring("whole", 1, chars)).alias("text"))
     found: dict[str, list[str]] = {}
     for row in picked.orderBy("lang", "rank").collect():
         found.setdefault(row["lang"], []).append(row["text"])
