@@ -149,21 +149,16 @@ class Automaton:
 
     def find(self, joined: bytes) -> Iterator[tuple[int, int]]:
         """Runs of words that are accepted, as (first word, end), around each place of the anchor."""
-        at, free = joined.find(self.anchor), 0
-        while at >= 0:
-            # only the part of the text that the template can span around the anchor matters
-            number = joined.count(b" ", 0, at + 1) - 1
-            lead = joined[:at].rsplit(b" ", self.anchor_state + 1)[1:] if at else []
-            rest = joined[at + 1:at + 1 + 64 * len(self.edges)].split(b" ", len(self.edges))[:len(self.edges)]
-            words = [w for w in lead if w] + [w for w in rest if w]
-            first = number - len([w for w in lead if w])
-            for k in range(max(0, free - first), number - first + 1):
-                end = self.run(words, k)
-                if end > number - first:
-                    yield first + k, first + end
-                    free = first + end
+        places = phrase_places(joined, self.anchor)
+        words, free = joined.split() if places else [], 0
+        for number in places:
+            # a run that holds this anchor starts at most as many words before it as the template has there
+            for start in range(max(free, number - self.anchor_state), number + 1):
+                end = self.run(words, start)
+                if end > number:
+                    yield start, end
+                    free = end
                     break
-            at = joined.find(self.anchor, at + 1)
 
 
 @lru_cache(maxsize=4)
