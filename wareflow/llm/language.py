@@ -101,11 +101,13 @@ class Model:
         self.tables, self.weights = [], []
         for text in texts:
             own = self.encode(text)
-            step = suffix_automaton(own.tolist())
+            # one more state follows a letter that the sample lacks: from there, every letter starts a phrase
+            step = np.vstack([suffix_automaton(own.tolist()), np.full(CODES, -1, dtype=np.int32)])
+            fresh = np.where(step[0] < 0, len(step) - 1, step[0])
             # an entry holds the next state's row and whether a phrase ended before this letter
-            root = np.maximum(step[0], 0)
             ended = step < 0
-            table = (np.where(ended, root, step).astype(np.int32) * CODES << 1) | ended
+            ended[0] = False  # where a block starts
+            table = (np.where(step < 0, fresh, step).astype(np.int32) * CODES << 1) | ended
             table[:, CODES - 1] = 0
             self.tables.append(table.ravel().astype(np.int32))
             self.weights.append(np.log2(max(len(own), 2)))
