@@ -21,7 +21,7 @@ def test_pairs_at_the_threshold_share_a_band():
         line = [chr(r.randint(0x4E00, 0x9000)) for _ in range(90)]
         pairs += ["".join(line).encode(), "".join([*line[:30], "a", *line[31:60], "b", *line[61:]]).encode()]
     assert 0.79 < similarity(pairs[0].decode(), pairs[1].decode()) < 0.81
-    bands = lines.signatures(pairs)
+    bands = lines.signatures(pairs)[:, :lines.BANDS]
     assert (bands[::2] == bands[1::2]).any(axis=1).all()
 
 
@@ -30,3 +30,17 @@ def test_short_lines_with_one_changed_character_are_similar():
     han = "".join(chr(0x4E00 + 7 * i) for i in range(45))
     for line in (latin, han):
         assert len(line) == 45 and similarity(line, line[:20] + "#" + line[21:]) >= 0.8
+
+
+def test_prints_keep_similar_lines_and_tell_others_apart():
+    r = random.Random(7)
+    texts = ["".join(r.choices("abcdefgh ", k=90)) for _ in range(2000)]
+    near = [f"{t[:30]}#{t[31:60]}#{t[61:]}" for t in texts]
+    halves = [lines.signatures([t.encode() for t in side])[:, lines.BANDS:] for side in (texts, near)]
+
+    def apart(a, b):
+        return np.bitwise_count(a ^ b).sum(axis=1)
+
+    assert 0.78 < similarity(texts[0], near[0]) < 0.82
+    assert (apart(*halves) <= lines.bits_apart(80)).all()
+    assert (apart(halves[0][1:], halves[0][:-1]) > lines.bits_apart(80)).mean() > 0.99

@@ -4,14 +4,16 @@ A line is the set of its shingles: the 5 characters from each character on, with
 So two lines that differ in one character are similar from 45 characters on, in any script.  128 hash
 functions each keep the smallest value that a line's shingles have.  Four of these values make a band,
 and lines that agree in one of 32 bands are candidates, which two lines with a similarity of 0.8 miss
-once in twenty million times.  Candidates are compared on their full sets, and similar lines form
-groups.  The first line of each group stays, by document and position.
+once in twenty million times.  One bit of each of the 128 values makes a print of the line; candidates
+whose prints differ far more than those of similar lines go at once.  The others are compared on their
+full sets, and similar lines form groups.  The first line of each group stays, by document and position.
 
 Signatures are worked out over Arrow batches where the texts lie, once for equal lines of a batch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import md5
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.batches import sliced
-from wareflow.llm.linking import groups, remaining_pairs, saved
+from wareflow.llm.linking import components, groups, remaining_pairs, saved
 from wareflow.llm.near_dup import LISTED, compare_all
 from wareflow.operators.bind import bind
 
@@ -31,6 +33,7 @@ SHINGLE = 5  # characters; shorter ones are shared by long lines that have nothi
 BANDS, PER_BAND = 32, 4
 BANDS_DEALT = 4  # bands shuffled at a time, to need less disk
 PERCENT = 80
+PRINT = ("print_a", "print_b")  # 64 bits each
 _RANDOM = np.random.Generator(np.random.PCG64(8_024)).integers(0, 2**32, (2, BANDS * PER_BAND), dtype=np.uint32)
 _FACTOR, _SHIFT = _RANDOM[0] | np.uint32(1), _RANDOM[1]
 _PRIME = np.uint64(0x9E3779B185EBCA87)
@@ -53,25 +56,28 @@ def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _bands(lines: list[bytes]) -> np.ndarray:
-    """One row of ``BANDS`` values for each line; no line may be empty."""
+    """One row of ``BANDS`` values and the two halves of the print for each line; no line may be empty."""
     values, starts, ends = shingles(lines)
     mixed = ((values ^ (values >> np.uint64(32))) * _PRIME >> np.uint64(32)).astype(np.uint32)
     edges = np.stack([starts, ends], axis=1).ravel()
     held = np.empty_like(mixed)
-    out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
+    out = np.tile(np.r_[np.arange(BANDS), 0, 0].astype(np.uint64), (len(lines), 1))
     for k, (factor, shift) in enumerate(zip(_FACTOR, _SHIFT, strict=True)):
         np.multiply(mixed, factor, out=held)
         np.add(held, shift, out=held)
         band = out[:, k // PER_BAND]
-        band += np.minimum.reduceat(held, edges)[::2]
+        least = np.minimum.reduceat(held, edges)[::2]
+        half = out[:, BANDS + k // 64]
+        half += half + (least * np.uint32(0x9E3779B1) >> np.uint32(31))
+        band += least
         band *= _PRIME
         band ^= band >> np.uint64(29)
     return out
 
 
 def signatures(lines: list[bytes]) -> np.ndarray:
-    """Band values of each line, in pieces of bounded size."""
-    parts, start, total = [np.empty((0, BANDS), dtype=np.uint64)], 0, 0
+    """Band values and print of each line, worked out in pieces of bounded size."""
+    parts, start, total = [np.empty((0, BANDS + len(PRINT)), dtype=np.uint64)], 0, 0
     for i, line in enumerate(lines):
         if i > start and total + len(line) > _TOGETHER:
             parts.append(_bands(lines[start:i]))
@@ -83,9 +89,9 @@ def signatures(lines: list[bytes]) -> np.ndarray:
 
 
 def index_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc``, ``pos``, ``id`` and ``bands`` of every line that is not blank.
+    """``doc``, ``pos``, ``id``, ``bands`` and print of every line that is not blank.
 
-    ``id`` is the MD5 of the line.  Of equal lines in a batch only the first has ``bands``.
+    ``id`` is the MD5 of the line.  Of equal lines in a batch only the first has ``bands`` and a print.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -98,14 +104,18 @@ def index_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                 first.setdefault(name, i)
             has = np.zeros(len(ids) + 1, dtype=np.int32)
             has[np.fromiter(first.values(), np.int64, len(first)) + 1] = BANDS
-            bands = signatures([lines[i] for i in first.values()]).view(np.int64).ravel()
+            own = signatures([lines[i] for i in first.values()]).view(np.int64)
+            at = np.full(len(ids), -1)
+            at[list(first.values())] = np.arange(len(first))
+            prints = [pa.array(np.append(own[:, BANDS + h], 0)[at], mask=at < 0) for h in range(len(PRINT))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(positions, pa.int32()), pa.array(ids, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum(has, dtype=np.int32)), pa.array(bands))],
-                names=["doc", "pos", "id", "bands"])
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(has, dtype=np.int32)), pa.array(own[:, :BANDS].ravel())), *prints],
+                names=["doc", "pos", "id", "bands", *PRINT])
 
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc {rows.schema[0].dataType.simpleString()}, pos int, id binary, bands array<bigint>")
+    return rows.mapInArrow(run, f"doc {rows.schema[0].dataType.simpleString()}, pos int, id binary, bands array<bigint>, "
+                                "print_a bigint, print_b bigint")
 
 
 def _line_sets(texts: DataFrame) -> DataFrame:
@@ -124,6 +134,12 @@ def _line_set(line: bytes) -> np.ndarray:
     return own[np.concatenate([[True], own[1:] != own[:-1]])]
 
 
+def bits_apart(percent: int) -> int:
+    """Most bits in which the prints of similar lines differ: six standard deviations above the mean at the threshold."""
+    count, chance = BANDS * PER_BAND, (1 - percent / 100) / 2
+    return math.ceil(count * chance + 6 * math.sqrt(count * chance * (1 - chance)))
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT) -> DataFrame:
     """Every line that stays out because its group has an earlier one: ``doc`` and ``pos``.
 
@@ -134,13 +150,23 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     number = F.xxhash64("id")
 
     def shared(first: int) -> DataFrame:
-        bands = lines.select("id", F.explode(F.slice("bands", first + 1, BANDS_DEALT)).alias("bucket"))
-        full = (bands.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"))
-                .where("low != high").select("bucket"))
-        return saved(bands.join(full, "bucket").distinct(), "buckets")
-
-    members = reduce(DataFrame.union, map(shared, range(0, BANDS, BANDS_DEALT)))
-    wanted = members.select("id").distinct()
+        bands = lines.select(F.explode(F.slice("bands", first + 1, BANDS_DEALT)).alias("bucket"), "id", *PRINT)
+        full = (bands.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("n"))
+                .where("low != high").select("bucket", (F.col("n") > LISTED).alias("large")))
+        return saved(bands.join(full, "bucket"), "buckets")
+
+    def near(members: DataFrame) -> DataFrame:
+        """Pairs in buckets of at most ``LISTED`` lines whose prints are close enough."""
+        one = members.where("not large").drop("large")
+        two = one.toDF("bucket", "b", "other_a", "other_b")
+        apart = F.bit_count(F.col("print_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("print_b").bitwiseXOR(F.col("other_b")))
+        met = one.join(two, "bucket").where((F.col("id") < F.col("b")) & (apart <= bits_apart(percent)))
+        return met.select(F.col("id").alias("a"), "b").distinct()
+
+    dealt = [shared(first) for first in range(0, BANDS, BANDS_DEALT)]
+    pairs = saved(reduce(DataFrame.union, map(near, dealt)).distinct(), "line-pairs")
+    members = saved(reduce(DataFrame.union, dealt).where("large").select("bucket", "id").distinct(), "large-buckets")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct()
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
                   .join(wanted, "id").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
@@ -163,7 +189,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         sets = saved(_line_sets(texts.join(large.select("id").distinct(), "id")), "line-sets")
         return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(compare_all(large, sets, percent))
 
-    roots = groups(members, similar, rest)
+    links = similar(pairs).union(groups(members, similar, rest).select("root", "id"))
+    roots = components(links)
     in_groups = roots.select("id", "root").union(roots.select("root", "root")).distinct()
     copied = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
     more = copied.join(in_groups, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
