@@ -44,3 +44,25 @@ def test_prints_keep_similar_lines_and_tell_others_apart():
     assert 0.78 < similarity(texts[0], near[0]) < 0.82
     assert (apart(*halves) <= lines.bits_apart(80)).all()
     assert (apart(halves[0][1:], halves[0][:-1]) > lines.bits_apart(80)).mean() > 0.99
+
+
+def test_lines_dropped_equal_those_of_a_plain_comparison(spark):
+    r, rows = random.Random(3), []
+    for group in range(12):
+        line = "".join(r.choices("abcdefghij ", k=120))
+        for _ in range(r.choice([1, 2, 5, 80])):  # chains: each line is an altered copy of the one before it
+            rows.append(line)
+            at = r.randrange(120)
+            line = line[:at] + r.choice("xyz") + line[at + 1:]
+    r.shuffle(rows)
+    docs = [(i, "\n".join(rows[i * 4:i * 4 + 4])) for i in range(-(-len(rows) // 4))]
+    group = list(range(len(rows)))
+    sets = [set(lines._line_set(x.encode()).tolist()) for x in rows]
+    for b in range(len(rows)):
+        for a in range(b):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    expected = {(i // 4, i % 4) for i, g in enumerate(group) if g != i}
+    got = lines.repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert len(got) == len(expected) and {(x.doc, x.pos) for x in got} == expected

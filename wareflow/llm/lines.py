@@ -166,7 +166,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     dealt = [shared(first) for first in range(0, BANDS, BANDS_DEALT)]
     pairs = saved(reduce(DataFrame.union, map(near, dealt)).distinct(), "line-pairs")
     members = saved(reduce(DataFrame.union, dealt).where("large").select("bucket", "id").distinct(), "large-buckets")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct()
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct(), "wanted-lines")
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
                   .join(wanted, "id").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
@@ -189,8 +189,13 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         sets = saved(_line_sets(texts.join(large.select("id").distinct(), "id")), "line-sets")
         return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(compare_all(large, sets, percent))
 
-    links = similar(pairs).union(groups(members, similar, rest).select("root", "id"))
-    roots = components(links)
+    # each line meets its first partner; of the other pairs, only those are compared that could join two groups
+    stars = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    found = components(similar(stars).union(groups(members, similar, rest).select("root", "id")))
+    ends = [found.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")]
+    between = (pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
+               .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    roots = components(similar(between.join(stars, ["a", "b"], "left_anti")).union(found.select("root", "id")))
     in_groups = roots.select("id", "root").union(roots.select("root", "root")).distinct()
     copied = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
     more = copied.join(in_groups, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
