@@ -33,6 +33,7 @@ SHINGLE = 5  # characters; shorter ones are shared by long lines that have nothi
 BANDS, PER_BAND = 32, 4
 BANDS_DEALT = 4  # bands shuffled at a time, to need less disk
 PERCENT = 80
+COMPARED = 8192  # lines of a bucket whose prints one task compares with all others there
 PRINT = ("print_a", "print_b")  # 64 bits each
 _RANDOM = np.random.Generator(np.random.PCG64(8_024)).integers(0, 2**32, (2, BANDS * PER_BAND), dtype=np.uint32)
 _FACTOR, _SHIFT = _RANDOM[0] | np.uint32(1), _RANDOM[1]
@@ -155,17 +156,18 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
                 .where("low != high").select("bucket", (F.col("n") > LISTED).alias("large")))
         return saved(bands.join(full, "bucket"), "buckets")
 
+    apart = sum(F.bit_count(F.col(own).bitwiseXOR(F.col(f"other_{own}"))) for own in PRINT)
+    close = apart <= bits_apart(percent)
+
     def near(members: DataFrame) -> DataFrame:
         """Pairs in buckets of at most ``LISTED`` lines whose prints are close enough."""
         one = members.where("not large").drop("large")
-        two = one.toDF("bucket", "b", "other_a", "other_b")
-        apart = F.bit_count(F.col("print_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("print_b").bitwiseXOR(F.col("other_b")))
-        met = one.join(two, "bucket").where((F.col("id") < F.col("b")) & (apart <= bits_apart(percent)))
-        return met.select(F.col("id").alias("a"), "b").distinct()
+        two = one.toDF("bucket", "b", *(f"other_{c}" for c in PRINT))
+        return one.join(two, "bucket").where((F.col("id") < F.col("b")) & close).select(F.col("id").alias("a"), "b").distinct()
 
     dealt = [shared(first) for first in range(0, BANDS, BANDS_DEALT)]
     pairs = saved(reduce(DataFrame.union, map(near, dealt)).distinct(), "line-pairs")
-    members = saved(reduce(DataFrame.union, dealt).where("large").select("bucket", "id").distinct(), "large-buckets")
+    members = saved(reduce(DataFrame.union, dealt).where("large").drop("large").distinct(), "large-buckets")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct(), "wanted-lines")
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
@@ -184,14 +186,25 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         return both.where(alike("left", "right")).select("a", "b")
 
+    def with_partner(split: DataFrame) -> DataFrame:
+        """Rows of lines whose print is close to that of a line in another group of the bucket; no pair leaves its task."""
+        rows = (split.join(members.select("id", *PRINT).distinct(), "id")
+                .withColumn("blocks", F.ceil(F.col("n") / COMPARED)))
+        outside = rows.where("root != main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        others = rows.select("bucket", F.col("id").alias("b"), F.col("root").alias("theirs"),
+                             *(F.col(c).alias(f"other_{c}") for c in PRINT),
+                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
+        met = outside.join(others, ["bucket", "block"]).where((F.col("root") != F.col("theirs")) & close)
+        return split.join(met.select("bucket", F.explode(F.array("id", "b")).alias("id")).distinct(), ["bucket", "id"])
+
     def rest(split: DataFrame) -> DataFrame:
-        large = split.where(F.col("n") > LISTED)
+        large = saved(with_partner(split.where(F.col("n") > LISTED)), "lines-with-partners")
         sets = saved(_line_sets(texts.join(large.select("id").distinct(), "id")), "line-sets")
         return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(compare_all(large, sets, percent))
 
     # each line meets its first partner; of the other pairs, only those are compared that could join two groups
     stars = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    found = components(similar(stars).union(groups(members, similar, rest).select("root", "id")))
+    found = components(similar(stars).union(groups(members.select("bucket", "id"), similar, rest).select("root", "id")))
     ends = [found.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")]
     between = (pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
                .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
