@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wareflow import schemas as S
 from wareflow.functions.instants import collect_instants
 from wareflow.functions.keys import key_of
+from wareflow.operators.hierarchy import resolve_chains
 from wareflow.operators.merge import latest_per_key
 from wareflow.plans.personnel import staged_state
 from wareflow.sources.parquet import read_named
@@ -130,3 +131,18 @@ def department_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
     found = group_turnover(staff.select("_k", "department_code", "_at"), "_k", "department_code", "_at", n - 1)
     return found.join(F.broadcast(index), "_at").select(
         "extract_ts", "department_code", "opening", "joined", "departed", "moved_in", "moved_out", "closing")
+
+
+def hierarchy_of(staff: DataFrame) -> DataFrame:
+    """Advisor chains among ``staff``; an advisor who isn't among them counts as none."""
+    own = staff.select(F.col(S.KEY), key_of(S.KEY).alias("id"), key_of("advisor_id").alias("advisor")).checkpoint()
+    known = own.select(F.col("id").alias("advisor"), F.col("id").alias("parent"))
+    chains = resolve_chains(own.join(known, "advisor", "left").select("id", "parent"))
+    names = own.select(F.col("id").alias("top"), F.col(S.KEY).alias("top_code"))
+    return chains.join(names, "top", "left").join(own.select("id", S.KEY), "id").select(
+        S.KEY, "top_code", "level", F.col("children").alias("direct_advisees"), F.col("descendants").alias("all_advisees"))
+
+
+def advisor_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who stands at the top of each active staff member's advisor chain, and how many people each has below them."""
+    return hierarchy_of(staged_state(spark, base_dir).where(F.col(S.STATUS) == S.ACTIVE))
