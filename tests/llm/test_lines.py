@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import os
 import random
+from hashlib import md5
 
 import numpy as np
 
 from wareflow.llm import lines
+from wareflow.session import checkpoint_root
 
 
 def similarity(a, b):
@@ -66,3 +70,31 @@ def test_lines_dropped_equal_those_of_a_plain_comparison(spark):
     expected = {(i // 4, i % 4) for i, g in enumerate(group) if g != i}
     got = lines.repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
     assert len(got) == len(expected) and {(x.doc, x.pos) for x in got} == expected
+
+
+def test_different_lines_leave_little_on_disk(spark):
+    def used():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in
+                   os.walk(checkpoint_root(spark).removeprefix("file:")) for name in names)
+
+    r, before = random.Random(9), used()
+    docs = [(i, "\n".join("".join(r.choices("abcdefghijklmnop ", k=80)) for _ in range(20))) for i in range(1000)]
+    assert lines.repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).count() == 0
+    assert used() - before < 100 * 20_000  # bytes a line; its band values alone have more
+
+
+def test_members_of_large_buckets_are_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LISTED", 4)
+    line = "All rights to this page are with its authors, and with nobody else in the whole wide world."
+    docs = [(i, f"{line} {i}") for i in range(60)] + [(60 + i, f"{line} 1") for i in range(9)]
+    found = lines.index_lines(spark.createDataFrame(docs, "doc_id int, text string").repartition(3))
+    rows = lines.candidates(found, lines.BAND_COLUMNS[:2], 5, 80).collect()
+    together = {}
+    for own in {text.encode() for _, text in docs}:
+        for band, value in enumerate(lines.signatures([own])[0, :4] >> np.uint64(32)):
+            together.setdefault((band, int(value)), set()).add(md5(own).digest())
+    large = {(value * 32 + band, name) for (band, value), names in together.items() if len(names) > 4 for name in names}
+    assert large and {(r.bucket, bytes(r.id)) for r in rows if r.bucket is not None} == large
+    few = {tuple(sorted(p)) for names in together.values() if len(names) <= 4 for p in itertools.combinations(names, 2)}
+    pairs = {(bytes(r.id), bytes(r.other)) for r in rows if r.bucket is None}
+    assert pairs <= few

@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import md5
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,16 +26,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.batches import sliced
-from wareflow.llm.linking import components, groups, remaining_pairs, saved
+from wareflow.llm.linking import components, groups, remaining_pairs, saved, saved_for_now
 from wareflow.llm.near_dup import LISTED, compare_all
 from wareflow.operators.bind import bind
 
 SHINGLE = 5  # characters; shorter ones are shared by long lines that have nothing else in common
 BANDS, PER_BAND = 32, 4
-BANDS_DEALT = 4  # bands shuffled at a time, to need less disk
+BAND_COLUMNS = tuple(f"bands_{k}" for k in range(BANDS // 2))
+COLUMNS_DEALT = 2  # of them at a time, to need less disk
 PERCENT = 80
 COMPARED = 8192  # lines of a bucket whose prints one task compares with all others there
+DEALT_TOGETHER = 50_000  # lines whose bands a task sorts at once
+GROUP = 200_000  # lines in the buckets that are dealt to a group, about
 PRINT = ("print_a", "print_b")  # 64 bits each
+_MEMBER = np.dtype([("bucket", np.uint64), ("high", np.uint64), ("low", np.uint64), *((name, np.uint64) for name in PRINT)])
+_FOUND = ["bucket", "id", "other", *PRINT]
 _RANDOM = np.random.Generator(np.random.PCG64(8_024)).integers(0, 2**32, (2, BANDS * PER_BAND), dtype=np.uint32)
 _FACTOR, _SHIFT = _RANDOM[0] | np.uint32(1), _RANDOM[1]
 _PRIME = np.uint64(0x9E3779B185EBCA87)
@@ -90,9 +96,10 @@ def signatures(lines: list[bytes]) -> np.ndarray:
 
 
 def index_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc``, ``pos``, ``id``, ``bands`` and print of every line that is not blank.
+    """``doc``, ``pos``, ``id``, print and bands of every line that is not blank.
 
-    ``id`` is the MD5 of the line.  Of equal lines in a batch only the first has ``bands`` and a print.
+    ``id`` is the MD5 of the line.  Each column of ``BAND_COLUMNS`` has 32 bits of two bands.  Of equal lines in
+    a batch only the first has bands and a print.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -103,20 +110,116 @@ def index_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
             first: dict[bytes, int] = {}
             for i, name in enumerate(ids):
                 first.setdefault(name, i)
-            has = np.zeros(len(ids) + 1, dtype=np.int32)
-            has[np.fromiter(first.values(), np.int64, len(first)) + 1] = BANDS
-            own = signatures([lines[i] for i in first.values()]).view(np.int64)
+            found = signatures([lines[i] for i in first.values()])
+            halves = (found[:, :BANDS] >> np.uint64(32)).astype("<u4").view("<i8")
+            own = np.concatenate([found[:, BANDS:].view(np.int64), halves], axis=1)
             at = np.full(len(ids), -1)
             at[list(first.values())] = np.arange(len(first))
-            prints = [pa.array(np.append(own[:, BANDS + h], 0)[at], mask=at < 0) for h in range(len(PRINT))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(positions, pa.int32()), pa.array(ids, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum(has, dtype=np.int32)), pa.array(own[:, :BANDS].ravel())), *prints],
-                names=["doc", "pos", "id", "bands", *PRINT])
+                 *(pa.array(np.append(column, 0)[at], mask=at < 0) for column in own.T)],
+                names=["doc", "pos", "id", *PRINT, *BAND_COLUMNS])
 
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc {rows.schema[0].dataType.simpleString()}, pos int, id binary, bands array<bigint>, "
-                                "print_a bigint, print_b bigint")
+    return rows.mapInArrow(run, f"doc {rows.schema[0].dataType.simpleString()}, pos int, id binary, "
+                           + ", ".join(f"{c} bigint" for c in (*PRINT, *BAND_COLUMNS)))
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """For each item of a sorted array, how many are equal to it."""
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
+    sizes = np.diff(np.r_[starts, len(values)])
+    return np.repeat(sizes, sizes)
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """Rows of ``_MEMBER`` by bucket and id, each once."""
+    rows = rows[np.lexsort((rows["low"], rows["high"], rows["bucket"]))]
+    names = rows[["bucket", "high", "low"]]
+    return rows[np.r_[True, names[1:] != names[:-1]][:len(rows)]]
+
+
+def _binary(high: np.ndarray, low: np.ndarray) -> pa.Array:
+    """Ids of 16 bytes from their halves."""
+    data = np.stack([high, low], axis=1).astype(">u8")
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(data), [None, pa.py_buffer(data.tobytes())]).cast(pa.binary())
+
+
+def candidates(lines: DataFrame, columns: tuple[str, ...], parts: int, percent: int) -> DataFrame:
+    """What lines have in common in the bands of ``columns``.
+
+    In buckets of at most ``LISTED`` lines: pairs ``id`` < ``other`` with close prints.  Of larger ones: their members,
+    with ``bucket`` and print.  Buckets are dealt to ``parts`` groups by their value; a task sends all that it has
+    for a group as one row.  A bucket that is large within a task already is only marked there, and its members are
+    spread over all groups, so that no group grows with a bucket.
+    """
+    bits = (BANDS - 1).bit_length()
+    edges = np.array([(k << 32 + bits) // parts for k in range(parts + 1)], dtype=np.uint64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _gathered(batches):
+            ids = np.frombuffer(b"".join(some.column("id").to_pylist()), ">u8").reshape(-1, 2)
+            rows = np.empty((len(ids), 2 * len(columns)), dtype=_MEMBER)
+            rows["high"], rows["low"] = ids[:, :1], ids[:, 1:]
+            for name in PRINT:
+                rows[name] = some.column(name).to_numpy()[:, None]
+            for k, name in enumerate(columns):
+                first = 2 * BAND_COLUMNS.index(name)
+                values = some.column(name).to_numpy().astype("<i8").view("<u4").reshape(-1, 2).astype(np.uint64)
+                rows["bucket"][:, 2 * k:2 * k + 2] = values << np.uint64(bits) | np.arange(first, first + 2, dtype=np.uint64)
+            rows = rows.ravel()
+            rows = rows[np.argsort(rows["bucket"])]
+            often = _runs(rows["bucket"]) > LISTED
+            members = _distinct(rows[often])
+            large = _runs(members["bucket"]) > LISTED
+            rows = np.concatenate([rows[~often], members[~large]])
+            rows, members = rows[np.argsort(rows["bucket"], kind="stable")], members[large]
+            marks = np.unique(members["bucket"])
+            at, marked = np.searchsorted(rows["bucket"], edges), np.searchsorted(marks, edges)
+            spread = np.linspace(0, len(members), parts + 1).astype(int)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(parts, dtype=np.int32)),
+                 *(pa.array([x[a:b].tobytes() for a, b in pairwise(cuts)], pa.binary())
+                   for x, cuts in ((rows, at), (marks, marked), (members, spread)))], names=["part", "few", "marks", "many"])
+
+    def meet(dealt: pa.Table) -> pa.Table:
+        rows, marks, many = (np.frombuffer(b"".join(dealt.column(name).to_pylist()), kind)
+                             for name, kind in (("few", _MEMBER), ("marks", np.uint64), ("many", _MEMBER)))
+        rows = rows[np.argsort(rows["bucket"])]
+        rows = _distinct(rows[(_runs(rows["bucket"]) > 1) | np.isin(rows["bucket"], marks)])
+        large = (_runs(rows["bucket"]) > LISTED) | np.isin(rows["bucket"], marks)
+        many, rows = np.concatenate([many, rows[large]]), rows[~large]
+        left, right = [np.empty(0, int)], [np.empty(0, int)]
+        at = np.arange(len(rows))
+        for step in range(1, LISTED):
+            at = at[at + step < len(rows)]
+            at = at[rows["bucket"][at] == rows["bucket"][at + step]]
+            apart = sum(np.bitwise_count(rows[name][at] ^ rows[name][at + step]).astype(int) for name in PRINT)
+            near = at[apart <= bits_apart(percent)]
+            left.append(near)
+            right.append(near + step)
+        a, b = rows[np.concatenate(left)], rows[np.concatenate(right)]
+        none = pa.nulls(len(a), pa.int64())
+        pairs = pa.table([none, _binary(a["high"], a["low"]), _binary(b["high"], b["low"]), none, none], names=_FOUND)
+        members = pa.table([pa.array(many["bucket"].astype(np.int64)), _binary(many["high"], many["low"]),
+                            pa.nulls(len(many), pa.binary()), *(pa.array(many[c].view(np.int64)) for c in PRINT)], names=_FOUND)
+        return pa.concat_tables([pairs, members])
+
+    with_bands = lines.where(F.col(columns[0]).isNotNull()).select("id", *PRINT, *columns)
+    return (with_bands.mapInArrow(deal, "part int, few binary, marks binary, many binary").groupBy("part")
+            .applyInArrow(meet, "bucket bigint, id binary, other binary, print_a bigint, print_b bigint"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together to at least ``DEALT_TOGETHER`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= DEALT_TOGETHER:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
 
 
 def _line_sets(texts: DataFrame) -> DataFrame:
@@ -147,27 +250,19 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     Lines are similar if they share at least ``percent`` of the union of their shingles; groups hang together
     through similar lines.  Blank lines and null texts have no part in it.  Rows that repeat a key are one document.
     """
-    lines = saved(index_lines(docs, text, key), "lines")
-    number = F.xxhash64("id")
-
-    def shared(first: int) -> DataFrame:
-        bands = lines.select(F.explode(F.slice("bands", first + 1, BANDS_DEALT)).alias("bucket"), "id", *PRINT)
-        full = (bands.groupBy("bucket").agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("n"))
-                .where("low != high").select("bucket", (F.col("n") > LISTED).alias("large")))
-        return saved(bands.join(full, "bucket"), "buckets")
-
+    indexed, free = saved_for_now(index_lines(docs, text, key), "lines")
+    parts = indexed.where(F.col(BAND_COLUMNS[0]).isNotNull()).count() * 2 * COLUMNS_DEALT // GROUP + 1
+    dealt = [saved(candidates(indexed, BAND_COLUMNS[k:k + COLUMNS_DEALT], parts, percent), "buckets")
+             for k in range(0, len(BAND_COLUMNS), COLUMNS_DEALT)]
+    found_together = reduce(DataFrame.union, dealt)
+    pairs = saved(found_together.where("bucket is null").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(),
+                  "line-pairs")
+    members = saved(found_together.where("bucket is not null").drop("other").distinct(), "large-buckets")
+    lines = saved(indexed.select("doc", "pos", "id"), "line-places")
+    free()
     apart = sum(F.bit_count(F.col(own).bitwiseXOR(F.col(f"other_{own}"))) for own in PRINT)
     close = apart <= bits_apart(percent)
 
-    def near(members: DataFrame) -> DataFrame:
-        """Pairs in buckets of at most ``LISTED`` lines whose prints are close enough."""
-        one = members.where("not large").drop("large")
-        two = one.toDF("bucket", "b", *(f"other_{c}" for c in PRINT))
-        return one.join(two, "bucket").where((F.col("id") < F.col("b")) & close).select(F.col("id").alias("a"), "b").distinct()
-
-    dealt = [shared(first) for first in range(0, BANDS, BANDS_DEALT)]
-    pairs = saved(reduce(DataFrame.union, map(near, dealt)).distinct(), "line-pairs")
-    members = saved(reduce(DataFrame.union, dealt).where("large").drop("large").distinct(), "large-buckets")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct(), "wanted-lines")
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))

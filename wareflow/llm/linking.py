@@ -36,6 +36,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_for_now(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
+    """``saved``, and a function that frees the disk behind it; call that once nothing reads the table any more."""
+    table = saved(df, label)
+    folder = table.inputFiles()[0].rpartition("/")[0]
+
+    def free() -> None:
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(folder)
+
+    return table, free
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): ``id`` and ``root``, the smallest id reachable.
 
