@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wareflow.llm.batches import sliced
 from wareflow.llm.linking import components, groups, remaining_pairs, saved, saved_for_now
-from wareflow.llm.near_dup import LISTED, compare_all
+from wareflow.llm.near_dup import LISTED
 from wareflow.operators.bind import bind
 
 SHINGLE = 5  # characters; shorter ones are shared by long lines that have nothing else in common
@@ -35,7 +35,7 @@ BANDS, PER_BAND = 32, 4
 BAND_COLUMNS = tuple(f"bands_{k}" for k in range(BANDS // 2))
 COLUMNS_DEALT = 2  # of them at a time, to need less disk
 PERCENT = 80
-COMPARED = 8192  # lines of a bucket whose prints one task compares with all others there
+COMPARED = 2048  # lines of a bucket that are compared with as many others there at a time
 DEALT_TOGETHER = 50_000  # lines whose bands a task sorts at once
 GROUP = 200_000  # lines in the buckets that are dealt to a group, about
 PRINT = ("print_a", "print_b")  # 64 bits each
@@ -222,16 +222,6 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _line_sets(texts: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` (sorted and distinct, 8 bytes each) of rows with ``id`` and ``line``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "line", 1 << 20):
-            sets = [_line_set(line).tobytes() for line in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
-
-    return texts.select("id", "line").mapInArrow(run, "id binary, shingles binary")
-
-
 def _line_set(line: bytes) -> np.ndarray:
     values, _, ends = shingles([line])
     own = np.sort(values[:ends[0]])
@@ -244,6 +234,59 @@ def bits_apart(percent: int) -> int:
     return math.ceil(count * chance + 6 * math.sqrt(count * chance * (1 - chance)))
 
 
+def links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between similar lines that share a bucket but not a group.
+
+    ``members`` has what ``groups`` hands on, print and ``line``.  Lines outside the bucket's main group meet all
+    others there, in blocks of ``COMPARED``; only links leave a task, one for each line and group at most.
+    """
+    def meet(some: pa.Table, held: pa.Table) -> pa.Table:
+        (ids, roots, prints), (others, theirs, prints_held) = (
+            (x.column("id").to_numpy(), x.column("root").to_numpy(), [x.column(c).to_numpy() for c in PRINT]) for x in (some, held))
+        order, order_held = (np.array([int.from_bytes(i[:7]) for i in x]) for x in (ids, others))
+        main = theirs == held.column("main")[0].as_py() if len(others) else None
+        near = []
+        for k in range(len(ids) if len(others) else 0):
+            apart = np.bitwise_count(prints[0][k] ^ prints_held[0]) + np.bitwise_count(prints[1][k] ^ prints_held[1])
+            at = np.flatnonzero(apart <= bits_apart(percent))
+            at = at[(theirs[at] != roots[k]) & (main[at] | (order[k] <= order_held[at]))]
+            if len(at):
+                near.append((k, at))
+        found = []
+        if near:
+            own = [_line_set(line) for line in some.column("line").take([k for k, _ in near]).to_pylist()]
+            wanted = np.unique(np.concatenate([at for _, at in near]))
+            sets = [_line_set(line) for line in held.column("line").take(wanted).to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            values, number = np.unique(np.concatenate(sets), return_inverse=True)
+            numbers = np.split(number.astype(np.int32), np.cumsum(sizes)[:-1])
+            has = np.zeros(len(values), dtype=np.int8)
+            for (k, at), mine in zip(near, own, strict=True):
+                places = np.minimum(np.searchsorted(values, mine), len(values) - 1)
+                places = places[values[places] == mine]
+                has[places] = 1
+                chosen = np.searchsorted(wanted, at)
+                size = sizes[chosen]
+                shared = np.add.reduceat(has[np.concatenate([numbers[i] for i in chosen])], np.cumsum(size) - size, dtype=np.int64)
+                has[places] = 0
+                linked = at[100 * shared >= percent * (len(mine) + size - shared)]
+                found += [(ids[k], others[i]) for i in dict(zip(theirs[linked], linked, strict=True)).values()]
+        return pa.table([pa.array(x, pa.binary()) for x in (zip(*found, strict=True) if found else ([], []))], names=["a", "b"])
+
+    def side(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(c) for c in ("bucket", "id", "root", "main", *PRINT, "line")),
+                           F.pmod(F.xxhash64("id"), own_blocks).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_blocks) - 1)).alias(other)
+                           ).groupBy("bucket", "i", "j")
+
+    outside = F.col("root") != F.col("main")
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / COMPARED).alias("n_all"),
+                                           F.ceil(F.count_if(outside) / COMPARED).alias("n_out"))
+    dealt = members.join(blocks, "bucket")
+    return (side(dealt.where(outside), "i", "n_out", "j", "n_all").cogroup(side(dealt, "j", "n_all", "i", "n_out"))
+            .applyInArrow(meet, "a binary, b binary"))
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT) -> DataFrame:
     """Every line that stays out because its group has an earlier one: ``doc`` and ``pos``.
 
@@ -260,9 +303,6 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     members = saved(found_together.where("bucket is not null").drop("other").distinct(), "large-buckets")
     lines = saved(indexed.select("doc", "pos", "id"), "line-places")
     free()
-    apart = sum(F.bit_count(F.col(own).bitwiseXOR(F.col(f"other_{own}"))) for own in PRINT)
-    close = apart <= bits_apart(percent)
-
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct(), "wanted-lines")
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
@@ -281,21 +321,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         return both.where(alike("left", "right")).select("a", "b")
 
-    def with_partner(split: DataFrame) -> DataFrame:
-        """Rows of lines whose print is close to that of a line in another group of the bucket; no pair leaves its task."""
-        rows = (split.join(members.select("id", *PRINT).distinct(), "id")
-                .withColumn("blocks", F.ceil(F.col("n") / COMPARED)))
-        outside = rows.where("root != main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        others = rows.select("bucket", F.col("id").alias("b"), F.col("root").alias("theirs"),
-                             *(F.col(c).alias(f"other_{c}") for c in PRINT),
-                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
-        met = outside.join(others, ["bucket", "block"]).where((F.col("root") != F.col("theirs")) & close)
-        return split.join(met.select("bucket", F.explode(F.array("id", "b")).alias("id")).distinct(), ["bucket", "id"])
-
     def rest(split: DataFrame) -> DataFrame:
-        large = saved(with_partner(split.where(F.col("n") > LISTED)), "lines-with-partners")
-        sets = saved(_line_sets(texts.join(large.select("id").distinct(), "id")), "line-sets")
-        return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(compare_all(large, sets, percent))
+        large = (split.where(F.col("n") > LISTED).join(members.select("id", *PRINT).distinct(), "id").join(texts, "id"))
+        return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(links_between_groups(large, percent))
 
     # each line meets its first partner; of the other pairs, only those are compared that could join two groups
     stars = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
