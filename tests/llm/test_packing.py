@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wareflow.llm.packing import Limits, pack_examples, pack_texts
+from wareflow.llm.packing import Limits, pack_examples, pack_texts, word_encoder
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +81,11 @@ def test_examples_beyond_a_limit_are_cut_and_empty_ones_have_no_rows(spark):
     assert restored(rows, "id") == {"long": list(range(30)), "answers": list(range(12))}
     assert all(sum(p.length for p in pieces) <= 5 for pieces in by_sequence(rows).values())
     assert pack_examples(df.limit(0)).count() == 0
+
+
+def test_later_tasks_know_the_words_of_earlier_ones(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        given = file.read()
+    first = list(word_encoder(given).encode(["some words, known by now"]))
+    again = word_encoder("".join(given))
+    assert b"words," in again.known and list(again.encode(["some words, known by now"])) == first

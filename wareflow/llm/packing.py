@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain, pairwise
 from typing import Any, NamedTuple
 
@@ -29,7 +30,7 @@ from wareflow.llm.batches import sliced, stretches
 
 POOL = 4096  # pieces to choose from
 SHORTEST_CUT = 16  # tokens; smaller gaps stay empty
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_600_000  # some 200 bytes each
 WRITTEN_AT_ONCE = 512  # sequences
 
 
@@ -200,6 +201,12 @@ class WordEncoder:
             yield b"".join(chain.from_iterable(map(self.known.__getitem__, part.split()) for part in stretches(text)))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder for a tokenizer's JSON; the tasks that one Python worker runs share it, and the words it knows."""
+    return WordEncoder(Tokenizer.from_str(tokenizer))
+
+
 def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), cut: bool = True,
                text: str = "text", key: str = "doc_id") -> DataFrame:
     """Tokenize texts, end each with ``end_id``, and pack them; all tokens bear loss.
@@ -215,7 +222,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = WordEncoder(Tokenizer.from_str(shared.value))
+        encoder = word_encoder(shared.value)
 
         def examples() -> Iterator[Piece]:
             for batch in sliced(batches, "text", 4 << 20):
