@@ -234,10 +234,10 @@ def bits_apart(percent: int) -> int:
     return math.ceil(count * chance + 6 * math.sqrt(count * chance * (1 - chance)))
 
 
-def links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+def links_between_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between similar lines that share a bucket but not a group.
 
-    ``members`` has what ``groups`` hands on, print and ``line``.  Lines outside the bucket's main group meet all
+    ``members`` has what ``groups`` hands on and the print, ``texts`` each ``id`` and ``line``.  Lines outside the bucket's main group meet all
     others there, in blocks of ``COMPARED``; only links leave a task, one for each line and group at most.
     """
     def meet(some: pa.Table, held: pa.Table) -> pa.Table:
@@ -274,10 +274,11 @@ def links_between_groups(members: DataFrame, percent: int) -> DataFrame:
         return pa.table([pa.array(x, pa.binary()) for x in (zip(*found, strict=True) if found else ([], []))], names=["a", "b"])
 
     def side(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
-        return rows.select(*(F.col(c).alias(c) for c in ("bucket", "id", "root", "main", *PRINT, "line")),
-                           F.pmod(F.xxhash64("id"), own_blocks).alias(own),
-                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_blocks) - 1)).alias(other)
-                           ).groupBy("bucket", "i", "j")
+        placed = rows.select(*(F.col(c).alias(c) for c in ("bucket", "id", "root", "main", *PRINT)),
+                             F.pmod(F.xxhash64("id"), own_blocks).alias(own),
+                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_blocks) - 1)).alias(other))
+        lines = texts.select(F.col("id").alias("id"), F.col("line").alias("line"))
+        return placed.join(lines, "id").groupBy("bucket", "i", "j")  # texts last, so that they are shuffled once
 
     outside = F.col("root") != F.col("main")
     blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / COMPARED).alias("n_all"),
@@ -322,8 +323,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         return both.where(alike("left", "right")).select("a", "b")
 
     def rest(split: DataFrame) -> DataFrame:
-        large = (split.where(F.col("n") > LISTED).join(members.select("id", *PRINT).distinct(), "id").join(texts, "id"))
-        return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(links_between_groups(large, percent))
+        large = split.where(F.col("n") > LISTED).join(members.select("id", *PRINT).distinct(), "id")
+        return similar(remaining_pairs(split.where(F.col("n") <= LISTED))).union(links_between_groups(large, texts, percent))
 
     # each line meets its first partner; of the other pairs, only those are compared that could join two groups
     stars = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
