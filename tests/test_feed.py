@@ -203,4 +203,9 @@ def test_no_body_is_shuffled(spark, data_dir, tmp_path, capsys, job):
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", before)
     shuffles = re.findall(r"^\(\d+\) Exchange\s*\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
-    assert shuffles and not any("body#" in columns or "_arr#" in columns or "_maps#" in columns for columns in shuffles)
+    assert shuffles and not any("body#" in columns or "_arr#" in columns or "_maps#" in columns or "_records#" in columns for columns in shuffles)
+
+
+def test_each_record_is_converted_once(spark, data_dir, capsys):
+    feed.records_of(spark, f"{data_dir}/sf0.001").explain()
+    assert capsys.readouterr().out.count("Asia/Bangkok") == 1

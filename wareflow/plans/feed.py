@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow import schemas as S
-from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, converted_fields, element_maps,
+from wareflow.functions.feed_json import (DEFAULT_SOURCE_TZ, RECORD_FIELDS, checked_records, element_maps,
                                           json_array, raw_fields, response_verdict)
 from wareflow.functions.instants import Instant, to_micros, ts_lit
 from wareflow.operators.bind import bind
@@ -62,29 +62,31 @@ def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
 
 def classify(responses: DataFrame, *, first_only: bool = False,
              source_tz: str = DEFAULT_SOURCE_TZ, check_status: bool = True) -> DataFrame:
-    """Add ``verdict``, ``n_records`` and the parsed ``_maps`` column.
+    """Add ``verdict``, ``n_records`` and ``_records``, the converted records (``first_only``: one at most).
 
-    The body is parsed once per row (``bind``): verdict, length and the later
-    explosion all read the same parsed column, and a filter on the verdict
+    The body is parsed and converted once per row (``bind``): verdict, length and
+    the later explosion all read the same columns, and a filter on the verdict
     cannot pull the parse back into itself.
     """
     parsed = bind(responses, {"_arr": json_array("body")})
-    parsed = bind(parsed, {"_maps": element_maps(F.col("_arr"))})
+    wanted = F.slice("_arr", 1, 1) if first_only else F.col("_arr")
+    parsed = bind(parsed, {"_maps": element_maps(wanted)})
+    parsed = bind(parsed, {"_records": checked_records(F.col("_maps"), source_tz)}).drop("_maps")
     status = "http_status" if check_status else F.lit(200)
     verdict = response_verdict(status, "body", first_only=first_only, source_tz=source_tz,
-                               check_status=check_status, arr=F.col("_arr"), maps=F.col("_maps"))
+                               check_status=check_status, arr=F.col("_arr"), records=F.col("_records"))
     assessed = bind(parsed, {"verdict": verdict,
                              "n_records": F.when(F.col("_arr").isNotNull(), F.size("_arr"))})
     return assessed.drop("_arr")
 
 
 def explode_records(classified: DataFrame, keep: Sequence[str], *,
-                    first_only: bool = False, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+                    first_only: bool = False) -> DataFrame:
     """Converted records of 'ok' responses: ``keep`` columns, ``pos`` and the record fields."""
     ok = classified.where(F.col("verdict") == "ok")
-    maps = F.slice("_maps", 1, 1) if first_only else F.col("_maps")
-    rec = ok.select(*keep, F.posexplode(maps).alias("pos", "_m"))
-    return rec.select(*keep, "pos", *converted_fields(F.col("_m"), source_tz))
+    records = F.slice("_records", 1, 1) if first_only else F.col("_records")
+    rec = ok.select(*keep, F.posexplode(records).alias("pos", "_r"))
+    return rec.select(*keep, "pos", *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS])
 
 
 def number_records(records: DataFrame, start: int, run_ts: Instant,
@@ -131,11 +133,10 @@ def assess_batch(responses: DataFrame, keep: Sequence[str], *, first_only: bool
     ensure_checkpoint_dir(responses.sparkSession)
     classified = classify(responses, first_only=first_only, source_tz=source_tz,
                           check_status=check_status)
-    maps = F.slice("_maps", 1, 1) if first_only else F.col("_maps")
     ok = F.col("verdict") == "ok"
     rows = classified.select(*keep, "verdict", "n_records",
-                             F.posexplode_outer(F.when(ok, maps)).alias("pos", "_m"))
-    found = rows.select(*keep, "verdict", "n_records", "pos", *converted_fields(F.col("_m"), source_tz))
+                             F.posexplode_outer(F.when(ok, F.col("_records"))).alias("pos", "_r"))
+    found = rows.select(*keep, "verdict", "n_records", "pos", *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS])
     return (found if key is None else drop_copies(found, key, "pos")).checkpoint(eager=True)
 
 
@@ -211,7 +212,7 @@ def records_of(spark: SparkSession, base_dir: str, source_tz: str = DEFAULT_SOUR
     if records is not None:
         return records
     classified = classify(responses_of(spark, base_dir), source_tz=source_tz)
-    found = explode_records(classified, ["response_id", "url", "fetched_at"], source_tz=source_tz)
+    found = explode_records(classified, ["response_id", "url", "fetched_at"])
     return drop_copies(found, "response_id", "pos")
 
 
