@@ -98,3 +98,19 @@ def test_members_of_large_buckets_are_spread_over_groups(spark, monkeypatch):
     few = {tuple(sorted(p)) for names in together.values() if len(names) <= 4 for p in itertools.combinations(names, 2)}
     pairs = {(bytes(r.id), bytes(r.other)) for r in rows if r.bucket is None}
     assert pairs <= few
+
+
+def test_similar_lines_of_a_bucket_are_joined_by_few_links(spark):
+    texts = [f"All rights to this page are with its authors, and with nobody else in the whole wide world. {i}".encode()
+             for i in range(60)]
+    prints = lines.signatures(texts)[:, lines.BANDS:].view(np.int64).tolist()
+    ids = [md5(text).digest() for text in texts]
+    members = spark.createDataFrame([(1, i, i, ids[0], *own) for i, own in zip(ids, prints, strict=True)],
+                                    "bucket long, id binary, root binary, main binary, print_a long, print_b long")
+    links = lines.links_between_groups(members, spark.createDataFrame(zip(ids, texts, strict=True), "id binary, line binary"), 80)
+    found = [(bytes(a), bytes(b)) for a, b in links.collect()]
+    assert len(found) == len(ids) - 1
+    reached = {ids[0]}
+    for _ in ids:
+        reached |= {x for pair in found if reached & set(pair) for x in pair}
+    assert reached == set(ids)

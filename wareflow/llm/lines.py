@@ -238,11 +238,12 @@ def links_between_groups(members: DataFrame, texts: DataFrame, percent: int) ->
     """Links (``a``, ``b``) between similar lines that share a bucket but not a group.
 
     ``members`` has what ``groups`` hands on and the print, ``texts`` each ``id`` and ``line``.  Lines outside the bucket's main group meet all
-    others there, in blocks of ``COMPARED``; only links leave a task, one for each line and group at most.
+    others there, in blocks of ``COMPARED``.  A task joins groups as it links them and compares no lines of joined groups,
+    so fewer links leave it than it has groups.
     """
     def meet(some: pa.Table, held: pa.Table) -> pa.Table:
         (ids, roots, prints), (others, theirs, prints_held) = (
-            (x.column("id").to_numpy(), x.column("root").to_numpy(), [x.column(c).to_numpy() for c in PRINT]) for x in (some, held))
+            (x.column("id").to_numpy(), x.column("root").to_numpy(), [x.column(c).to_numpy().view(np.uint64) for c in PRINT]) for x in (some, held))
         order, order_held = (np.array([int.from_bytes(i[:7]) for i in x]) for x in (ids, others))
         main = theirs == held.column("main")[0].as_py() if len(others) else None
         near = []
@@ -261,7 +262,12 @@ def links_between_groups(members: DataFrame, texts: DataFrame, percent: int) ->
             values, number = np.unique(np.concatenate(sets), return_inverse=True)
             numbers = np.split(number.astype(np.int32), np.cumsum(sizes)[:-1])
             has = np.zeros(len(values), dtype=np.int8)
+            joined, group = np.unique(np.concatenate([roots, theirs]), return_inverse=True)
+            joined, group, group_held = np.arange(len(joined)), group[:len(roots)], group[len(roots):]
             for (k, at), mine in zip(near, own, strict=True):
+                at = at[joined[group_held[at]] != joined[group[k]]]
+                if not len(at):
+                    continue
                 places = np.minimum(np.searchsorted(values, mine), len(values) - 1)
                 places = places[values[places] == mine]
                 has[places] = 1
@@ -270,7 +276,9 @@ def links_between_groups(members: DataFrame, texts: DataFrame, percent: int) ->
                 shared = np.add.reduceat(has[np.concatenate([numbers[i] for i in chosen])], np.cumsum(size) - size, dtype=np.int64)
                 has[places] = 0
                 linked = at[100 * shared >= percent * (len(mine) + size - shared)]
-                found += [(ids[k], others[i]) for i in dict(zip(theirs[linked], linked, strict=True)).values()]
+                reached, first = np.unique(joined[group_held[linked]], return_index=True)
+                found += [(ids[k], others[i]) for i in linked[first]]
+                joined[np.isin(joined, reached)] = joined[group[k]]
         return pa.table([pa.array(x, pa.binary()) for x in (zip(*found, strict=True) if found else ([], []))], names=["a", "b"])
 
     def side(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
