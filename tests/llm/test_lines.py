@@ -100,6 +100,21 @@ def test_members_of_large_buckets_are_spread_over_groups(spark, monkeypatch):
     assert pairs <= few
 
 
+def test_different_lines_of_a_large_bucket_are_no_members(spark):
+    r = random.Random(10)
+    prints = [(r.getrandbits(63), r.getrandbits(63)) for _ in range(300)]
+    prints[1] = (prints[0][0] ^ 5, prints[0][1])
+    prints += [prints[2]] * lines.LISTED
+    prints[3] = (prints[2][0] ^ (1 << lines.bits_apart(80)) - 1, prints[2][1])  # as far apart as similar lines may be
+    ids = [md5(str(i).encode()).digest() for i in range(len(prints))]
+    table = spark.createDataFrame([(i, *own, 7) for i, own in zip(ids, prints, strict=True)],
+                                  "id binary, print_a long, print_b long, bands_0 long").repartition(20)
+    rows = lines.candidates(table, ("bands_0",), 3, 80).collect()
+    members = [bytes(x.id) for x in rows if x.bucket is not None]
+    assert sorted(members) == sorted([ids[2], ids[3], *ids[300:]] * 2)  # of two bands
+    assert [(bytes(x.id), bytes(x.other)) for x in rows if x.bucket is None] == [tuple(sorted(ids[:2]))] * 2
+
+
 def test_similar_lines_of_a_bucket_are_joined_by_few_links(spark):
     texts = [f"All rights to this page are with its authors, and with nobody else in the whole wide world. {i}".encode()
              for i in range(60)]

@@ -38,6 +38,7 @@ PERCENT = 80
 COMPARED = 2048  # lines of a bucket that are compared with as many others there at a time
 DEALT_TOGETHER = 50_000  # lines whose bands a task sorts at once
 GROUP = 200_000  # lines in the buckets that are dealt to a group, about
+SORTED_OUT = 65_536  # lines of a large bucket that one task compares by their prints
 PRINT = ("print_a", "print_b")  # 64 bits each
 _MEMBER = np.dtype([("bucket", np.uint64), ("high", np.uint64), ("low", np.uint64), *((name, np.uint64) for name in PRINT)])
 _FOUND = ["bucket", "id", "other", *PRINT]
@@ -145,11 +146,33 @@ def _binary(high: np.ndarray, low: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(data), [None, pa.py_buffer(data.tobytes())]).cast(pa.binary())
 
 
+def close_prints(rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is left to compare in a bucket (``rows`` of ``_MEMBER``): pairs, as two arrays of places, and members.
+
+    Lines with fewer than ``LISTED`` close prints in the bucket are listed with each of these.  The others are its
+    members: each pair of close prints is either listed or among them.
+    """
+    step = max(1, (1 << 20) // len(rows))  # lines compared with all others at a time, to stay small
+    many, left, right = np.zeros(len(rows), dtype=bool), [np.empty(0, int)], [np.empty(0, int)]
+    for start in range(0, len(rows), step):
+        some = slice(start, start + step)
+        close = sum(np.bitwise_count(rows[name][some, None] ^ rows[name]) for name in PRINT) <= bits_apart(percent)
+        many[some] = np.count_nonzero(close, axis=1) > LISTED  # each is close to itself
+        close[many[some]] = False
+        a, b = np.nonzero(close)
+        left.append(a + start)
+        right.append(b)
+    a, b = np.concatenate(left), np.concatenate(right)
+    once = (a < b) | many[b]
+    return np.minimum(a, b)[once], np.maximum(a, b)[once], np.flatnonzero(many)
+
+
 def candidates(lines: DataFrame, columns: tuple[str, ...], parts: int, percent: int) -> DataFrame:
     """What lines have in common in the bands of ``columns``.
 
     In buckets of at most ``LISTED`` lines: pairs ``id`` < ``other`` with close prints.  Of larger ones: their members,
-    with ``bucket`` and print.  Buckets are dealt to ``parts`` groups by their value; a task sends all that it has
+    with ``bucket`` and print.  Most large buckets hold different lines that share common words, so members with few
+    close prints there are listed in pairs as well (``close_prints``).  Buckets are dealt to ``parts`` groups by their value; a task sends all that it has
     for a group as one row.  A bucket that is large within a task already is only marked there, and its members are
     spread over all groups, so that no group grows with a bucket.
     """
@@ -187,10 +210,18 @@ def candidates(lines: DataFrame, columns: tuple[str, ...], parts: int, percent:
                              for name, kind in (("few", _MEMBER), ("marks", np.uint64), ("many", _MEMBER)))
         rows = rows[np.argsort(rows["bucket"])]
         rows = _distinct(rows[(_runs(rows["bucket"]) > 1) | np.isin(rows["bucket"], marks)])
-        large = (_runs(rows["bucket"]) > LISTED) | np.isin(rows["bucket"], marks)
-        many, rows = np.concatenate([many, rows[large]]), rows[~large]
-        left, right = [np.empty(0, int)], [np.empty(0, int)]
-        at = np.arange(len(rows))
+        sizes, spread = _runs(rows["bucket"]), np.isin(rows["bucket"], marks)
+        large = (sizes > LISTED) | spread
+        whole = large & ~spread & (sizes <= SORTED_OUT)
+        left, right, kept = [np.empty(0, int)], [np.empty(0, int)], [np.flatnonzero(large & ~whole)]
+        places = np.flatnonzero(whole)
+        for own in np.split(places, np.flatnonzero(np.diff(rows["bucket"][places])) + 1) if len(places) else []:
+            a, b, members = close_prints(rows[own], percent)
+            left.append(own[a])
+            right.append(own[b])
+            kept.append(own[members])
+        many = np.concatenate([many, rows[np.concatenate(kept)]])
+        at = np.flatnonzero(~large)
         for step in range(1, LISTED):
             at = at[at + step < len(rows)]
             at = at[rows["bucket"][at] == rows["bucket"][at + step]]
@@ -304,14 +335,15 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     """
     indexed, free = saved_for_now(index_lines(docs, text, key), "lines")
     parts = indexed.where(F.col(BAND_COLUMNS[0]).isNotNull()).count() * 2 * COLUMNS_DEALT // GROUP + 1
-    dealt = [saved(candidates(indexed, BAND_COLUMNS[k:k + COLUMNS_DEALT], parts, percent), "buckets")
-             for k in range(0, len(BAND_COLUMNS), COLUMNS_DEALT)]
+    dealt, free_dealt = zip(*(saved_for_now(candidates(indexed, BAND_COLUMNS[k:k + COLUMNS_DEALT], parts, percent), "buckets")
+                              for k in range(0, len(BAND_COLUMNS), COLUMNS_DEALT)), strict=True)
     found_together = reduce(DataFrame.union, dealt)
     pairs = saved(found_together.where("bucket is null").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(),
                   "line-pairs")
     members = saved(found_together.where("bucket is not null").drop("other").distinct(), "large-buckets")
     lines = saved(indexed.select("doc", "pos", "id"), "line-places")
-    free()
+    for done in (free, *free_dealt):
+        done()
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id")).distinct(), "wanted-lines")
     own = docs.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
     texts = saved(own.select(F.unhex(F.md5("line")).alias("id"), F.col("line").cast("binary").alias("line"))
